@@ -20,7 +20,7 @@ from chatframes.operators.mentions import all_mentions_col
 
 def message_facts(messages: DataFrame, blocked: list[str] | None = None) -> DataFrame:
     """Narrow per-message columns the reports share (is_message rows only)."""
-    cols = [*K, M.user_str().alias("user"), M.event_time().alias("event_time")]
+    cols = [*K, "page_id", M.user_str().alias("user"), M.event_time().alias("event_time")]
     if blocked is not None:
         cols.append(all_mentions_col(blocked).alias("mentions"))
     return messages.filter(M.is_message()).select(*cols)
@@ -29,7 +29,8 @@ def message_facts(messages: DataFrame, blocked: list[str] | None = None) -> Data
 def mention_rows(messages: DataFrame, blocked: list[str]) -> DataFrame:
     """One row per mention occurrence of is_message messages."""
     facts = message_facts(messages, blocked)
-    return facts.select(*K, "user", "event_time", F.explode("mentions").alias("mentioned"))
+    return facts.select(*K, "page_id", "user", "event_time",
+                        F.explode("mentions").alias("mentioned"))
 
 
 def _directory_flags(users: DataFrame, id_col: str) -> DataFrame:

@@ -52,7 +52,11 @@ def history_messages(history_pages: DataFrame) -> DataFrame:
     K, page_id, fetched_at and ``msg`` (VARIANT).  ``pos`` counts every array
     element, so positions of non-object elements are skipped, not reused.
     """
-    rows = accepted_page_rows(history_pages)
+    return explode_messages(accepted_page_rows(history_pages))
+
+
+def explode_messages(rows: DataFrame) -> DataFrame:
+    """Message objects of already-chosen history page rows (body included)."""
     doc = J.parse_body(F.col("body"))
     parsed = rows.select(
         "workspace", "channel_id", "page_no", "page_id", "fetched_at",

@@ -1,0 +1,38 @@
+"""Fetch jobs: a full parallel pull and the resumption of interrupted pulls.
+
+Both take the API transport as a parameter.  The ``(spark, data_dir)``
+forms replay the landed tables in ``data_dir`` through the fetcher, which
+re-derives every pull's request chain (cursors, retries, stops) from the
+stored responses.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chatframes.plans.queries import pages
+from chatframes.sources import fetch as FX
+from chatframes.sources.landed import PAGE_TABLES
+
+
+def landed_targets(landed: DataFrame) -> DataFrame:
+    """Every fetch target seen in a landing, starting from its first page."""
+    return (landed.select("source", "workspace", "channel_id").distinct()
+            .select("*", F.lit(0).alias("page_no"), F.lit("").alias("cursor")))
+
+
+def api_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull every target of the landing in parallel, replaying stored responses."""
+    targets = landed_targets(pages(spark, data_dir, *PAGE_TABLES))
+    return FX.fetch_pages(targets, FX.LandedReplay(data_dir))
+
+
+def fetch_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resume interrupted pulls from their last landed cursor.
+
+    Returns the rows fetched by resuming; pages already stored are never
+    requested again.
+    """
+    resume = FX.resume_targets(pages(spark, data_dir, *PAGE_TABLES))
+    return FX.fetch_pages(resume, FX.LandedReplay(data_dir))
