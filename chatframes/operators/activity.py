@@ -14,7 +14,7 @@ from chatframes.functions import json_fields as J
 from chatframes.functions.times import MICROS_PER_HOUR, utc_date
 from chatframes.functions.topk import top_k_with_ties
 from chatframes.operators import messages as M
-from chatframes.operators.messages import K, MSG
+from chatframes.operators.messages import K
 from chatframes.operators.mentions import all_mentions_col
 
 
@@ -53,8 +53,8 @@ def user_activity(messages: DataFrame, blocked: list[str], users: DataFrame) ->
 
 
 def bot_activity(messages: DataFrame) -> DataFrame:
-    bot_id = J.string_at(MSG, "$.bot_id")
-    atts = F.size(J.array_at(MSG, "$.attachments"))
+    bot_id = J.string_at(F.col("msg"), "$.bot_id")
+    atts = F.size(J.array_at(F.col("msg"), "$.attachments"))
     rows = messages.filter(M.is_message() & F.coalesce(bot_id != "", F.lit(False))).select(
         "workspace", "channel_id", bot_id.alias("bot_id"),
         M.subtype_is("bot_message").alias("is_bot_subtype"),
@@ -176,7 +176,7 @@ def top_reacted_messages(messages: DataFrame, k: int = 5) -> DataFrame:
     total = F.aggregate(M.reaction_list(), F.lit(0).cast("bigint"),
                         lambda acc, r: acc + F.size(r["users"]))
     rows = messages.filter(M.is_message()).select(
-        *K, J.string_or(MSG, "$.ts", M.MISSING_TS).alias("ts"),
+        *K, J.string_or(F.col("msg"), "$.ts", M.MISSING_TS).alias("ts"),
         F.coalesce(total, F.lit(0).cast("bigint")).alias("reacting_users"))
     rows = rows.filter(F.col("reacting_users") > 0)
     top = top_k_with_ties(rows, ["workspace", "channel_id"], "reacting_users", k, K)
@@ -187,17 +187,17 @@ def thread_reply_stats(messages: DataFrame) -> DataFrame:
     replies = M.reply_list()
     users = F.filter(F.transform(replies, lambda r: r["user"]), lambda u: u != "")
     rows = messages.filter(M.is_message() & F.coalesce(F.size(replies) > 0, F.lit(False)))
-    declared = J.int_at(MSG, "$.reply_count")
+    declared = J.int_at(F.col("msg"), "$.reply_count")
     listed = F.size(replies).cast("int")
     return rows.select(
-        *K, J.string_or(MSG, "$.ts", M.MISSING_TS).alias("ts"),
+        *K, J.string_or(F.col("msg"), "$.ts", M.MISSING_TS).alias("ts"),
         listed.alias("listed"), declared.alias("declared"),
         F.size(F.array_distinct(users)).cast("int").alias("repliers"),
         F.coalesce(declared != listed, F.lit(False)).alias("mismatch"))
 
 
 def file_activity(messages: DataFrame) -> DataFrame:
-    fid = J.string_at(MSG, "$.file.id")
+    fid = J.string_at(F.col("msg"), "$.file.id")
     rows = messages.filter(
         M.is_message() & F.coalesce(M.subtype_str().isin("file_share", "file_comment"), F.lit(False))
         & fid.isNotNull()
@@ -222,8 +222,8 @@ def duplicate_ts_messages(messages: DataFrame) -> DataFrame:
     ts = M.ts_str()
     rows = messages.filter(ts.isNotNull()).select(
         "workspace", "channel_id", ts.alias("ts"),
-        F.sha2(J.json_text(MSG), 256).alias("digest"),
-        J.string_or(MSG, "$.subtype", M.MISSING_SUBTYPE).alias("subtype"))
+        F.sha2(J.json_text(F.col("msg")), 256).alias("digest"),
+        J.string_or(F.col("msg"), "$.subtype", M.MISSING_SUBTYPE).alias("subtype"))
     agg = rows.groupBy("workspace", "channel_id", "ts").agg(
         F.count(F.lit(1)).alias("messages"),
         F.countDistinct("digest").alias("distinct_docs"),

@@ -17,7 +17,6 @@ from chatframes.operators.records import (
     apply_on_error, explode_objects, first_failure, latest_per_key)
 
 PAGE_KEYS = ["workspace", "page_no", "page_id", "fetched_at"]
-REC = F.col("rec")
 
 USER_PROFILE_FIELDS = ["first_name", "real_name", "last_name", "display_name", "email",
                        "status_text", "status_emoji", "title", "skype", "phone", "image_72"]
@@ -51,28 +50,28 @@ def user_records(pages: DataFrame) -> DataFrame:
     docs = _parsed_docs(pages, "user_pages").filter("parsed")
     docs = docs.filter(user_page_check().isNull())
     recs = explode_objects(docs, J.array_at(F.col("doc"), "$.members"), PAGE_KEYS)
-    optional_bool = [(f, J.optional_ok(REC, f"$.{f}", J.is_bool(REC, f"$.{f}")))
+    optional_bool = [(f, J.optional_ok(F.col("rec"), f"$.{f}", J.is_bool(F.col("rec"), f"$.{f}")))
                      for f in ("is_admin", "is_owner", "is_primary_owner")]
-    optional_top = [(f, J.optional_ok(REC, f"$.{f}", J.is_string(REC, f"$.{f}")))
+    optional_top = [(f, J.optional_ok(F.col("rec"), f"$.{f}", J.is_string(F.col("rec"), f"$.{f}")))
                     for f in ("bot_id", "user")]
-    profile_ok = [("profile", J.optional_ok(REC, "$.profile", J.is_object(REC, "$.profile")))]
-    profile_fields = [(f"profile.{f}", J.optional_ok(REC, f"$.profile.{f}",
-                                                     J.is_string(REC, f"$.profile.{f}")))
+    profile_ok = [("profile", J.optional_ok(F.col("rec"), "$.profile", J.is_object(F.col("rec"), "$.profile")))]
+    profile_fields = [(f"profile.{f}", J.optional_ok(F.col("rec"), f"$.profile.{f}",
+                                                     J.is_string(F.col("rec"), f"$.profile.{f}")))
                       for f in USER_PROFILE_FIELDS]
-    checks = ([(f, J.is_string(REC, f"$.{f}")) for f in ("id", "team_id", "name")]
-              + [(f, J.is_bool(REC, f"$.{f}")) for f in ("deleted", "is_bot")]
+    checks = ([(f, J.is_string(F.col("rec"), f"$.{f}")) for f in ("id", "team_id", "name")]
+              + [(f, J.is_bool(F.col("rec"), f"$.{f}")) for f in ("deleted", "is_bot")]
               + optional_bool + optional_top + profile_ok + profile_fields)
     return recs.select(
         *PAGE_KEYS, "pos",
-        J.string_at(REC, "$.id").alias("id"),
-        J.string_at(REC, "$.team_id").alias("team_id"),
-        J.string_at(REC, "$.name").alias("name"),
-        J.bool_at(REC, "$.deleted").alias("deleted"),
-        J.bool_at(REC, "$.is_bot").alias("is_bot"),
-        *[F.coalesce(J.bool_at(REC, f"$.{f}"), F.lit(False)).alias(f)
+        J.string_at(F.col("rec"), "$.id").alias("id"),
+        J.string_at(F.col("rec"), "$.team_id").alias("team_id"),
+        J.string_at(F.col("rec"), "$.name").alias("name"),
+        J.bool_at(F.col("rec"), "$.deleted").alias("deleted"),
+        J.bool_at(F.col("rec"), "$.is_bot").alias("is_bot"),
+        *[F.coalesce(J.bool_at(F.col("rec"), f"$.{f}"), F.lit(False)).alias(f)
           for f in ("is_admin", "is_owner", "is_primary_owner")],
-        *[J.string_or(REC, f"$.{f}", "").alias(f) for f in ("bot_id", "user")],
-        *[J.string_or(REC, f"$.profile.{f}", "").alias(f) for f in USER_PROFILE_FIELDS],
+        *[J.string_or(F.col("rec"), f"$.{f}", "").alias(f) for f in ("bot_id", "user")],
+        *[J.string_or(F.col("rec"), f"$.profile.{f}", "").alias(f) for f in USER_PROFILE_FIELDS],
         first_failure(checks).alias("error"))
 
 
@@ -114,15 +113,15 @@ CHANNEL_BOOLS = ["is_channel", "is_archived", "is_general", "is_shared",
 
 
 def _string_array_ok(path: str) -> Column:
-    return F.coalesce(J.all_strings(J.array_at(REC, path)), F.lit(False))
+    return F.coalesce(J.all_strings(J.array_at(F.col("rec"), path)), F.lit(False))
 
 
 def _topic_checks(name: str) -> list[tuple[str, Column]]:
     return [
-        (name, J.is_object(REC, f"$.{name}")),
-        (f"{name}.value", J.is_string(REC, f"$.{name}.value")),
-        (f"{name}.creator", J.is_string(REC, f"$.{name}.creator")),
-        (f"{name}.last_set", J.is_int(REC, f"$.{name}.last_set")),
+        (name, J.is_object(F.col("rec"), f"$.{name}")),
+        (f"{name}.value", J.is_string(F.col("rec"), f"$.{name}.value")),
+        (f"{name}.creator", J.is_string(F.col("rec"), f"$.{name}.creator")),
+        (f"{name}.last_set", J.is_int(F.col("rec"), f"$.{name}.last_set")),
     ]
 
 
@@ -130,21 +129,21 @@ def channel_records(pages: DataFrame) -> DataFrame:
     """Every channel object of every parsed channel page, with ``error``."""
     docs = _parsed_docs(pages, "channel_pages").filter("parsed")
     recs = explode_objects(docs, J.array_at(F.col("doc"), "$.channels"), PAGE_KEYS)
-    checks = ([(f, J.is_string(REC, f"$.{f}")) for f in ("id", "name", "name_normalized", "creator")]
-              + [(f, J.is_int(REC, f"$.{f}")) for f in ("created", "num_members")]
-              + [(f, J.is_bool(REC, f"$.{f}")) for f in CHANNEL_BOOLS]
+    checks = ([(f, J.is_string(F.col("rec"), f"$.{f}")) for f in ("id", "name", "name_normalized", "creator")]
+              + [(f, J.is_int(F.col("rec"), f"$.{f}")) for f in ("created", "num_members")]
+              + [(f, J.is_bool(F.col("rec"), f"$.{f}")) for f in CHANNEL_BOOLS]
               + [("members", _string_array_ok("$.members")),
                  ("previous_names", _string_array_ok("$.previous_names"))]
               + _topic_checks("topic") + _topic_checks("purpose"))
     return recs.select(
         *PAGE_KEYS, "pos",
-        *[J.string_at(REC, f"$.{f}").alias(f) for f in ("id", "name", "name_normalized", "creator")],
-        *[J.int_at(REC, f"$.{f}").alias(f) for f in ("created", "num_members")],
-        *[J.bool_at(REC, f"$.{f}").alias(f) for f in CHANNEL_BOOLS],
-        J.strings_of(J.array_at(REC, "$.members")).alias("members"),
-        J.strings_of(J.array_at(REC, "$.previous_names")).alias("previous_names"),
-        J.string_at(REC, "$.topic.value").alias("topic"),
-        J.string_at(REC, "$.purpose.value").alias("purpose"),
+        *[J.string_at(F.col("rec"), f"$.{f}").alias(f) for f in ("id", "name", "name_normalized", "creator")],
+        *[J.int_at(F.col("rec"), f"$.{f}").alias(f) for f in ("created", "num_members")],
+        *[J.bool_at(F.col("rec"), f"$.{f}").alias(f) for f in CHANNEL_BOOLS],
+        J.strings_of(J.array_at(F.col("rec"), "$.members")).alias("members"),
+        J.strings_of(J.array_at(F.col("rec"), "$.previous_names")).alias("previous_names"),
+        J.string_at(F.col("rec"), "$.topic.value").alias("topic"),
+        J.string_at(F.col("rec"), "$.purpose.value").alias("purpose"),
         first_failure(checks).alias("error"))
 
 
@@ -196,5 +195,5 @@ def known_user_ids(pages: DataFrame) -> DataFrame:
     """Every members[].id string on accepted parsed user pages, decoded or not."""
     docs = _parsed_docs(pages, "user_pages").filter("parsed")
     recs = explode_objects(docs, J.array_at(F.col("doc"), "$.members"), PAGE_KEYS)
-    return (recs.select("workspace", J.string_at(REC, "$.id").alias("id"))
+    return (recs.select("workspace", J.string_at(F.col("rec"), "$.id").alias("id"))
             .filter(F.col("id").isNotNull()).distinct())

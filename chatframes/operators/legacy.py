@@ -15,7 +15,6 @@ from chatframes.operators.pages import accepted_page_rows
 from chatframes.operators.records import apply_on_error, explode_objects, first_failure
 
 K = ["workspace", "channel_id", "page_no", "pos"]
-REC = F.col("rec")
 REQUIRED = ["type", "subtype", "ts", "text", "bot_id"]
 
 
@@ -33,8 +32,8 @@ def _reaction_ok(x: Column) -> Column:
 
 
 def _optional_array_ok(path: str, element_ok) -> Column:
-    items = J.array_at(REC, path)
-    return J.is_absent(REC, path) | F.coalesce(F.forall(items, element_ok), F.lit(False))
+    items = J.array_at(F.col("rec"), path)
+    return J.is_absent(F.col("rec"), path) | F.coalesce(F.forall(items, element_ok), F.lit(False))
 
 
 def legacy_records(pages: DataFrame) -> DataFrame:
@@ -45,14 +44,14 @@ def legacy_records(pages: DataFrame) -> DataFrame:
                        J.is_json_object_text(doc, F.col("body")).alias("parsed"))
     recs = explode_objects(docs.filter("parsed"), J.array_at(F.col("doc"), "$.messages"),
                            ["workspace", "channel_id", "page_no", "page_id"])
-    checks = ([(f, J.is_string(REC, f"$.{f}")) for f in REQUIRED]
+    checks = ([(f, J.is_string(F.col("rec"), f"$.{f}")) for f in REQUIRED]
               + [("attachments", _optional_array_ok("$.attachments", _attachment_ok)),
                  ("reactions", _optional_array_ok("$.reactions", _reaction_ok))])
     return recs.select(
         *K, "page_id", "rec",
-        *[J.string_at(REC, f"$.{f}").alias(f) for f in REQUIRED],
-        F.coalesce(F.size(J.array_at(REC, "$.attachments")), F.lit(0)).cast("int").alias("attachment_count"),
-        F.coalesce(F.size(J.array_at(REC, "$.reactions")), F.lit(0)).cast("int").alias("reaction_count"),
+        *[J.string_at(F.col("rec"), f"$.{f}").alias(f) for f in REQUIRED],
+        F.coalesce(F.size(J.array_at(F.col("rec"), "$.attachments")), F.lit(0)).cast("int").alias("attachment_count"),
+        F.coalesce(F.size(J.array_at(F.col("rec"), "$.reactions")), F.lit(0)).cast("int").alias("reaction_count"),
         first_failure(checks).alias("error"))
 
 
@@ -70,7 +69,7 @@ def legacy_rejects(pages: DataFrame) -> DataFrame:
 def legacy_attachments(pages: DataFrame) -> DataFrame:
     """One row per attachment of each valid legacy record, in order."""
     valid = legacy_records(pages).filter(F.col("error").isNull())
-    ex = (valid.select(*K, J.array_at(REC, "$.attachments").alias("a"))
+    ex = (valid.select(*K, J.array_at(F.col("rec"), "$.attachments").alias("a"))
           .filter(F.col("a").isNotNull())
           .select(*K, F.posexplode("a").alias("att_pos", "x")))
     x = F.col("x")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chatframes.functions import json_fields as J
 from chatframes.functions.mentions import empty_strings, mention_ids
-from chatframes.operators.messages import K, MSG, subtype_is, subtype_str, text_str
+from chatframes.operators.messages import K, subtype_is, subtype_str, text_str
 
 # The default blocked subtypes: system messages whose text is not mined.
 DEFAULT_BLOCKED = [
@@ -43,12 +43,12 @@ def text_mentions_col(blocked: list[str]) -> Column:
 
 def share_mentions_col(blocked: list[str]) -> Column:
     gate = eligible(blocked) | subtype_is("file_share")
-    return _mined(gate, J.string_at(MSG, "$.file.initial_comment.comment"))
+    return _mined(gate, J.string_at(F.col("msg"), "$.file.initial_comment.comment"))
 
 
 def comment_mentions_col(blocked: list[str]) -> Column:
     gate = eligible(blocked) | subtype_is("file_comment")
-    return _mined(gate, J.string_at(MSG, "$.comment.comment"))
+    return _mined(gate, J.string_at(F.col("msg"), "$.comment.comment"))
 
 
 def all_mentions_col(blocked: list[str]) -> Column:
@@ -60,7 +60,7 @@ def all_mentions_col(blocked: list[str]) -> Column:
 def mention_eligible(messages: DataFrame, blocked: list[str]) -> DataFrame:
     from chatframes.operators.messages import MISSING_SUBTYPE
     return messages.select(
-        *K, J.string_or(MSG, "$.subtype", MISSING_SUBTYPE).alias("subtype"),
+        *K, J.string_or(F.col("msg"), "$.subtype", MISSING_SUBTYPE).alias("subtype"),
         eligible(blocked).alias("eligible"))
 
 

@@ -42,8 +42,6 @@ FILE_STRING_FIELDS = [
 ]
 FILE_THUMBS = ["thumb_360", "thumb_pdf", "thumb_video"]
 
-MSG = F.col("msg")
-
 
 def history_messages(history_pages: DataFrame) -> DataFrame:
     """Unnest message objects from accepted, parsed history pages.
@@ -65,23 +63,23 @@ def explode_messages(rows: DataFrame) -> DataFrame:
     exploded = (parsed.filter(F.col("parsed") & F.col("items").isNotNull())
                 .select("workspace", "channel_id", "page_no", "page_id", "fetched_at",
                         F.posexplode("items").alias("pos", "msg")))
-    return (exploded.filter(J.is_object(MSG))
+    return (exploded.filter(J.is_object(F.col("msg")))
             .select(*K, "page_id", "fetched_at", "msg"))
 
 
 def history_messages_text(messages: DataFrame) -> DataFrame:
     """history_messages with the document as JSON text."""
-    return messages.select(*K, "page_id", J.json_text(MSG).alias("msg"))
+    return messages.select(*K, "page_id", J.json_text(F.col("msg")).alias("msg"))
 
 
 # ---------------------------------------------------------------- fields
 
 def type_str() -> Column:
-    return J.string_at(MSG, "$.type")
+    return J.string_at(F.col("msg"), "$.type")
 
 
 def subtype_str() -> Column:
-    return J.string_at(MSG, "$.subtype")
+    return J.string_at(F.col("msg"), "$.subtype")
 
 
 def is_message() -> Column:
@@ -93,15 +91,15 @@ def subtype_is(value: str) -> Column:
 
 
 def text_str() -> Column:
-    return J.string_at(MSG, "$.text")
+    return J.string_at(F.col("msg"), "$.text")
 
 
 def ts_str() -> Column:
-    return J.string_at(MSG, "$.ts")
+    return J.string_at(F.col("msg"), "$.ts")
 
 
 def user_str() -> Column:
-    return J.string_at(MSG, "$.user")
+    return J.string_at(F.col("msg"), "$.user")
 
 
 def event_time() -> Column:
@@ -112,30 +110,30 @@ def message_fields(messages: DataFrame) -> DataFrame:
     """Flat scalar fields of every message, with stand-ins and event time."""
     return messages.select(
         *K,
-        J.string_or(MSG, "$.type", MISSING_TYPE).alias("type"),
-        J.string_or(MSG, "$.subtype", MISSING_SUBTYPE).alias("subtype"),
-        J.string_or(MSG, "$.text", MISSING_TEXT).alias("text"),
-        J.string_or(MSG, "$.ts", MISSING_TS).alias("ts"),
+        J.string_or(F.col("msg"), "$.type", MISSING_TYPE).alias("type"),
+        J.string_or(F.col("msg"), "$.subtype", MISSING_SUBTYPE).alias("subtype"),
+        J.string_or(F.col("msg"), "$.text", MISSING_TEXT).alias("text"),
+        J.string_or(F.col("msg"), "$.ts", MISSING_TS).alias("ts"),
         user_str().alias("user"),
-        J.string_at(MSG, "$.username").alias("username"),
-        J.string_at(MSG, "$.bot_id").alias("bot_id"),
+        J.string_at(F.col("msg"), "$.username").alias("username"),
+        J.string_at(F.col("msg"), "$.bot_id").alias("bot_id"),
         event_time().alias("event_time"))
 
 
 def flag_columns() -> dict[str, Column]:
     """Shape predicates used by the bucket rules; none is ever null."""
-    username = J.string_at(MSG, "$.username")
+    username = J.string_at(F.col("msg"), "$.username")
     return {
         "is_message": is_message(),
-        "has_subtype": J.is_string(MSG, "$.subtype"),
-        "has_file": J.is_object(MSG, "$.file"),
-        "has_replies": J.is_array(MSG, "$.replies"),
-        "has_reactions": J.is_array(MSG, "$.reactions"),
-        "has_attachments": J.is_array(MSG, "$.attachments"),
+        "has_subtype": J.is_string(F.col("msg"), "$.subtype"),
+        "has_file": J.is_object(F.col("msg"), "$.file"),
+        "has_replies": J.is_array(F.col("msg"), "$.replies"),
+        "has_reactions": J.is_array(F.col("msg"), "$.reactions"),
+        "has_attachments": J.is_array(F.col("msg"), "$.attachments"),
         "has_username": F.coalesce(username != "", F.lit(False)),
-        "has_bot_id": J.is_string(MSG, "$.bot_id"),
-        "has_initial_comment": J.is_object(MSG, "$.file.initial_comment"),
-        "has_comment_reactions": J.is_array(MSG, "$.comment.reactions"),
+        "has_bot_id": J.is_string(F.col("msg"), "$.bot_id"),
+        "has_initial_comment": J.is_object(F.col("msg"), "$.file.initial_comment"),
+        "has_comment_reactions": J.is_array(F.col("msg"), "$.comment.reactions"),
     }
 
 
@@ -146,19 +144,19 @@ def message_flags(messages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- files
 
 def file_id() -> Column:
-    return J.string_or(MSG, "$.file.id", "empty-file-id")
+    return J.string_or(F.col("msg"), "$.file.id", "empty-file-id")
 
 
 def message_files(messages: DataFrame) -> DataFrame:
     """File metadata for every message carrying a ``file`` object."""
-    cols = [J.string_or(MSG, f"$.file.{key}", default).alias(name)
+    cols = [J.string_or(F.col("msg"), f"$.file.{key}", default).alias(name)
             for name, key, default in FILE_STRING_FIELDS]
-    thumbs = [J.string_at(MSG, f"$.file.{t}").alias(t) for t in FILE_THUMBS]
-    return messages.filter(J.is_object(MSG, "$.file")).select(
+    thumbs = [J.string_at(F.col("msg"), f"$.file.{t}").alias(t) for t in FILE_THUMBS]
+    return messages.filter(J.is_object(F.col("msg"), "$.file")).select(
         *K, *cols, *thumbs,
-        F.coalesce(J.int_at(MSG, "$.file.timestamp"), F.lit(0)).alias("timestamp"),
-        F.coalesce(J.int_at(MSG, "$.file.created"), F.lit(0)).alias("created"),
-        F.coalesce(J.bool_at(MSG, "$.file.is_external"), F.lit(False)).alias("is_external"))
+        F.coalesce(J.int_at(F.col("msg"), "$.file.timestamp"), F.lit(0)).alias("timestamp"),
+        F.coalesce(J.int_at(F.col("msg"), "$.file.created"), F.lit(0)).alias("created"),
+        F.coalesce(J.bool_at(F.col("msg"), "$.file.is_external"), F.lit(False)).alias("is_external"))
 
 
 IC = "$.file.initial_comment"
@@ -167,18 +165,18 @@ IC = "$.file.initial_comment"
 def initial_comment_valid() -> Column:
     """The initial comment decodes: an object whose id/user are strings and
     timestamp an integer, each possibly absent or null."""
-    return (J.is_object(MSG, IC)
-            & J.optional_ok(MSG, f"{IC}.id", J.is_string(MSG, f"{IC}.id"))
-            & J.optional_ok(MSG, f"{IC}.user", J.is_string(MSG, f"{IC}.user"))
-            & J.optional_ok(MSG, f"{IC}.timestamp", J.is_int(MSG, f"{IC}.timestamp")))
+    return (J.is_object(F.col("msg"), IC)
+            & J.optional_ok(F.col("msg"), f"{IC}.id", J.is_string(F.col("msg"), f"{IC}.id"))
+            & J.optional_ok(F.col("msg"), f"{IC}.user", J.is_string(F.col("msg"), f"{IC}.user"))
+            & J.optional_ok(F.col("msg"), f"{IC}.timestamp", J.is_int(F.col("msg"), f"{IC}.timestamp")))
 
 
 def initial_comment_ref() -> Column:
     """(id, timestamp, user) of the initial comment, with defaults; null if invalid."""
     return F.when(initial_comment_valid(), F.struct(
-        F.coalesce(J.string_at(MSG, f"{IC}.id"), F.lit("")).alias("id"),
-        F.coalesce(J.int_at(MSG, f"{IC}.timestamp"), F.lit(0)).alias("timestamp"),
-        F.coalesce(J.string_at(MSG, f"{IC}.user"), F.lit("")).alias("user")))
+        F.coalesce(J.string_at(F.col("msg"), f"{IC}.id"), F.lit("")).alias("id"),
+        F.coalesce(J.int_at(F.col("msg"), f"{IC}.timestamp"), F.lit(0)).alias("timestamp"),
+        F.coalesce(J.string_at(F.col("msg"), f"{IC}.user"), F.lit("")).alias("user")))
 
 
 def initial_comments(messages: DataFrame) -> DataFrame:
@@ -186,7 +184,7 @@ def initial_comments(messages: DataFrame) -> DataFrame:
     ref = initial_comment_ref()
     return messages.filter(initial_comment_valid()).select(
         *K, ref["id"].alias("comment_id"), ref["timestamp"].alias("timestamp"),
-        ref["user"].alias("user"), J.string_at(MSG, f"{IC}.comment").alias("comment"))
+        ref["user"].alias("user"), J.string_at(F.col("msg"), f"{IC}.comment").alias("comment"))
 
 
 # ---------------------------------------------------------------- children
@@ -202,7 +200,7 @@ def _reaction_elements(path: str) -> Column:
             J.strings_of(users).alias("users"))).otherwise(F.struct(
                 F.lit("").alias("name"),
                 F.array().cast("array<string>").alias("users")))
-    return F.transform(J.array_at(MSG, path), one)
+    return F.transform(J.array_at(F.col("msg"), path), one)
 
 
 def reaction_list() -> Column:
@@ -220,7 +218,7 @@ def reply_list() -> Column:
         return F.when(good, F.struct(J.string_at(x, "$.ts").alias("ts"),
                                      J.string_at(x, "$.user").alias("user"))
                       ).otherwise(F.struct(F.lit("").alias("ts"), F.lit("").alias("user")))
-    return F.transform(J.array_at(MSG, "$.replies"), one)
+    return F.transform(J.array_at(F.col("msg"), "$.replies"), one)
 
 
 def _explode_children(messages: DataFrame, items: Column, pos_name: str) -> DataFrame:
@@ -235,7 +233,7 @@ def message_reactions(messages: DataFrame) -> DataFrame:
 
 
 def comment_reactions(messages: DataFrame) -> DataFrame:
-    items = F.when(J.is_object(MSG, "$.comment"), comment_reaction_list())
+    items = F.when(J.is_object(F.col("msg"), "$.comment"), comment_reaction_list())
     ex = _explode_children(messages, items, "reaction_pos")
     return ex.select(*K, "reaction_pos", "item.name", "item.users")
 
@@ -246,7 +244,7 @@ def message_replies(messages: DataFrame) -> DataFrame:
 
 
 def message_attachments(messages: DataFrame) -> DataFrame:
-    ex = _explode_children(messages, J.array_at(MSG, "$.attachments"), "att_pos")
+    ex = _explode_children(messages, J.array_at(F.col("msg"), "$.attachments"), "att_pos")
     return ex.select(*K, "att_pos", J.json_text(F.col("item")).alias("attachment"))
 
 

@@ -22,7 +22,7 @@ from chatframes.functions import json_fields as J
 from chatframes.functions.mentions import has_mention
 from chatframes.operators import messages as M
 from chatframes.operators.mentions import all_mentions_col, comment_mentions_col
-from chatframes.operators.messages import K, MSG
+from chatframes.operators.messages import K
 
 BUCKETS = ["bot", "user_attachment", "file_share", "file_comment", "other"]
 ROUTED_ELSEWHERE = ["file_share", "file_comment", "bot_message"]
@@ -35,7 +35,7 @@ def _len_or_zero(arr: Column) -> Column:
 
 
 def _array_len(path: str) -> Column:
-    return F.size(J.array_at(MSG, path)).cast("int")
+    return F.size(J.array_at(F.col("msg"), path)).cast("int")
 
 
 # ---------------------------------------------------------------- predicates
@@ -45,14 +45,14 @@ def in_bot() -> Column:
 
 
 def in_user_attachment() -> Column:
-    return (M.is_message() & J.is_array(MSG, "$.attachments")
-            & ~J.is_string(MSG, "$.subtype") & ~J.is_string(MSG, "$.bot_id"))
+    return (M.is_message() & J.is_array(F.col("msg"), "$.attachments")
+            & ~J.is_string(F.col("msg"), "$.subtype") & ~J.is_string(F.col("msg"), "$.bot_id"))
 
 
 def is_share() -> Column:
     """A file share that qualifies for the bucket (named user, file object)."""
-    username = J.string_at(MSG, "$.username")
-    return (M.is_message() & M.subtype_is("file_share") & J.is_object(MSG, "$.file")
+    username = J.string_at(F.col("msg"), "$.username")
+    return (M.is_message() & M.subtype_is("file_share") & J.is_object(F.col("msg"), "$.file")
             & F.coalesce(username != "", F.lit(False)))
 
 
@@ -69,13 +69,13 @@ def in_other() -> Column:
 def bot_messages(messages: DataFrame, blocked: list[str]) -> DataFrame:
     return messages.filter(in_bot()).select(
         *K,
-        J.string_or(MSG, "$.ts", M.MISSING_TS).alias("ts"),
-        J.string_or(MSG, "$.text", M.MISSING_TEXT).alias("text"),
-        J.string_at(MSG, "$.username").alias("username"),
-        J.string_at(MSG, "$.bot_id").alias("bot_id"),
+        J.string_or(F.col("msg"), "$.ts", M.MISSING_TS).alias("ts"),
+        J.string_or(F.col("msg"), "$.text", M.MISSING_TEXT).alias("text"),
+        J.string_at(F.col("msg"), "$.username").alias("username"),
+        J.string_at(F.col("msg"), "$.bot_id").alias("bot_id"),
         _array_len("$.attachments").alias("attachment_count"),
-        _len_or_zero(J.array_at(MSG, "$.reactions")).alias("reaction_count"),
-        _len_or_zero(J.array_at(MSG, "$.replies")).alias("reply_count"),
+        _len_or_zero(J.array_at(F.col("msg"), "$.reactions")).alias("reaction_count"),
+        _len_or_zero(J.array_at(F.col("msg"), "$.replies")).alias("reply_count"),
         all_mentions_col(blocked).alias("mentions"))
 
 
@@ -83,42 +83,42 @@ def user_attachment_messages(messages: DataFrame, blocked: list[str]) -> DataFra
     return messages.filter(in_user_attachment()).select(
         *K,
         M.user_str().alias("user"),
-        J.string_or(MSG, "$.ts", M.MISSING_TS).alias("ts"),
-        J.string_or(MSG, "$.text", M.MISSING_TEXT).alias("text"),
+        J.string_or(F.col("msg"), "$.ts", M.MISSING_TS).alias("ts"),
+        J.string_or(F.col("msg"), "$.text", M.MISSING_TEXT).alias("text"),
         _array_len("$.attachments").alias("attachment_count"),
-        _len_or_zero(J.array_at(MSG, "$.reactions")).alias("reaction_count"),
-        _len_or_zero(J.array_at(MSG, "$.replies")).alias("reply_count"),
+        _len_or_zero(J.array_at(F.col("msg"), "$.reactions")).alias("reaction_count"),
+        _len_or_zero(J.array_at(F.col("msg"), "$.replies")).alias("reply_count"),
         all_mentions_col(blocked).alias("mentions"))
 
 
 def comment_user() -> Column:
-    return J.string_or(MSG, "$.comment.user", M.MISSING_COMMENT_USER)
+    return J.string_or(F.col("msg"), "$.comment.user", M.MISSING_COMMENT_USER)
 
 
 def file_comment_messages(messages: DataFrame, blocked: list[str]) -> DataFrame:
-    reactions = _len_or_zero(J.array_at(MSG, "$.comment.reactions"))
+    reactions = _len_or_zero(J.array_at(F.col("msg"), "$.comment.reactions"))
     mentions = comment_mentions_col(blocked)
     notable = (reactions > 0) | (F.size(mentions) > 0)
     return messages.filter(in_file_comment()).select(
         *K,
-        J.string_or(MSG, "$.ts", M.MISSING_TS).alias("ts"),
-        J.string_or(MSG, "$.text", M.MISSING_TEXT).alias("text"),
+        J.string_or(F.col("msg"), "$.ts", M.MISSING_TS).alias("ts"),
+        J.string_or(F.col("msg"), "$.text", M.MISSING_TEXT).alias("text"),
         M.file_id().alias("file_id"),
         comment_user().alias("user"),
         reactions.alias("reaction_count"),
         mentions.alias("mentions"),
-        F.when(notable, J.string_at(MSG, "$.comment.comment")).alias("comment"))
+        F.when(notable, J.string_at(F.col("msg"), "$.comment.comment")).alias("comment"))
 
 
 def other_messages(messages: DataFrame, blocked: list[str]) -> DataFrame:
     mentions = all_mentions_col(blocked)
     doc = F.when(F.size(mentions) > 0,
-                 M.set_json_key(MSG, "mentions", J.to_variant(mentions))).otherwise(MSG)
+                 M.set_json_key(F.col("msg"), "mentions", J.to_variant(mentions))).otherwise(F.col("msg"))
     return messages.filter(in_other()).select(
         *K,
-        J.string_or(MSG, "$.subtype", M.MISSING_SUBTYPE).alias("subtype"),
+        J.string_or(F.col("msg"), "$.subtype", M.MISSING_SUBTYPE).alias("subtype"),
         M.user_str().alias("user"),
-        J.string_or(MSG, "$.ts", M.MISSING_TS).alias("ts"),
+        J.string_or(F.col("msg"), "$.ts", M.MISSING_TS).alias("ts"),
         F.size(mentions).cast("int").alias("mention_count"),
         J.json_text(doc).alias("msg"))
 
@@ -128,12 +128,12 @@ def other_messages(messages: DataFrame, blocked: list[str]) -> DataFrame:
 def comment_ref() -> Column:
     """Reference of a file comment: (id, timestamp, user) or ('', 0, '')."""
     c = "$.comment"
-    good = (J.is_object(MSG, c) & J.is_string(MSG, f"{c}.id")
-            & J.is_int(MSG, f"{c}.timestamp") & J.is_string(MSG, f"{c}.user"))
+    good = (J.is_object(F.col("msg"), c) & J.is_string(F.col("msg"), f"{c}.id")
+            & J.is_int(F.col("msg"), f"{c}.timestamp") & J.is_string(F.col("msg"), f"{c}.user"))
     return F.when(good, F.struct(
-        J.string_at(MSG, f"{c}.id").alias("id"),
-        J.int_at(MSG, f"{c}.timestamp").alias("timestamp"),
-        J.string_at(MSG, f"{c}.user").alias("user"),
+        J.string_at(F.col("msg"), f"{c}.id").alias("id"),
+        J.int_at(F.col("msg"), f"{c}.timestamp").alias("timestamp"),
+        J.string_at(F.col("msg"), f"{c}.user").alias("user"),
     )).otherwise(F.lit(None).cast(REF_TYPE)).alias("ref")
 
 
@@ -155,7 +155,7 @@ def share_comments(messages: DataFrame, scope: str = "channel") -> DataFrame:
     shares = messages.filter(is_share()).select(*K, M.file_id().alias("file_id"))
     comments = (messages.filter(in_file_comment())
                 .select(*[F.col(k) for k in keys],
-                        J.string_at(MSG, "$.file.id").alias("file_id"),
+                        J.string_at(F.col("msg"), "$.file.id").alias("file_id"),
                         F.struct(F.col("page_no").alias("o1"), F.col("pos").alias("o2"),
                                  F.coalesce(comment_ref(), F.struct(
                                      F.lit("").alias("id"), F.lit(0).cast("bigint").alias("timestamp"),
@@ -173,14 +173,14 @@ def file_share_messages(messages: DataFrame, blocked: list[str],
                         scope: str = "channel") -> DataFrame:
     """The file-share bucket: file, joined comments + initial comment, mentions."""
     joined = share_comments(messages, scope).select(*K, "comments")
-    ic_text = J.string_at(MSG, "$.file.initial_comment.comment")
+    ic_text = J.string_at(F.col("msg"), "$.file.initial_comment.comment")
     shares = messages.filter(is_share()).select(
         *K,
         M.user_str().alias("user"),
-        J.string_at(MSG, "$.bot_id").alias("bot_id"),
-        J.string_at(MSG, "$.username").alias("username"),
-        J.string_or(MSG, "$.ts", M.MISSING_TS).alias("ts"),
-        J.string_or(MSG, "$.text", M.MISSING_TEXT).alias("text"),
+        J.string_at(F.col("msg"), "$.bot_id").alias("bot_id"),
+        J.string_at(F.col("msg"), "$.username").alias("username"),
+        J.string_or(F.col("msg"), "$.ts", M.MISSING_TS).alias("ts"),
+        J.string_or(F.col("msg"), "$.text", M.MISSING_TEXT).alias("text"),
         M.file_id().alias("file_id"),
         M.initial_comment_ref().alias("ic"),
         F.when(has_mention(ic_text) & M.initial_comment_valid(), ic_text)
@@ -223,7 +223,7 @@ def sieve_long(messages: DataFrame, blocked: list[str]) -> DataFrame:
     mention_count = F.when(in_file_comment(), F.size(comment_mentions_col(blocked))) \
         .otherwise(F.size(all_mentions_col(blocked)))
     rows = messages.select(
-        *K, J.string_or(MSG, "$.ts", M.MISSING_TS).alias("ts"),
+        *K, J.string_or(F.col("msg"), "$.ts", M.MISSING_TS).alias("ts"),
         mention_count.cast("int").alias("mention_count"),
         bucket_entries(blocked).alias("entries"))
     return (rows.select(*K, "ts", "mention_count", F.explode("entries").alias("e"))

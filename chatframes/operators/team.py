@@ -9,7 +9,6 @@ from chatframes.functions import json_fields as J
 from chatframes.operators.pages import accepted_page_rows
 from chatframes.operators.records import first_failure
 
-DOC = F.col("doc")
 TEAM_FIELDS = ["name", "domain", "email_domain"]
 
 
@@ -29,14 +28,14 @@ def _first_parsed_doc(pages: DataFrame, source: str, columns: dict[str, Column])
 
 def _team_columns() -> dict[str, Column]:
     return {
-        "team_id": J.string_at(DOC, "$.team.id"),
-        **{f: J.string_at(DOC, f"$.team.{f}") for f in TEAM_FIELDS},
-        "image_132": J.string_at(DOC, "$.team.icon.image_132"),
+        "team_id": J.string_at(F.col("doc"), "$.team.id"),
+        **{f: J.string_at(F.col("doc"), f"$.team.{f}") for f in TEAM_FIELDS},
+        "image_132": J.string_at(F.col("doc"), "$.team.icon.image_132"),
     }
 
 
 def _emoji_columns() -> dict[str, Column]:
-    entries = J.map_at(DOC, "$.emoji")
+    entries = J.map_at(F.col("doc"), "$.emoji")
     return {
         "emoji_ok": F.coalesce(J.all_strings(F.map_values(entries)), F.lit(False)),
         "emoji_count": F.size(entries).cast("int"),
