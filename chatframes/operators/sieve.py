@@ -15,7 +15,7 @@ and the per-channel counts are computed from bucket predicates in one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatframes.functions import json_fields as J
@@ -141,55 +141,73 @@ def _empty_refs() -> Column:
     return F.array().cast(f"array<{REF_TYPE}>")
 
 
+def _scope_keys(scope: str) -> list[str]:
+    if scope not in ("channel", "page"):
+        raise ValueError("scope must be 'channel' or 'page'")
+    return ["workspace", "channel_id"] + (["page_no"] if scope == "page" else [])
+
+
+def _share_and_comment_rows(messages: DataFrame, share_columns: dict[str, Column]) -> DataFrame:
+    """Qualifying shares and matchable file comments as one narrow table."""
+    share = is_share()
+    default_ref = F.struct(F.lit("").alias("id"), F.lit(0).cast("bigint").alias("timestamp"),
+                           F.lit("").alias("user"))
+    rows = messages.filter(share | in_file_comment()).select(
+        *K, share.alias("is_share"),
+        F.when(share, M.file_id()).otherwise(J.string_at(F.col("msg"), "$.file.id")).alias("file_id"),
+        F.when(~share, F.coalesce(comment_ref(), default_ref)).alias("ref"),
+        *[F.when(share, c).alias(name) for name, c in share_columns.items()])
+    return rows.filter(F.col("file_id").isNotNull())
+
+
+def _attach_comments(rows: DataFrame, scope: str) -> DataFrame:
+    """Shares from ``rows`` with their matching comment references in order.
+
+    One window over (workspace, channel_id[, page_no], file_id) ordered by
+    (page_no, pos) gives every row the group's comment list, so the bodies
+    are scanned and parsed once and the rows are shuffled once; the window
+    buffer spills, so a large group does not have to fit in memory.
+    """
+    keys = _scope_keys(scope)
+    group = (Window.partitionBy(*keys, "file_id").orderBy("page_no", "pos")
+             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    listed = F.collect_list(F.when(~F.col("is_share"), F.col("ref"))).over(group)
+    return (rows.withColumn("comments", listed)
+            .filter(F.col("is_share")).drop("is_share", "ref"))
+
+
 def share_comments(messages: DataFrame, scope: str = "channel") -> DataFrame:
     """Attach to each qualifying share the comments on the same file.
 
     ``scope="channel"`` matches comments anywhere in the same channel;
     ``scope="page"`` only on the same landed page.  Comments are grouped per
-    file before the join (map-side partial aggregation), ordered by
-    (page_no, pos), so the join is one row per share.
+    file (with map-side partial aggregation) and ordered by (page_no, pos),
+    so the join yields exactly one row per share.
     """
-    if scope not in ("channel", "page"):
-        raise ValueError("scope must be 'channel' or 'page'")
-    keys = ["workspace", "channel_id"] + (["page_no"] if scope == "page" else [])
-    shares = messages.filter(is_share()).select(*K, M.file_id().alias("file_id"))
-    comments = (messages.filter(in_file_comment())
-                .select(*[F.col(k) for k in keys],
-                        J.string_at(F.col("msg"), "$.file.id").alias("file_id"),
-                        F.struct(F.col("page_no").alias("o1"), F.col("pos").alias("o2"),
-                                 F.coalesce(comment_ref(), F.struct(
-                                     F.lit("").alias("id"), F.lit(0).cast("bigint").alias("timestamp"),
-                                     F.lit("").alias("user"))).alias("ref")).alias("c"))
-                .filter(F.col("file_id").isNotNull()))
-    grouped = comments.groupBy(*keys, "file_id").agg(
-        F.sort_array(F.collect_list("c")).alias("cs"))
-    joined = shares.join(grouped, keys + ["file_id"], "left")
-    refs = F.coalesce(F.transform("cs", lambda x: x["ref"]), _empty_refs())
-    return joined.select(*K, "file_id", F.size(refs).cast("int").alias("comment_count"),
-                         refs.alias("comments"))
+    out = _attach_comments(_share_and_comment_rows(messages, {}), scope)
+    return out.select(*K, "file_id", F.size("comments").cast("int").alias("comment_count"),
+                      "comments")
 
 
 def file_share_messages(messages: DataFrame, blocked: list[str],
                         scope: str = "channel") -> DataFrame:
     """The file-share bucket: file, joined comments + initial comment, mentions."""
-    joined = share_comments(messages, scope).select(*K, "comments")
     ic_text = J.string_at(F.col("msg"), "$.file.initial_comment.comment")
-    shares = messages.filter(is_share()).select(
-        *K,
-        M.user_str().alias("user"),
-        J.string_at(F.col("msg"), "$.bot_id").alias("bot_id"),
-        J.string_at(F.col("msg"), "$.username").alias("username"),
-        J.string_or(F.col("msg"), "$.ts", M.MISSING_TS).alias("ts"),
-        J.string_or(F.col("msg"), "$.text", M.MISSING_TEXT).alias("text"),
-        M.file_id().alias("file_id"),
-        M.initial_comment_ref().alias("ic"),
-        F.when(has_mention(ic_text) & M.initial_comment_valid(), ic_text)
-        .otherwise(F.lit("")).alias("comment"),
-        all_mentions_col(blocked).alias("mentions"))
-    out = shares.join(joined, K, "left")
-    comments = F.when(F.col("ic").isNotNull(),
-                      F.concat(F.coalesce("comments", _empty_refs()), F.array("ic"))
-                      ).otherwise(F.coalesce("comments", _empty_refs()))
+    msg = F.col("msg")
+    share_columns = {
+        "user": M.user_str(),
+        "bot_id": J.string_at(msg, "$.bot_id"),
+        "username": J.string_at(msg, "$.username"),
+        "ts": J.string_or(msg, "$.ts", M.MISSING_TS),
+        "text": J.string_or(msg, "$.text", M.MISSING_TEXT),
+        "ic": M.initial_comment_ref(),
+        "comment": F.when(has_mention(ic_text) & M.initial_comment_valid(), ic_text)
+        .otherwise(F.lit("")),
+        "mentions": all_mentions_col(blocked),
+    }
+    out = _attach_comments(_share_and_comment_rows(messages, share_columns), scope)
+    comments = F.when(F.col("ic").isNotNull(), F.concat("comments", F.array("ic"))) \
+        .otherwise(F.col("comments"))
     return out.select(
         *K, "user", "bot_id", "username", "ts", "text", "file_id",
         F.size(comments).cast("int").alias("comment_count"),
