@@ -13,7 +13,8 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent
 FRAGMENTS = ("landed_pages", "accepted_page_rows", "history_message_rows",
-             "history_message_facts")
+             "history_message_facts", "user_records", "channel_records", "current_channels",
+             "legacy_records")
 _PLACEHOLDER = re.compile(r"\{\{(\w+)\}\}")
 
 
