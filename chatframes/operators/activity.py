@@ -347,3 +347,11 @@ def heavy_mentioned_users(messages: DataFrame, blocked: list[str],
     share = F.col("n") / total
     return counts.select("workspace", "mentioned", share.cast("double").alias("share_estimate")) \
         .filter(F.col("share_estimate") >= threshold)
+
+
+def hourly_messages(messages: DataFrame) -> DataFrame:
+    """Messages and distinct authors per channel and UTC hour of message time."""
+    from chatframes.functions.times import utc_hour
+    facts = message_facts(messages).filter(F.col("event_time").isNotNull())
+    return facts.groupBy("workspace", "channel_id", utc_hour(F.col("event_time")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"), F.countDistinct("user").alias("authors"))

@@ -164,3 +164,18 @@ def error_pages_report(pages: DataFrame) -> DataFrame:
         F.col("kind").isNotNull())
     return failed.groupBy("workspace", "source", "kind").agg(
         F.countDistinct("page_id").alias("pages"))
+
+
+def fetch_health(pages: DataFrame) -> DataFrame:
+    """Landing health per workspace and UTC hour of landing time."""
+    from chatframes.functions.times import utc_hour
+    doc = parse_body(F.col("body"))
+    rows = pages.select(
+        "workspace", "page_id", utc_hour(F.col("fetched_at")).alias("window_start"), "status",
+        ((F.col("status") == 200) & ~is_json_object_text(doc, F.col("body"))).alias("bad"))
+    rows = rows.dropDuplicates(["page_id"])
+    return rows.groupBy("workspace", "window_start").agg(
+        F.countDistinct("page_id").alias("responses"),
+        F.countDistinct(F.when(F.col("status") == 429, F.col("page_id"))).alias("rate_limited"),
+        F.countDistinct(F.when(F.col("status") >= 500, F.col("page_id"))).alias("server_errors"),
+        F.countDistinct(F.when(F.col("bad"), F.col("page_id"))).alias("unparsable"))
