@@ -289,6 +289,16 @@ def workspace_summary(spark, data_dir):
                                _emoji(spark, data_dir))
 
 
+def hourly_messages(spark, data_dir):
+    """Messages and authors per channel and UTC hour (batch form of the hourly stream)."""
+    return A.hourly_messages(history(spark, data_dir))
+
+
+def fetch_health(spark, data_dir):
+    """Landing health per workspace and hour (batch form of the health stream)."""
+    return P.fetch_health(pages(spark, data_dir, "history_pages"))
+
+
 def user_sessions(spark, data_dir):
     return A.user_sessions(history(spark, data_dir))
 
