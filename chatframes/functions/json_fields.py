@@ -138,3 +138,16 @@ def strings_of(values: Column) -> Column:
 def to_variant(value: Column) -> Column:
     """Wrap a scalar, array or struct column as a VARIANT value."""
     return F.try_variant_get(F.to_variant_object(F.array(value)), "$[0]", "variant")
+
+
+def with_doc(df, body_col: str = "body"):
+    """Add ``doc`` (the parsed body, VARIANT) and ``parsed`` (the body is a
+    JSON object).
+
+    The body is parsed in its own projection and every later field reads the
+    ``doc`` column.  Spark does not inline a costly expression that is
+    referenced many times, so each body is parsed exactly once, even when
+    fields are read inside conditional branches.
+    """
+    parsed = df.withColumn("doc", parse_body(F.col(body_col)))
+    return parsed.withColumn("parsed", F.coalesce(is_object(F.col("doc")), F.lit(False)))

@@ -28,9 +28,7 @@ USER_COLUMNS = ["id", "team_id", "name", "deleted", "is_bot", "is_admin", "is_ow
 
 def _parsed_docs(pages: DataFrame, source: str) -> DataFrame:
     rows = accepted_page_rows(pages.filter(F.col("source") == source))
-    doc = J.parse_body(F.col("body"))
-    return rows.select(*PAGE_KEYS, doc.alias("doc"),
-                       J.is_json_object_text(doc, F.col("body")).alias("parsed"))
+    return J.with_doc(rows).select(*PAGE_KEYS, "doc", "parsed")
 
 
 # ---------------------------------------------------------------- users
@@ -47,9 +45,9 @@ def user_page_check() -> Column:
 def user_records(pages: DataFrame) -> DataFrame:
     """Every member object of every usable user page, with ``error`` set
     to the first failing field (null for a valid record)."""
-    docs = _parsed_docs(pages, "user_pages").filter("parsed")
-    docs = docs.filter(user_page_check().isNull())
-    recs = explode_objects(docs, J.array_at(F.col("doc"), "$.members"), PAGE_KEYS)
+    docs = _parsed_docs(pages, "user_pages")
+    usable = F.col("parsed") & user_page_check().isNull()
+    recs = explode_objects(docs, F.when(usable, J.array_at(F.col("doc"), "$.members")), PAGE_KEYS)
     optional_bool = [(f, J.optional_ok(F.col("rec"), f"$.{f}", J.is_bool(F.col("rec"), f"$.{f}")))
                      for f in ("is_admin", "is_owner", "is_primary_owner")]
     optional_top = [(f, J.optional_ok(F.col("rec"), f"$.{f}", J.is_string(F.col("rec"), f"$.{f}")))
@@ -127,7 +125,7 @@ def _topic_checks(name: str) -> list[tuple[str, Column]]:
 
 def channel_records(pages: DataFrame) -> DataFrame:
     """Every channel object of every parsed channel page, with ``error``."""
-    docs = _parsed_docs(pages, "channel_pages").filter("parsed")
+    docs = _parsed_docs(pages, "channel_pages")
     recs = explode_objects(docs, J.array_at(F.col("doc"), "$.channels"), PAGE_KEYS)
     checks = ([(f, J.is_string(F.col("rec"), f"$.{f}")) for f in ("id", "name", "name_normalized", "creator")]
               + [(f, J.is_int(F.col("rec"), f"$.{f}")) for f in ("created", "num_members")]
@@ -193,7 +191,7 @@ def channel_members(pages: DataFrame) -> DataFrame:
 
 def known_user_ids(pages: DataFrame) -> DataFrame:
     """Every members[].id string on accepted parsed user pages, decoded or not."""
-    docs = _parsed_docs(pages, "user_pages").filter("parsed")
+    docs = _parsed_docs(pages, "user_pages")
     recs = explode_objects(docs, J.array_at(F.col("doc"), "$.members"), PAGE_KEYS)
     return (recs.select("workspace", J.string_at(F.col("rec"), "$.id").alias("id"))
             .filter(F.col("id").isNotNull()).distinct())

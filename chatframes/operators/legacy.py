@@ -39,10 +39,9 @@ def _optional_array_ok(path: str, element_ok) -> Column:
 def legacy_records(pages: DataFrame) -> DataFrame:
     """Every message object on accepted parsed legacy pages, with ``error``."""
     rows = accepted_page_rows(pages.filter(F.col("source") == "legacy_pages"))
-    doc = J.parse_body(F.col("body"))
-    docs = rows.select("workspace", "channel_id", "page_no", "page_id", doc.alias("doc"),
-                       J.is_json_object_text(doc, F.col("body")).alias("parsed"))
-    recs = explode_objects(docs.filter("parsed"), J.array_at(F.col("doc"), "$.messages"),
+    docs = J.with_doc(rows).select("workspace", "channel_id", "page_no", "page_id", "doc",
+                                   "parsed")
+    recs = explode_objects(docs, J.array_at(F.col("doc"), "$.messages"),
                            ["workspace", "channel_id", "page_no", "page_id"])
     checks = ([(f, J.is_string(F.col("rec"), f"$.{f}")) for f in REQUIRED]
               + [("attachments", _optional_array_ok("$.attachments", _attachment_ok)),

@@ -55,14 +55,11 @@ def history_messages(history_pages: DataFrame) -> DataFrame:
 
 def explode_messages(rows: DataFrame) -> DataFrame:
     """Message objects of already-chosen history page rows (body included)."""
-    doc = J.parse_body(F.col("body"))
-    parsed = rows.select(
-        "workspace", "channel_id", "page_no", "page_id", "fetched_at",
-        J.array_at(doc, "$.messages").alias("items"),
-        J.is_json_object_text(doc, F.col("body")).alias("parsed"))
-    exploded = (parsed.filter(F.col("parsed") & F.col("items").isNotNull())
-                .select("workspace", "channel_id", "page_no", "page_id", "fetched_at",
-                        F.posexplode("items").alias("pos", "msg")))
+    # A body that is not a JSON object has no messages array, and exploding
+    # a null array yields no rows, so the body is parsed exactly once here.
+    items = J.array_at(J.parse_body(F.col("body")), "$.messages")
+    exploded = rows.select("workspace", "channel_id", "page_no", "page_id", "fetched_at",
+                           F.posexplode(items).alias("pos", "msg"))
     return (exploded.filter(J.is_object(F.col("msg")))
             .select(*K, "page_id", "fetched_at", "msg"))
 

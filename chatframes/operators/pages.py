@@ -15,17 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatframes.functions.json_fields import (
-    bool_at, int_at, is_json_object_text, parse_body, string_at)
+from chatframes.functions.json_fields import bool_at, int_at, string_at, with_doc
 
 TARGET = ["source", "workspace", "channel_id"]
 REQUEST = TARGET + ["page_no"]
 
 
-def envelope_columns(body_col: str = "body") -> list:
-    """Envelope fields of a response body, read without coercion."""
-    doc = parse_body(F.col(body_col))
-    parsed = is_json_object_text(doc, F.col(body_col))
+def envelope_columns() -> list:
+    """Envelope fields read from the ``doc``/``parsed`` columns of ``with_doc``."""
+    doc = F.col("doc")
+    parsed = F.col("parsed")
     return [
         parsed.alias("parsed"),
         F.when(parsed, bool_at(doc, "$.ok")).alias("ok"),
@@ -41,8 +40,8 @@ def page_envelopes(pages: DataFrame) -> DataFrame:
     The envelope is projected before de-duplication, so exact re-landings are
     removed on narrow rows and the bodies are never shuffled.
     """
-    env = pages.select("source", "page_id", "workspace", "channel_id", "page_no",
-                       "status", *envelope_columns())
+    env = with_doc(pages).select("source", "page_id", "workspace", "channel_id", "page_no",
+                                 "status", *envelope_columns())
     env = env.dropDuplicates(["source", "page_id"])
     terminal = ((F.col("status") != 200) | ~F.col("parsed")
                 | ~F.coalesce(F.col("ok"), F.lit(False))
@@ -86,10 +85,8 @@ def accepted_page_rows(pages: DataFrame) -> DataFrame:
 def accepted_pages(pages: DataFrame) -> DataFrame:
     """The single response per page request that every later job reads."""
     rows = accepted_page_rows(pages)
-    doc = parse_body(F.col("body"))
-    return rows.select(
-        "source", "workspace", "channel_id", "page_no", "page_id", "fetched_at",
-        is_json_object_text(doc, F.col("body")).alias("parsed"))
+    return with_doc(rows).select(
+        "source", "workspace", "channel_id", "page_no", "page_id", "fetched_at", "parsed")
 
 
 def unparsable_accepted(pages: DataFrame) -> DataFrame:
@@ -169,10 +166,9 @@ def error_pages_report(pages: DataFrame) -> DataFrame:
 def fetch_health(pages: DataFrame) -> DataFrame:
     """Landing health per workspace and UTC hour of landing time."""
     from chatframes.functions.times import utc_hour
-    doc = parse_body(F.col("body"))
-    rows = pages.select(
+    rows = with_doc(pages).select(
         "workspace", "page_id", utc_hour(F.col("fetched_at")).alias("window_start"), "status",
-        ((F.col("status") == 200) & ~is_json_object_text(doc, F.col("body"))).alias("bad"))
+        ((F.col("status") == 200) & ~F.col("parsed")).alias("bad"))
     rows = rows.dropDuplicates(["page_id"])
     return rows.groupBy("workspace", "window_start").agg(
         F.countDistinct("page_id").alias("responses"),

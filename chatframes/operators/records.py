@@ -18,10 +18,13 @@ def first_failure(checks: list[tuple[str, Column]]) -> Column:
 
 
 def explode_objects(pages: DataFrame, items: Column, keys: list[str]) -> DataFrame:
-    """One row per JSON-object element of ``items``: keys, pos, rec (VARIANT)."""
-    return (pages.select(*keys, items.alias("items"))
-            .filter(F.col("items").isNotNull())
-            .select(*keys, F.posexplode("items").alias("pos", "rec"))
+    """One row per JSON-object element of ``items``: keys, pos, rec (VARIANT).
+
+    A null ``items`` yields no rows, so callers pass ``when(page_ok, array)``
+    instead of filtering first; a filter on parsed values would be pushed
+    below the parse and repeat it.
+    """
+    return (pages.select(*keys, F.posexplode(items).alias("pos", "rec"))
             .filter(J.is_object(F.col("rec"))))
 
 

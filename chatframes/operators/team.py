@@ -16,13 +16,11 @@ def _first_parsed_doc(pages: DataFrame, source: str, columns: dict[str, Column])
     """Per workspace, derived columns of the accepted parsed page with the
     smallest page number.  Only the narrow derived columns are aggregated."""
     rows = accepted_page_rows(pages.filter(F.col("source") == source))
-    doc = J.parse_body(F.col("body"))
-    parsed = rows.select("workspace", "page_no", doc.alias("doc"),
-                         J.is_json_object_text(doc, F.col("body")).alias("parsed"))
-    derived = parsed.filter("parsed").select(
-        "workspace", "page_no", *[c.alias(n) for n, c in columns.items()])
+    parsed = J.with_doc(rows).select("workspace", "page_no", "doc", "parsed")
+    derived = parsed.select(
+        "workspace", "parsed", "page_no", *[c.alias(n) for n, c in columns.items()])
     first = derived.groupBy("workspace").agg(
-        F.min(F.struct("page_no", *columns.keys())).alias("_f"))
+        F.min(F.when(F.col("parsed"), F.struct("page_no", *columns.keys()))).alias("_f"))
     return first.select("workspace", *[f"_f.{n}" for n in columns])
 
 
@@ -79,12 +77,10 @@ def workspace_emoji(pages: DataFrame) -> DataFrame:
     A workspace whose emoji object holds any non-string value gives no rows.
     """
     rows = accepted_page_rows(pages.filter(F.col("source") == "emoji_pages"))
-    doc = J.parse_body(F.col("body"))
-    entries = J.map_at(doc, "$.emoji")
-    maps = rows.select("workspace", entries.alias("m"),
-                       J.is_json_object_text(doc, F.col("body")).alias("parsed"))
-    maps = maps.filter(F.col("parsed") & F.coalesce(J.all_strings(F.map_values("m")), F.lit(False)))
-    return (maps.select("workspace", F.explode("m").alias("name", "v"))
+    maps = J.with_doc(rows).select("workspace", J.map_at(F.col("doc"), "$.emoji").alias("m"),
+                                   "parsed")
+    usable = F.col("parsed") & F.coalesce(J.all_strings(F.map_values("m")), F.lit(False))
+    return (maps.select("workspace", F.explode(F.when(usable, F.col("m"))).alias("name", "v"))
             .select("workspace", "name", F.try_variant_get("v", "$", "string").alias("image")))
 
 

@@ -177,12 +177,13 @@ def resume_targets(landed: DataFrame) -> DataFrame:
     outcomes = pull_outcomes(landed)
     last = (landed.groupBy(*TARGET, "page_no").agg(F.first("cursor").alias("cursor")))
     env = landed.filter(F.col("status") == 200)
-    from chatframes.operators.pages import envelope_columns, chosen_pages
+    from chatframes.functions.json_fields import with_doc
+    from chatframes.operators.pages import chosen_pages, envelope_columns
     chosen = chosen_pages(landed)
     last_chosen = (chosen.groupBy(*TARGET).agg(F.max("page_no").alias("page_no"))
                    .join(chosen, TARGET + ["page_no"]))
-    cursors = (env.join(last_chosen.select("source", "page_id"), ["source", "page_id"], "left_semi")
-               .select(*TARGET, "page_no", *envelope_columns()))
+    last_rows = env.join(last_chosen.select("source", "page_id"), ["source", "page_id"], "left_semi")
+    cursors = with_doc(last_rows).select(*TARGET, "page_no", *envelope_columns())
     stopped = (outcomes.filter(F.col("outcome") == "stopped").join(cursors, TARGET)
                .select(*TARGET, (F.col("page_no") + 1).alias("page_no"),
                        F.col("next_cursor").alias("cursor")))

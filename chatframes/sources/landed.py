@@ -120,10 +120,10 @@ def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
     kind of the parsed body (null when the body is missing or invalid), and
     ``payload_size`` the length of a top-level ``messages`` array.
     """
-    from chatframes.functions.json_fields import json_kind, parse_body
+    from chatframes.functions.json_fields import json_kind, with_doc
 
-    df = spark.read.schema(CHANNEL_PAGE_SCHEMA).parquet(path)
-    doc = parse_body(F.col("body"))
+    df = with_doc(spark.read.schema(CHANNEL_PAGE_SCHEMA).parquet(path))
+    doc = F.col("doc")
     return df.select(
         *CHANNEL_PAGE_SCHEMA.fieldNames(),
         json_kind(doc, F.col("body")).alias("doc_kind"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatframes.functions.json_fields import is_json_object_text, parse_body
+from chatframes.functions.json_fields import with_doc
 from chatframes.functions.times import utc_hour
 from chatframes.operators import messages as M
 from chatframes.operators import sieve as S
@@ -202,9 +202,8 @@ def start_fetch_health(stream: DataFrame, root: str, **trigger) -> StreamingQuer
     windows are merged into the output table, and a window whose rate-limit
     or server-error count went up is written to ``alerts``.
     """
-    doc = parse_body(F.col("body"))
-    unparsable = (F.col("status") == 200) & ~is_json_object_text(doc, F.col("body"))
-    rows = (stream.dropDuplicates(["page_id"])
+    unparsable = (F.col("status") == 200) & ~F.col("parsed")
+    rows = (with_doc(stream.dropDuplicates(["page_id"]))
             .select("workspace", utc_hour(F.col("fetched_at")).alias("window_start"),
                     (F.col("status") == 429).cast("int").alias("r429"),
                     (F.col("status") >= 500).cast("int").alias("r5xx"),

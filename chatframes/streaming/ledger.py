@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from chatframes.functions.json_fields import is_json_object_text, parse_body
+from chatframes.functions.json_fields import with_doc
 from chatframes.operators.pages import REQUEST, chosen_pages
 
 LEDGER_COLUMNS = REQUEST + ["page_id", "fetched_at", "cursor", "parsed"]
@@ -70,9 +70,7 @@ class PageLedger:
                             | (F.struct("fetched_at", "page_id") < F.col("p")))
                     .drop("p"))
         rows = rows.persist()
-        doc = parse_body(F.col("body"))
-        record = rows.select(*REQUEST, "page_id", "fetched_at", "cursor",
-                             is_json_object_text(doc, F.col("body")).alias("parsed"))
+        record = with_doc(rows).select(*REQUEST, "page_id", "fetched_at", "cursor", "parsed")
         write_batch(record, self.path, batch_id)
         return rows
 
