@@ -53,7 +53,7 @@ def user_activity(messages: DataFrame, blocked: list[str], users: DataFrame) ->
 
 
 def bot_activity(messages: DataFrame) -> DataFrame:
-    bot_id = J.string_at(F.col("msg"), "$.bot_id")
+    bot_id = M.bot_id_str()
     atts = F.size(J.array_at(F.col("msg"), "$.attachments"))
     rows = messages.filter(M.is_message() & F.coalesce(bot_id != "", F.lit(False))).select(
         "workspace", "channel_id", bot_id.alias("bot_id"),
@@ -176,7 +176,7 @@ def top_reacted_messages(messages: DataFrame, k: int = 5) -> DataFrame:
     total = F.aggregate(M.reaction_list(), F.lit(0).cast("bigint"),
                         lambda acc, r: acc + F.size(r["users"]))
     rows = messages.filter(M.is_message()).select(
-        *K, J.string_or(F.col("msg"), "$.ts", M.MISSING_TS).alias("ts"),
+        *K, F.coalesce(M.ts_str(), F.lit(M.MISSING_TS)).alias("ts"),
         F.coalesce(total, F.lit(0).cast("bigint")).alias("reacting_users"))
     rows = rows.filter(F.col("reacting_users") > 0)
     top = top_k_with_ties(rows, ["workspace", "channel_id"], "reacting_users", k, K)
@@ -190,7 +190,7 @@ def thread_reply_stats(messages: DataFrame) -> DataFrame:
     declared = J.int_at(F.col("msg"), "$.reply_count")
     listed = F.size(replies).cast("int")
     return rows.select(
-        *K, J.string_or(F.col("msg"), "$.ts", M.MISSING_TS).alias("ts"),
+        *K, F.coalesce(M.ts_str(), F.lit(M.MISSING_TS)).alias("ts"),
         listed.alias("listed"), declared.alias("declared"),
         F.size(F.array_distinct(users)).cast("int").alias("repliers"),
         F.coalesce(declared != listed, F.lit(False)).alias("mismatch"))
@@ -223,7 +223,7 @@ def duplicate_ts_messages(messages: DataFrame) -> DataFrame:
     rows = messages.filter(ts.isNotNull()).select(
         "workspace", "channel_id", ts.alias("ts"),
         F.sha2(J.json_text(F.col("msg")), 256).alias("digest"),
-        J.string_or(F.col("msg"), "$.subtype", M.MISSING_SUBTYPE).alias("subtype"))
+        F.coalesce(M.subtype_str(), F.lit(M.MISSING_SUBTYPE)).alias("subtype"))
     agg = rows.groupBy("workspace", "channel_id", "ts").agg(
         F.count(F.lit(1)).alias("messages"),
         F.countDistinct("digest").alias("distinct_docs"),

@@ -4,8 +4,9 @@ Uses the alternating large-star / small-star edge rewriting of Kiveris et
 al., "Connected Components in MapReduce and Beyond" (SoCC 2014).  Each step
 is a group-by (minimum neighbour) and a join, so a node with a huge degree is
 handled by partial aggregation rather than one task holding its whole
-neighbourhood.  The loop stops when a round leaves the edge set unchanged;
-lineage is cut with ``checkpoint()`` every round.  The label of a component
+neighbourhood.  The loop stops when a round leaves the edge set unchanged
+(compared by size and two hash sums); lineage is cut with ``checkpoint()``
+every round.  The label of a component
 is its smallest id in byte order.
 """
 
@@ -43,6 +44,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _both_ways(moved.unionByName(centre))
 
 
+def _signature(edges: DataFrame) -> tuple:
+    """Size and order-free hash sum of a distinct edge set: equal sets give
+    equal signatures, and a changed set changes it except with negligible
+    probability.  One small aggregation instead of two set differences."""
+    h = F.xxhash64("workspace", "u", "v")
+    row = edges.agg(F.count(F.lit(1)).alias("n"),
+                    F.sum(h.cast("decimal(38,0)")).alias("s"),
+                    F.sum(F.xxhash64(h).cast("decimal(38,0)")).alias("t")).first()
+    return (row["n"], row["s"], row["t"])
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label each node of an undirected graph with its component's smallest id.
 
@@ -50,12 +62,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     (workspace, user_id, component, component_size).
     """
     current = _both_ways(edges.select("workspace", "u", "v")).checkpoint()
+    signature = _signature(current)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = not (nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty())
+        nxt_signature = _signature(nxt)
         current = nxt
-        if not changed:
+        if nxt_signature == signature:
             break
+        signature = nxt_signature
     else:
         raise RuntimeError("connected components did not converge")
     labels = _min_neighbour(current).select(

@@ -60,7 +60,7 @@ def all_mentions_col(blocked: list[str]) -> Column:
 def mention_eligible(messages: DataFrame, blocked: list[str]) -> DataFrame:
     from chatframes.operators.messages import MISSING_SUBTYPE
     return messages.select(
-        *K, J.string_or(F.col("msg"), "$.subtype", MISSING_SUBTYPE).alias("subtype"),
+        *K, F.coalesce(subtype_str(), F.lit(MISSING_SUBTYPE)).alias("subtype"),
         eligible(blocked).alias("eligible"))
 
 

@@ -60,8 +60,8 @@ def explode_messages(rows: DataFrame) -> DataFrame:
     items = J.array_at(J.parse_body(F.col("body")), "$.messages")
     exploded = rows.select("workspace", "channel_id", "page_no", "page_id", "fetched_at",
                            F.posexplode(items).alias("pos", "msg"))
-    return (exploded.filter(J.is_object(F.col("msg")))
-            .select(*K, "page_id", "fetched_at", "msg"))
+    objects = exploded.filter(J.is_object(F.col("msg"))).select(*K, "page_id", "fetched_at", "msg")
+    return with_message_fields(objects)
 
 
 def history_messages_text(messages: DataFrame) -> DataFrame:
@@ -71,12 +71,33 @@ def history_messages_text(messages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- fields
 
+# Scalar fields read once, when messages are unnested.  Every job reads
+# these columns instead of walking the document again; a VARIANT lookup in a
+# conditional branch would otherwise be repeated for every branch.
+BASE_FIELDS = {
+    "m_type": "$.type",
+    "m_subtype": "$.subtype",
+    "m_text": "$.text",
+    "m_ts": "$.ts",
+    "m_user": "$.user",
+    "m_bot_id": "$.bot_id",
+    "m_username": "$.username",
+}
+
+
+def with_message_fields(messages: DataFrame) -> DataFrame:
+    """Add the typed base fields (null unless the JSON value is a string)."""
+    keep = [c for c in messages.columns if c not in BASE_FIELDS]
+    return messages.select(*keep, *[J.string_at(F.col("msg"), path).alias(name)
+                                    for name, path in BASE_FIELDS.items()])
+
+
 def type_str() -> Column:
-    return J.string_at(F.col("msg"), "$.type")
+    return F.col("m_type")
 
 
 def subtype_str() -> Column:
-    return J.string_at(F.col("msg"), "$.subtype")
+    return F.col("m_subtype")
 
 
 def is_message() -> Column:
@@ -88,15 +109,23 @@ def subtype_is(value: str) -> Column:
 
 
 def text_str() -> Column:
-    return J.string_at(F.col("msg"), "$.text")
+    return F.col("m_text")
 
 
 def ts_str() -> Column:
-    return J.string_at(F.col("msg"), "$.ts")
+    return F.col("m_ts")
 
 
 def user_str() -> Column:
-    return J.string_at(F.col("msg"), "$.user")
+    return F.col("m_user")
+
+
+def bot_id_str() -> Column:
+    return F.col("m_bot_id")
+
+
+def username_str() -> Column:
+    return F.col("m_username")
 
 
 def event_time() -> Column:
@@ -107,28 +136,28 @@ def message_fields(messages: DataFrame) -> DataFrame:
     """Flat scalar fields of every message, with stand-ins and event time."""
     return messages.select(
         *K,
-        J.string_or(F.col("msg"), "$.type", MISSING_TYPE).alias("type"),
-        J.string_or(F.col("msg"), "$.subtype", MISSING_SUBTYPE).alias("subtype"),
-        J.string_or(F.col("msg"), "$.text", MISSING_TEXT).alias("text"),
-        J.string_or(F.col("msg"), "$.ts", MISSING_TS).alias("ts"),
+        F.coalesce(type_str(), F.lit(MISSING_TYPE)).alias("type"),
+        F.coalesce(subtype_str(), F.lit(MISSING_SUBTYPE)).alias("subtype"),
+        F.coalesce(text_str(), F.lit(MISSING_TEXT)).alias("text"),
+        F.coalesce(ts_str(), F.lit(MISSING_TS)).alias("ts"),
         user_str().alias("user"),
-        J.string_at(F.col("msg"), "$.username").alias("username"),
-        J.string_at(F.col("msg"), "$.bot_id").alias("bot_id"),
+        username_str().alias("username"),
+        bot_id_str().alias("bot_id"),
         event_time().alias("event_time"))
 
 
 def flag_columns() -> dict[str, Column]:
     """Shape predicates used by the bucket rules; none is ever null."""
-    username = J.string_at(F.col("msg"), "$.username")
+    username = username_str()
     return {
         "is_message": is_message(),
-        "has_subtype": J.is_string(F.col("msg"), "$.subtype"),
+        "has_subtype": subtype_str().isNotNull(),
         "has_file": J.is_object(F.col("msg"), "$.file"),
         "has_replies": J.is_array(F.col("msg"), "$.replies"),
         "has_reactions": J.is_array(F.col("msg"), "$.reactions"),
         "has_attachments": J.is_array(F.col("msg"), "$.attachments"),
         "has_username": F.coalesce(username != "", F.lit(False)),
-        "has_bot_id": J.is_string(F.col("msg"), "$.bot_id"),
+        "has_bot_id": bot_id_str().isNotNull(),
         "has_initial_comment": J.is_object(F.col("msg"), "$.file.initial_comment"),
         "has_comment_reactions": J.is_array(F.col("msg"), "$.comment.reactions"),
     }

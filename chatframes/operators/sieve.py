@@ -46,12 +46,12 @@ def in_bot() -> Column:
 
 def in_user_attachment() -> Column:
     return (M.is_message() & J.is_array(F.col("msg"), "$.attachments")
-            & ~J.is_string(F.col("msg"), "$.subtype") & ~J.is_string(F.col("msg"), "$.bot_id"))
+            & ~M.subtype_str().isNotNull() & ~M.bot_id_str().isNotNull())
 
 
 def is_share() -> Column:
     """A file share that qualifies for the bucket (named user, file object)."""
-    username = J.string_at(F.col("msg"), "$.username")
+    username = M.username_str()
     return (M.is_message() & M.subtype_is("file_share") & J.is_object(F.col("msg"), "$.file")
             & F.coalesce(username != "", F.lit(False)))
 
@@ -69,10 +69,10 @@ def in_other() -> Column:
 def bot_messages(messages: DataFrame, blocked: list[str]) -> DataFrame:
     return messages.filter(in_bot()).select(
         *K,
-        J.string_or(F.col("msg"), "$.ts", M.MISSING_TS).alias("ts"),
-        J.string_or(F.col("msg"), "$.text", M.MISSING_TEXT).alias("text"),
-        J.string_at(F.col("msg"), "$.username").alias("username"),
-        J.string_at(F.col("msg"), "$.bot_id").alias("bot_id"),
+        F.coalesce(M.ts_str(), F.lit(M.MISSING_TS)).alias("ts"),
+        F.coalesce(M.text_str(), F.lit(M.MISSING_TEXT)).alias("text"),
+        M.username_str().alias("username"),
+        M.bot_id_str().alias("bot_id"),
         _array_len("$.attachments").alias("attachment_count"),
         _len_or_zero(J.array_at(F.col("msg"), "$.reactions")).alias("reaction_count"),
         _len_or_zero(J.array_at(F.col("msg"), "$.replies")).alias("reply_count"),
@@ -83,8 +83,8 @@ def user_attachment_messages(messages: DataFrame, blocked: list[str]) -> DataFra
     return messages.filter(in_user_attachment()).select(
         *K,
         M.user_str().alias("user"),
-        J.string_or(F.col("msg"), "$.ts", M.MISSING_TS).alias("ts"),
-        J.string_or(F.col("msg"), "$.text", M.MISSING_TEXT).alias("text"),
+        F.coalesce(M.ts_str(), F.lit(M.MISSING_TS)).alias("ts"),
+        F.coalesce(M.text_str(), F.lit(M.MISSING_TEXT)).alias("text"),
         _array_len("$.attachments").alias("attachment_count"),
         _len_or_zero(J.array_at(F.col("msg"), "$.reactions")).alias("reaction_count"),
         _len_or_zero(J.array_at(F.col("msg"), "$.replies")).alias("reply_count"),
@@ -101,8 +101,8 @@ def file_comment_messages(messages: DataFrame, blocked: list[str]) -> DataFrame:
     notable = (reactions > 0) | (F.size(mentions) > 0)
     return messages.filter(in_file_comment()).select(
         *K,
-        J.string_or(F.col("msg"), "$.ts", M.MISSING_TS).alias("ts"),
-        J.string_or(F.col("msg"), "$.text", M.MISSING_TEXT).alias("text"),
+        F.coalesce(M.ts_str(), F.lit(M.MISSING_TS)).alias("ts"),
+        F.coalesce(M.text_str(), F.lit(M.MISSING_TEXT)).alias("text"),
         M.file_id().alias("file_id"),
         comment_user().alias("user"),
         reactions.alias("reaction_count"),
@@ -116,9 +116,9 @@ def other_messages(messages: DataFrame, blocked: list[str]) -> DataFrame:
                  M.set_json_key(F.col("msg"), "mentions", J.to_variant(mentions))).otherwise(F.col("msg"))
     return messages.filter(in_other()).select(
         *K,
-        J.string_or(F.col("msg"), "$.subtype", M.MISSING_SUBTYPE).alias("subtype"),
+        F.coalesce(M.subtype_str(), F.lit(M.MISSING_SUBTYPE)).alias("subtype"),
         M.user_str().alias("user"),
-        J.string_or(F.col("msg"), "$.ts", M.MISSING_TS).alias("ts"),
+        F.coalesce(M.ts_str(), F.lit(M.MISSING_TS)).alias("ts"),
         F.size(mentions).cast("int").alias("mention_count"),
         J.json_text(doc).alias("msg"))
 
@@ -196,10 +196,10 @@ def file_share_messages(messages: DataFrame, blocked: list[str],
     msg = F.col("msg")
     share_columns = {
         "user": M.user_str(),
-        "bot_id": J.string_at(msg, "$.bot_id"),
-        "username": J.string_at(msg, "$.username"),
-        "ts": J.string_or(msg, "$.ts", M.MISSING_TS),
-        "text": J.string_or(msg, "$.text", M.MISSING_TEXT),
+        "bot_id": M.bot_id_str(),
+        "username": M.username_str(),
+        "ts": F.coalesce(M.ts_str(), F.lit(M.MISSING_TS)),
+        "text": F.coalesce(M.text_str(), F.lit(M.MISSING_TEXT)),
         "ic": M.initial_comment_ref(),
         "comment": F.when(has_mention(ic_text) & M.initial_comment_valid(), ic_text)
         .otherwise(F.lit("")),
@@ -241,7 +241,7 @@ def sieve_long(messages: DataFrame, blocked: list[str]) -> DataFrame:
     mention_count = F.when(in_file_comment(), F.size(comment_mentions_col(blocked))) \
         .otherwise(F.size(all_mentions_col(blocked)))
     rows = messages.select(
-        *K, J.string_or(F.col("msg"), "$.ts", M.MISSING_TS).alias("ts"),
+        *K, F.coalesce(M.ts_str(), F.lit(M.MISSING_TS)).alias("ts"),
         mention_count.cast("int").alias("mention_count"),
         bucket_entries(blocked).alias("entries"))
     return (rows.select(*K, "ts", "mention_count", F.explode("entries").alias("e"))

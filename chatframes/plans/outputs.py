@@ -53,7 +53,7 @@ def store_history_messages(spark: SparkSession, data_dir: str, path: str) -> Dat
 
 def read_history_messages(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path)
-    return df.select(*M.K, "page_id", "fetched_at", "msg")
+    return M.with_message_fields(df.select(*M.K, "page_id", "fetched_at", "msg"))
 
 
 def write_conversation_sieve(spark: SparkSession, data_dir: str, out_dir: str,

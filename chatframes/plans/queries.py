@@ -363,10 +363,10 @@ def message_store_rows(messages: DataFrame) -> DataFrame:
     """Store rows (with ordering columns) for history messages whose ts is a string."""
     from chatframes.functions import json_fields as J
     msg = F.col("msg")
-    author: Column = F.coalesce(M.user_str(), J.string_at(msg, "$.bot_id"), F.lit(""))
+    author: Column = F.coalesce(M.user_str(), M.bot_id_str(), F.lit(""))
     return messages.filter(M.ts_str().isNotNull()).select(
         "workspace", "channel_id", M.ts_str().alias("ts"), author.alias("author"),
-        J.string_or(msg, "$.subtype", M.MISSING_SUBTYPE).alias("subtype"),
+        F.coalesce(M.subtype_str(), F.lit(M.MISSING_SUBTYPE)).alias("subtype"),
         "page_id", F.to_json(msg).alias("msg"), "fetched_at", "page_no", "pos")
 
 

@@ -129,7 +129,9 @@ def test_approx_channel_authors_large_channel(spark):
                       F.col("u").cast("int").alias("pos"), F.lit(1).cast("bigint").alias("page_id"),
                       F.parse_json(F.concat(F.lit('{"type":"message","user":"U'),
                                             F.col("u").cast("string"), F.lit('"}'))).alias("msg"))
-    got = {r.channel_id: r.authors_estimate for r in approx_channel_authors(msgs).collect()}
+    from chatframes.operators.messages import with_message_fields
+    got = {r.channel_id: r.authors_estimate
+           for r in approx_channel_authors(with_message_fields(msgs)).collect()}
     assert got["small"] == 37
     assert abs(got["big"] - 50_000) <= 0.05 * 50_000
 
@@ -168,5 +170,7 @@ def test_user_sessions_with_hot_user_across_buckets(spark):
             for i, (u, ch, t) in enumerate(posts)]
     df = spark.createDataFrame(rows, "workspace string, channel_id string, page_no int, pos int, "
                                      "page_id bigint, msg string").withColumn("msg", F.parse_json("msg"))
-    got = sorted((r.user, r.messages, r.channels) for r in user_sessions(df).collect())
+    from chatframes.operators.messages import with_message_fields
+    got = sorted((r.user, r.messages, r.channels)
+                 for r in user_sessions(with_message_fields(df)).collect())
     assert got == [("gap", 1, 1), ("gap", 1, 1), ("hot", 144, 1), ("same", 2, 2)]
