@@ -47,7 +47,7 @@ def store_history_messages(spark: SparkSession, data_dir: str, path: str) -> Dat
     table read back."""
     configure(spark)
     msgs = M.history_messages(pages(spark, data_dir, "history_pages"))
-    _write(msgs.repartition("workspace", "channel_id"), path, ["workspace"])
+    _write(msgs.repartition("workspace", "channel_id", "page_no"), path, ["workspace"])
     return read_history_messages(spark, path)
 
 
