@@ -45,3 +45,16 @@ def user_page_envelopes(users_json: DataFrame, cache_ts: int = 0) -> DataFrame:
     body = F.concat(F.lit('{"ok":true,"members":'), members,
                     F.lit(f',"cache_ts":{int(cache_ts)}}}'))
     return grouped.select("workspace", "page_no", body.alias("json"))
+
+
+def to_json_lines(df: DataFrame, keys: list[str], columns: list[str] | None = None,
+                  write_nulls: bool = True) -> DataFrame:
+    """Any decoded table as (keys..., json) with one flat object per row.
+
+    Nested structs and arrays (topics, purposes, reactions, replies, comment
+    references) are written as nested JSON.  ``write_nulls`` keeps null
+    fields as JSON null rather than leaving them out.
+    """
+    cols = columns or [c for c in df.columns if c not in keys]
+    opts = {"ignoreNullFields": "false" if write_nulls else "true"}
+    return df.select(*keys, F.to_json(F.struct(*cols), opts).alias("json"))

@@ -175,3 +175,19 @@ def fetch_health(pages: DataFrame) -> DataFrame:
         F.countDistinct(F.when(F.col("status") == 429, F.col("page_id"))).alias("rate_limited"),
         F.countDistinct(F.when(F.col("status") >= 500, F.col("page_id"))).alias("server_errors"),
         F.countDistinct(F.when(F.col("bad"), F.col("page_id"))).alias("unparsable"))
+
+
+def combine_pages(*batches: DataFrame) -> DataFrame:
+    """Bag union of page batches of one pull, cut at each target's first
+    terminal page (that page included).  Duplicate rows are kept."""
+    from functools import reduce
+    from pyspark.sql import Window
+    union = reduce(lambda a, b: a.unionByName(b), batches)
+    env = page_envelopes(union).select(
+        "source", "page_id", F.when(F.col("is_terminal") & (F.col("status") != 429),
+                                    F.col("page_no")).alias("stop_no"))
+    stop = env.join(union.select("source", "page_id", *TARGET).distinct(), ["source", "page_id"]) \
+        .groupBy(*TARGET).agg(F.min("stop_no").alias("stop_no"))
+    return (union.join(stop, TARGET, "left")
+            .filter(F.col("stop_no").isNull() | (F.col("page_no") <= F.col("stop_no")))
+            .select(*union.columns))

@@ -133,3 +133,24 @@ def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
         "payload_size",
         F.when(F.col("payload_size_raw") >= 0, F.col("payload_size_raw")),
     ).drop("payload_size_raw")
+
+
+def read_body_files(spark: SparkSession, path: str, source: str) -> DataFrame:
+    """Responses landed as one JSON file each, in the unified page layout.
+
+    Files are laid out as ``.../workspace=<w>/channel_id=<c>/page_no=<n>/<file>``
+    (``channel_id`` optional) and discovered as partitions.  The file name
+    is the landing id, its modification time the landing time, and every
+    file is taken as a status-200 response; unreadable JSON gives a page that
+    parses to nothing, like a truncated body in a page table.
+    """
+    raw = (spark.read.text(path, wholetext=True).select("*", F.col("_metadata.file_name").alias("_name"),
+                              F.col("_metadata.file_modification_time").alias("_mtime")))
+    channel = F.col("channel_id").cast("string") if "channel_id" in raw.columns else F.lit("")
+    page_id = F.abs(F.xxhash64(F.lit(source), "_name"))
+    return raw.select(
+        F.lit(source).alias("source"), page_id.alias("page_id"),
+        F.col("workspace").cast("string").alias("workspace"), channel.alias("channel_id"),
+        F.col("page_no").cast("int").alias("page_no"), F.lit("").alias("cursor"),
+        F.lit(200).alias("status"), F.col("_mtime").alias("fetched_at"),
+        F.col("value").alias("body"))
