@@ -41,3 +41,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Settings suggested for large clusters.  They are not applied by the jobs;
+# pass them to the session builder or the cluster configuration.
+RECOMMENDED_CONF = {
+    # Re-plan at run time: coalesce small shuffle partitions, split skewed
+    # ones in joins, and switch to a broadcast join only when the measured
+    # side is under the broadcast threshold.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # History bodies are large strings; keep input splits moderate so a task
+    # parses a bounded number of pages.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Enough shuffle partitions for the message-level aggregations; AQE
+    # coalesces them when the data is smaller.
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
