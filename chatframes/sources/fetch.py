@@ -43,6 +43,9 @@ ENDPOINTS = {
     "emoji_pages": ("emoji.list", "emoji"),
 }
 
+# Landed rows handed back to Spark at a time by a fetch task.
+CHUNK_ROWS = 16
+
 TARGET_SCHEMA = "source string, workspace string, channel_id string, page_no int, cursor string"
 LANDED_SCHEMA = ("source string, page_id bigint, workspace string, channel_id string, "
                  "page_no int, cursor string, status int, fetched_at timestamp, body string")
@@ -139,13 +142,22 @@ def fetch_pages(targets: DataFrame, transport: Callable[[Request], Response],
     spread = targets.select("source", "workspace", "channel_id", "page_no", "cursor") \
         .repartition(n, "source", "workspace", "channel_id")
 
+    columns = [c.split()[0] for c in LANDED_SCHEMA.split(", ")]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Emit landed rows in small chunks so a long pull never sits in
+        # memory as a whole.
         for batch in batches:
             for t in batch.itertuples(index=False):
-                rows = list(walk_target(transport, t.source, t.workspace, t.channel_id or "",
-                                        int(t.page_no), t.cursor or "", max_pages, max_retries))
-                if rows:
-                    yield pd.DataFrame(rows, columns=[c.split()[0] for c in LANDED_SCHEMA.split(", ")])
+                chunk = []
+                for row in walk_target(transport, t.source, t.workspace, t.channel_id or "",
+                                       int(t.page_no), t.cursor or "", max_pages, max_retries):
+                    chunk.append(row)
+                    if len(chunk) >= CHUNK_ROWS:
+                        yield pd.DataFrame(chunk, columns=columns)
+                        chunk = []
+                if chunk:
+                    yield pd.DataFrame(chunk, columns=columns)
 
     return spread.mapInPandas(run, LANDED_SCHEMA)
 

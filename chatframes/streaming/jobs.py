@@ -134,7 +134,7 @@ def _start_counts(stream: DataFrame, root: str, contributions: Callable[[DataFra
         touched = read_batches(spark, f"{root}/contrib").filter(
             F.col("batch_id") == batch_id).select(*key).distinct()
         everything = read_batches(spark, f"{root}/contrib").filter(F.col("batch_id") <= batch_id)
-        resolved = ledger.resolve(spark, everything).join(touched, key, "left_semi")
+        resolved = ledger.resolve(spark, everything.join(touched, key, "left_semi"))
         updated = finalize(resolved).withColumn("batch_id", F.lit(batch_id))
         write_batch(updated, f"{root}/output", batch_id)
 
