@@ -7,9 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # JSON bodies may repeat an object key; the last value wins, as in most
-# JSON readers, instead of the whole body failing to parse.
+# JSON readers, instead of the whole body failing to parse.  All times in a
+# landing are UTC, so timestamps are shown and collected in UTC.
 _REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.session.timeZone": "UTC",
 }
 
 
