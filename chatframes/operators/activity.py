@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatframes.functions import json_fields as J
-from chatframes.functions.times import MICROS_PER_HOUR, utc_date
+from chatframes.functions.times import utc_date
 from chatframes.functions.topk import top_k_with_ties
 from chatframes.operators import messages as M
 from chatframes.operators.messages import K

@@ -361,7 +361,6 @@ def heavy_mentioned_users(spark, data_dir):
 
 def message_store_rows(messages: DataFrame) -> DataFrame:
     """Store rows (with ordering columns) for history messages whose ts is a string."""
-    from chatframes.functions import json_fields as J
     msg = F.col("msg")
     author: Column = F.coalesce(M.user_str(), M.bot_id_str(), F.lit(""))
     return messages.filter(M.ts_str().isNotNull()).select(

@@ -6,7 +6,6 @@ import datetime as dt
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from chatframes.operators import export as X
 from chatframes.operators import messages as M
