@@ -355,3 +355,28 @@ def hourly_messages(messages: DataFrame) -> DataFrame:
     facts = message_facts(messages).filter(F.col("event_time").isNotNull())
     return facts.groupBy("workspace", "channel_id", utc_hour(F.col("event_time")).alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"), F.countDistinct("user").alias("authors"))
+
+
+def reply_latency(messages: DataFrame) -> DataFrame:
+    """Per thread parent: seconds from the parent to its first and last listed reply.
+
+    Reply times come from the reply references embedded in the parent; a
+    reply whose ts is not a decimal-seconds string is ignored.
+    """
+    from chatframes.functions.times import ts_to_timestamp
+    replies = M.reply_list()
+    parent = M.event_time()
+    rows = messages.filter(M.is_message() & F.coalesce(F.size(replies) > 0, F.lit(False)))
+    times = F.filter(F.transform(replies, lambda r: ts_to_timestamp(r["ts"])),
+                     lambda t: t.isNotNull())
+    out = rows.select(*K, F.coalesce(M.ts_str(), F.lit(M.MISSING_TS)).alias("ts"),
+                      parent.alias("parent_time"), times.alias("times"))
+    first = F.array_min("times")
+    last = F.array_max("times")
+
+    def seconds(t):
+        return ((F.unix_micros(t) - F.unix_micros("parent_time")) / F.lit(1_000_000)).cast("double")
+
+    return out.select(*K, "ts", F.size("times").cast("int").alias("timed_replies"),
+                      F.when(F.size("times") > 0, seconds(first)).alias("first_reply_s"),
+                      F.when(F.size("times") > 0, seconds(last)).alias("last_reply_s"))

@@ -77,3 +77,13 @@ def legacy_attachments(pages: DataFrame) -> DataFrame:
         *[J.string_at(x, f"$.{f}").alias(f) for f in ("fallback", "text", "pretext", "color")],
         J.int_at(x, "$.id").alias("id"),
         J.strings_of(J.array_at(x, "$.mrkdwn_in")).alias("mrkdwn_in"))
+
+
+def legacy_reactions(pages: DataFrame) -> DataFrame:
+    """One row per reaction of each valid legacy record, with its users in order."""
+    valid = legacy_records(pages).filter(F.col("error").isNull())
+    ex = (valid.select(*K, J.array_at(F.col("rec"), "$.reactions").alias("r"))
+          .select(*K, F.posexplode("r").alias("reaction_pos", "x")))
+    x = F.col("x")
+    return ex.select(*K, "reaction_pos", J.string_at(x, "$.name").alias("name"),
+                     J.strings_of(J.array_at(x, "$.users")).alias("users"))

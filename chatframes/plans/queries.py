@@ -208,6 +208,10 @@ def legacy_attachments(spark, data_dir):
     return L.legacy_attachments(pages(spark, data_dir, "legacy_pages"))
 
 
+def legacy_reactions(spark, data_dir):
+    return L.legacy_reactions(pages(spark, data_dir, "legacy_pages"))
+
+
 # ---------------------------------------------------------------- directory
 
 def user_directory_load(spark, data_dir):
@@ -315,6 +319,10 @@ def thread_reply_stats(spark, data_dir):
     return A.thread_reply_stats(history(spark, data_dir))
 
 
+def reply_latency(spark, data_dir):
+    return A.reply_latency(history(spark, data_dir))
+
+
 def file_activity(spark, data_dir):
     return A.file_activity(history(spark, data_dir))
 
