@@ -253,3 +253,66 @@ class LandedReplay:
         body = table.to_table(columns=["body"],
                               filter=pc.field("page_id") == int(row.page_id)).column("body")
         return Response(int(row.status), body[0].as_py() if len(body) else None)
+
+
+# Request timeouts in seconds per page table, and page sizes per request.
+TIMEOUTS = {"history_pages": 60, "legacy_pages": 60, "channel_pages": 8, "user_pages": 10,
+            "team_pages": 5, "emoji_pages": 3}
+PAGE_LIMITS = {"history_pages": 1000, "legacy_pages": 20, "channel_pages": 20, "user_pages": 200}
+
+
+class HttpTransport:
+    """Calls the Web API over HTTPS.
+
+    ``token_for(workspace)`` returns the bearer token of a workspace; it is
+    called on the executor and the token is sent only in the Authorization
+    header, never in a URL, a row or a log line.  ``opener`` performs one
+    request and returns (status, body bytes or None, headers); it defaults
+    to ``urllib``.
+    """
+
+    def __init__(self, base_url: str, token_for: Callable[[str], str],
+                 opener: Callable[[str, dict, float], tuple] | None = None):
+        self.base_url = base_url.rstrip("/")
+        self.token_for = token_for
+        self.opener = opener
+
+    def url(self, req: Request) -> str:
+        from urllib.parse import urlencode
+        method = ENDPOINTS[req.source][0]
+        params = {}
+        if req.channel_id:
+            params["channel"] = req.channel_id
+        if req.cursor:
+            params["cursor"] = req.cursor
+        if req.source in PAGE_LIMITS:
+            params["limit"] = PAGE_LIMITS[req.source]
+        query = urlencode(params)
+        return f"{self.base_url}/{method}" + (f"?{query}" if query else "")
+
+    @staticmethod
+    def _urllib_open(url: str, headers: dict, timeout: float) -> tuple:
+        import urllib.error
+        import urllib.request
+        request = urllib.request.Request(url, headers=headers)
+        try:
+            with urllib.request.urlopen(request, timeout=timeout) as resp:
+                return resp.status, resp.read(), dict(resp.headers)
+        except urllib.error.HTTPError as err:
+            return err.code, err.read() or None, dict(err.headers or {})
+        except (urllib.error.URLError, TimeoutError) as err:
+            raise NoResponse() from err
+
+    def __call__(self, req: Request) -> Response:
+        headers = {"Authorization": f"Bearer {self.token_for(req.workspace)}"}
+        opener = self.opener or self._urllib_open
+        status, raw, resp_headers = opener(self.url(req), headers, TIMEOUTS[req.source])
+        body = raw.decode("utf-8", errors="replace") if raw is not None else None
+        retry_after = 0.0
+        for key, value in (resp_headers or {}).items():
+            if key.lower() == "retry-after":
+                try:
+                    retry_after = float(value)
+                except ValueError:
+                    retry_after = 1.0
+        return Response(int(status), body, retry_after)

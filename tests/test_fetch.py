@@ -97,3 +97,21 @@ def test_resume_starts_after_the_last_landed_page(spark):
         .withColumn("fetched_at", F.to_timestamp("fetched_at"))
     got = sorted(tuple(r) for r in FX.resume_targets(landed).collect())
     assert got == [("history_pages", "w1", "C1", 2, "c2"), ("history_pages", "w2", "C3", 0, "")]
+
+
+def test_http_transport_builds_requests_without_leaking_tokens():
+    seen = []
+
+    def opener(url, headers, timeout):
+        seen.append((url, headers, timeout))
+        return 429, b'{"ok":false,"error":"ratelimited"}', {"Retry-After": "3"}
+
+    # A made-up token for the test.
+    transport = FX.HttpTransport("https://api.chat.invalid/api", lambda ws: f"tok-{ws}", opener)
+    resp = transport(FX.Request("history_pages", "w1", "C1", 2, "abc=", 0))
+    url, headers, timeout = seen[0]
+    assert url == "https://api.chat.invalid/api/conversations.history?channel=C1&cursor=abc%3D&limit=1000"
+    assert headers == {"Authorization": "Bearer tok-w1"} and "tok-" not in url
+    assert timeout == 60 and resp.status == 429 and resp.retry_after == 3.0
+    transport(FX.Request("team_pages", "w1", "", 0, "", 0))
+    assert seen[1][0] == "https://api.chat.invalid/api/team.info" and seen[1][2] == 5
