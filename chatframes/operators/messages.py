@@ -43,21 +43,27 @@ FILE_STRING_FIELDS = [
 FILE_THUMBS = ["thumb_360", "thumb_pdf", "thumb_video"]
 
 
-def history_messages(history_pages: DataFrame) -> DataFrame:
+def history_messages(history_pages: DataFrame, require_cursor: bool = False) -> DataFrame:
     """Unnest message objects from accepted, parsed history pages.
 
     Input is history pages in the unified page layout.  Output columns:
     K, page_id, fetched_at and ``msg`` (VARIANT).  ``pos`` counts every array
     element, so positions of non-object elements are skipped, not reused.
+    ``require_cursor=True`` also drops pages whose envelope has no
+    ``response_metadata.next_cursor`` string (an empty string is fine), for
+    parity with clients that discard such pages.
     """
-    return explode_messages(accepted_page_rows(history_pages))
+    return explode_messages(accepted_page_rows(history_pages), require_cursor)
 
 
-def explode_messages(rows: DataFrame) -> DataFrame:
+def explode_messages(rows: DataFrame, require_cursor: bool = False) -> DataFrame:
     """Message objects of already-chosen history page rows (body included)."""
     # A body that is not a JSON object has no messages array, and exploding
     # a null array yields no rows, so the body is parsed exactly once here.
-    items = J.array_at(J.parse_body(F.col("body")), "$.messages")
+    doc = J.parse_body(F.col("body"))
+    items = J.array_at(doc, "$.messages")
+    if require_cursor:
+        items = F.when(J.is_string(doc, "$.response_metadata.next_cursor"), items)
     exploded = rows.select("workspace", "channel_id", "page_no", "page_id", "fetched_at",
                            F.posexplode(items).alias("pos", "msg"))
     objects = exploded.filter(J.is_object(F.col("msg"))).select(*K, "page_id", "fetched_at", "msg")

@@ -197,3 +197,12 @@ def test_on_error_modes(spark, mode, expected):
     assert users.count() == expected
     if mode == "flag":
         assert {r.id: r.error for r in users.collect()} == {"U1": None, "U2": "is_bot"}
+
+
+def test_require_cursor_drops_pages_without_one(spark):
+    bodies = [{"ok": True, "messages": [{"type": "message"}]},
+              {"ok": True, "messages": [{"type": "message"}], "response_metadata": {"next_cursor": ""}}]
+    pages = page_rows(spark, bodies)
+    assert M.history_messages(pages).count() == 2
+    kept = M.history_messages(pages, require_cursor=True).collect()
+    assert [r.page_no for r in kept] == [1]
