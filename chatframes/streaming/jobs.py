@@ -50,10 +50,6 @@ def _start(stream: DataFrame, root: str, process: Callable[[DataFrame, int], Non
     return writer.start()
 
 
-def _page_tags(rows: DataFrame) -> DataFrame:
-    return rows.select("workspace", "channel_id", "page_no", "page_id")
-
-
 # ---------------------------------------------------------------- accepted pages
 
 def start_accepted_pages(stream: DataFrame, root: str, **trigger) -> StreamingQuery:
@@ -82,21 +78,27 @@ def start_conversation_sieve(stream: DataFrame, blocked: list[str], root: str,
                              **trigger) -> StreamingQuery:
     """Sieve each newly admitted page (page-scope comment matching).
 
-    Writes the five bucket tables and the long form per batch, tagged with
-    the page id they came from.
+    Each batch stores its messages under ``messages/`` and writes the five
+    bucket tables and the long form from them, tagged with the page id they
+    came from.
     """
     ledger = PageLedger(root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = ledger.admit(batch, batch_id)
         try:
-            msgs = M.explode_messages(rows)
-            tags = _page_tags(rows)
-            for name, df in S.sieve(msgs, blocked, scope="page").items():
-                tagged = df.join(tags, ["workspace", "channel_id", "page_no"])
-                write_batch(tagged, f"{root}/buckets/{name}", batch_id)
+            # Parse the batch's bodies once: store its messages, then build
+            # every bucket table from the stored rows.
+            stored = f"{root}/messages/batch_id={batch_id}"
+            M.explode_messages(rows).drop(*M.BASE_FIELDS).write.mode("overwrite").parquet(stored)
         finally:
             rows.unpersist()
+        spark = batch.sparkSession
+        msgs = M.with_message_fields(spark.read.parquet(stored))
+        tags = msgs.select("workspace", "channel_id", "page_no", "page_id").distinct()
+        for name, df in S.sieve(msgs, blocked, scope="page").items():
+            tagged = df.join(tags, ["workspace", "channel_id", "page_no"])
+            write_batch(tagged, f"{root}/buckets/{name}", batch_id)
 
     return _start(stream, root, process, **trigger)
 
