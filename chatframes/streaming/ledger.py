@@ -45,33 +45,46 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 class PageLedger:
     """The record of processed page responses under ``root/pages``."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, buckets: int = 256):
         self.root = root.rstrip("/")
         self.path = f"{self.root}/pages"
+        self.buckets = buckets
+
+    def _bucket(self):
+        """Hash bucket of a fetch target; the ledger is partitioned by it so a
+        batch reads back only the buckets of the targets it touches."""
+        return F.pmod(F.xxhash64("source", "workspace", "channel_id"),
+                      F.lit(self.buckets)).cast("int")
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Responses of this batch that need processing; records them.
 
         ``batch`` is a micro-batch of landed rows in the unified page layout.
-        Returns the admitted rows with their body, one per page request.
+        Returns the admitted rows with their body, one per page request,
+        persisted; the caller unpersists them when done.
         """
         spark = batch.sparkSession
         ok = batch.filter(F.col("status") == 200).dropDuplicates(["source", "page_id"])
         best = (ok.groupBy(*REQUEST)
                 .agg(F.min(F.struct("fetched_at", "page_id")).alias("b"))
                 .select(*REQUEST, F.col("b.page_id").alias("page_id")))
-        rows = ok.join(best, REQUEST + ["page_id"], "left_semi")
+        rows = ok.join(best, REQUEST + ["page_id"], "left_semi").withColumn("bucket", self._bucket())
         prior = read_batches(spark, self.path, before=batch_id)
         if prior is not None:
-            seen = (prior.groupBy(*REQUEST)
+            # The bucket list is bounded by the bucket count, so it is safe
+            # to bring to the driver and prune the ledger scan with it.
+            touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+            seen = (prior.filter(F.col("bucket").isin(touched))
+                    .groupBy(*REQUEST, "bucket")
                     .agg(F.min(F.struct("fetched_at", "page_id")).alias("p")))
-            rows = (rows.join(seen, REQUEST, "left")
+            rows = (rows.join(seen, REQUEST + ["bucket"], "left")
                     .filter(F.col("p").isNull()
                             | (F.struct("fetched_at", "page_id") < F.col("p")))
                     .drop("p"))
-        rows = rows.persist()
-        record = with_doc(rows).select(*REQUEST, "page_id", "fetched_at", "cursor", "parsed")
-        write_batch(record, self.path, batch_id)
+        rows = rows.drop("bucket").persist()
+        record = with_doc(rows).select(*REQUEST, "page_id", "fetched_at", "cursor", "parsed",
+                                       self._bucket().alias("bucket"))
+        record.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/batch_id={batch_id}")
         return rows
 
     def chosen(self, spark: SparkSession) -> DataFrame | None:
@@ -79,6 +92,7 @@ class PageLedger:
         recorded = read_batches(spark, self.path)
         if recorded is None:
             return None
+        recorded = recorded.drop("bucket")
         pages = recorded.withColumn("status", F.lit(200))
         chosen = chosen_pages(pages).select("source", "page_id")
         return recorded.join(chosen, ["source", "page_id"], "left_semi").drop("batch_id")
