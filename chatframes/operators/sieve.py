@@ -9,8 +9,9 @@ Buckets overlap and do not cover the input:
 * file_comment: every ``file_comment``;
 * other: every message whose subtype is none of the three above.
 
-Only the file-share bucket needs a shuffle (the comment join); the long form
-and the per-channel counts are computed from bucket predicates in one pass.
+Only the file-share bucket needs a shuffle (one window over the narrow share
+and comment rows); the long form and the per-channel counts are computed
+from bucket predicates in one pass.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def in_bot() -> Column:
 
 def in_user_attachment() -> Column:
     return (M.is_message() & J.is_array(F.col("msg"), "$.attachments")
-            & ~M.subtype_str().isNotNull() & ~M.bot_id_str().isNotNull())
+            & M.subtype_str().isNull() & M.bot_id_str().isNull())
 
 
 def is_share() -> Column:
@@ -137,10 +138,6 @@ def comment_ref() -> Column:
     )).otherwise(F.lit(None).cast(REF_TYPE)).alias("ref")
 
 
-def _empty_refs() -> Column:
-    return F.array().cast(f"array<{REF_TYPE}>")
-
-
 def _scope_keys(scope: str) -> list[str]:
     if scope not in ("channel", "page"):
         raise ValueError("scope must be 'channel' or 'page'")
