@@ -380,3 +380,32 @@ def reply_latency(messages: DataFrame) -> DataFrame:
     return out.select(*K, "ts", F.size("times").cast("int").alias("timed_replies"),
                       F.when(F.size("times") > 0, seconds(first)).alias("first_reply_s"),
                       F.when(F.size("times") > 0, seconds(last)).alias("last_reply_s"))
+
+
+# An emoji written in text: a colon, a name of letters, digits, '_', '+' or
+# '-', and a colon.
+EMOJI_IN_TEXT_PATTERN = r":([A-Za-z0-9_+\-]+):"
+
+
+def custom_emoji_in_text(messages: DataFrame, emoji: DataFrame) -> DataFrame:
+    """Per workspace custom emoji: how often it is written as :name: in
+    message text, in how many messages, and how often it is used as a
+    reaction."""
+    from chatframes.operators.messages import comment_reactions, message_reactions
+    text = M.text_str()
+    names = F.coalesce(F.regexp_extract_all(text, F.lit(EMOJI_IN_TEXT_PATTERN), 1),
+                       F.array().cast("array<string>"))
+    used = (messages.filter(M.is_message()).select(*K, F.explode(names).alias("name")))
+    custom = emoji.select("workspace", "name").distinct()
+    in_text = (used.join(custom, ["workspace", "name"], "left_semi")
+               .groupBy("workspace", "name").agg(
+                   F.count(F.lit(1)).alias("text_uses"),
+                   F.countDistinct(*K).alias("messages")))
+    reactions = (message_reactions(messages).unionByName(comment_reactions(messages))
+                 .join(custom, ["workspace", "name"], "left_semi")
+                 .groupBy("workspace", "name").agg(F.count(F.lit(1)).alias("reaction_uses")))
+    out = custom.join(in_text, ["workspace", "name"], "left").join(reactions, ["workspace", "name"], "left")
+    return out.select("workspace", "name",
+                      F.coalesce("text_uses", F.lit(0)).cast("bigint").alias("text_uses"),
+                      F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
+                      F.coalesce("reaction_uses", F.lit(0)).cast("bigint").alias("reaction_uses"))

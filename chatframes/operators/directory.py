@@ -195,3 +195,10 @@ def known_user_ids(pages: DataFrame) -> DataFrame:
     recs = explode_objects(docs, J.array_at(F.col("doc"), "$.members"), PAGE_KEYS)
     return (recs.select("workspace", J.string_at(F.col("rec"), "$.id").alias("id"))
             .filter(F.col("id").isNotNull()).distinct())
+
+
+def channel_renames(pages: DataFrame) -> DataFrame:
+    """Current channels that had other names, one row per earlier name in order."""
+    return (current_channels(pages)
+            .select("workspace", F.col("id").alias("channel_id"), "name",
+                    F.posexplode("previous_names").alias("name_pos", "previous_name")))

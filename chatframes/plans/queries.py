@@ -230,6 +230,10 @@ def channel_directory_upsert(spark, data_dir):
     return D.channel_directory_upsert(pages(spark, data_dir, "channel_pages"))
 
 
+def channel_renames(spark, data_dir):
+    return D.channel_renames(pages(spark, data_dir, "channel_pages"))
+
+
 def channel_members(spark, data_dir):
     return D.channel_members(pages(spark, data_dir, "channel_pages", "user_pages"))
 
@@ -311,6 +315,10 @@ def reaction_usage(spark, data_dir):
     return A.reaction_usage(history(spark, data_dir), _emoji(spark, data_dir))
 
 
+def custom_emoji_in_text(spark, data_dir):
+    return A.custom_emoji_in_text(history(spark, data_dir), _emoji(spark, data_dir))
+
+
 def top_reacted_messages(spark, data_dir):
     return A.top_reacted_messages(history(spark, data_dir))
 
