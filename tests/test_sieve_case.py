@@ -77,3 +77,30 @@ def test_repartitioning_the_input_changes_nothing(spark, odd_dir):
         a = job(M.history_messages(pages))
         b = job(M.history_messages(shuffled))
         assert_same_rows(spark_rows(b, a.columns), spark_rows(a, a.columns), "repartitioned")
+
+
+def test_channel_scope_is_independent_of_page_size(spark):
+    """Cutting the same channel history into pages of 2, 4 or 11 messages
+    changes only the message keys; share comment lists stay the same."""
+    from tests.test_message_rules import page_rows
+    from chatframes.operators import messages as M
+
+    def paged(size):
+        chunks = [ELEVEN[i:i + size] for i in range(0, len(ELEVEN), size)]
+        bodies = [{"ok": True, "messages": c, "response_metadata": {"next_cursor": ""}} for c in chunks]
+        msgs = M.history_messages(page_rows(spark, bodies))
+        shares = S.file_share_messages(msgs, BLOCKED, "channel").collect()
+        long = S.sieve_long(msgs, BLOCKED).collect()
+        return ({(r.ts, tuple(c.id for c in r.comments)) for r in shares},
+                Counter((r.bucket, r.ts, r.user, r.mention_count) for r in long))
+
+    expected = paged(11)
+    assert paged(2) == expected and paged(4) == expected
+    # Page scope does depend on page size: with pages of 2, the share sees
+    # no comments of its own page.
+    from tests.test_message_rules import page_rows as rows_of
+    chunks = [ELEVEN[i:i + 2] for i in range(0, len(ELEVEN), 2)]
+    bodies = [{"ok": True, "messages": c, "response_metadata": {"next_cursor": ""}} for c in chunks]
+    msgs = M.history_messages(rows_of(spark, bodies))
+    share = S.file_share_messages(msgs, BLOCKED, "page").first()
+    assert share.comment_count == 0
