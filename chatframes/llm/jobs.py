@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatframes.llm import compression_quality, sharding, substring_dedup
+from chatframes.llm import compression_quality, jaccard_join, sharding, substring_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,6 +36,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_removed", _words_sha256(F.col("text")).alias("kept_sha256"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, and how many texts each one resembles."""
+    return jaccard_join.similar_groups(_table(spark, data_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Which shard each document goes to, with nearly equal bytes in each."""
     text = F.coalesce("text", F.lit(""))
