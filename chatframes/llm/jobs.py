@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatframes.llm import compression_quality, jaccard_join, sharding, substring_dedup
+from chatframes.llm import compression_quality, jaccard_join, packing, personal_data, sharding, substring_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,6 +41,26 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.similar_groups(_table(spark, data_dir, "documents"))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data or terms that disclose it."""
+    spans = personal_data.personal_data(_table(spark, data_dir, "documents"))
+    found, terms = F.col("identifiers"), F.col("terms")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    # Terms never overlap identifiers, so the order by start leaves no ties between them.
+    merged = F.array_sort(F.concat(found, terms), lambda a, b: a["start"] - b["start"])
+    return spans.select(
+        "doc_id", *map(count, personal_data.KINDS), F.sha2(personal_data.span_text(found), 256).alias("base_sha256"),
+        personal_data.span_text(F.when(F.size(terms) > 0, merged).otherwise(found)).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 1024 tokens."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), with_ids=False)
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Which shard each document goes to, with nearly equal bytes in each."""
     text = F.coalesce("text", F.lit(""))
