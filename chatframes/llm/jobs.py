@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatframes.llm import compression_quality, jaccard_join, packing, personal_data, sharding, substring_dedup
+from chatframes.llm import (
+    compression_quality, fingerprints, jaccard_join, license_scan, packing, personal_data, pieces, sharding,
+    substring_dedup, url_rules)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,3 +72,35 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     return sharding.balanced_shards(docs, ["doc_id", "text_crc32"], "size", shards).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page, by its URL.
+
+    A page is labelled through the document extracted from it, which has its id.
+    """
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    labels = _table(spark, data_dir, "labels")
+    labelled = pages.join(labels, pages["page_id"] == labels["doc_id"]).select(
+        "url", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    return url_rules.judge_urls(pages, labelled)
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far fingerprints tell an edited text and another document apart."""
+    found = fingerprints.edited_likeness(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"),
+                        F.hex("fingerprint").alias("fingerprint"),
+                        F.hex("edited_fingerprint").alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents state a licence, and where."""
+    return license_scan.license_notices(_table(spark, data_dir, "documents"))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's piece ids, and a digest of the text decoded from them."""
+    decoded = pieces.decode(pieces.encode(_table(spark, data_dir, "documents")))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
+                          F.sha2("text", 256).alias("decoded_sha256"))

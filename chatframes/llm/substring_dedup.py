@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chatframes.llm.text_map import covered, text_bytes, window_hashes, word_hashes
+from chatframes.llm.text_map import covered, mix, text_bytes, window_hashes, word_hashes
 
 PASSAGE_WORDS = 50
 _FLUSH_WINDOWS = 1_000_000
@@ -35,34 +35,47 @@ def _codes(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) % np.uint64(buckets)) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
 
 
-def _packed(ids: np.ndarray, codes: np.ndarray, probe: bool) -> Iterator[tuple]:
-    """One row per bucket: its ids, how many codes each has, and their lower halves.
+def _packed(buckets: np.ndarray, ids: np.ndarray, values: np.ndarray) -> Iterator[tuple]:
+    """One row per bucket: its ids, how many values each has, and the values.
 
-    ``ids`` has one id per code, and equal ids stand together.
+    There is one bucket and id per value, and equal ids stand together.
     """
-    buckets = (codes >> np.uint64(32)).astype(np.uint32)
     order = np.argsort(buckets.astype(np.uint16) if len(buckets) and buckets.max() < 65536 else buckets,
                        kind="stable")
-    buckets, ids, codes = buckets[order], ids[order], codes[order].astype("<u4")
+    buckets, ids, values = buckets[order].astype(np.int64), ids[order], values[order]
     cuts = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1))
     for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
         starts = np.flatnonzero(np.append(True, ids[a + 1:b] != ids[a:b - 1]))
         counts = np.diff(starts, append=b - a)
-        yield (int(buckets[a]), probe, ids[a:b][starts].astype("<i8").tobytes(),
-               counts.astype("<u4").tobytes(), codes[a:b].tobytes())
+        yield (int(buckets[a]), ids[a:b][starts].astype("<i8").tobytes(),
+               counts.astype("<u4").tobytes(), values[a:b].tobytes())
+
+
+def _batch(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[] for _ in names]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+
+
+def _lowest(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of every ``size`` values in a row."""
+    span = 1
+    while 2 * span <= size:
+        values, span = np.minimum(values[:-span], values[span:]), 2 * span
+    return values if span == size else np.minimum(values[:span - size], values[size - span:])
 
 
 def _emit_blocks(buckets: int, block: int, words: int):
     """Packed codes of all rolling windows, and of the blocks that serve as anchors."""
-    names = ["bucket", "probe", "ids", "counts", "codes"]
-    kinds = [pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()]
+    names = ["bucket", "ids", "counts", "codes", "probe"]
+    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.bool_()]
 
     def flush(ids: list, codes: list) -> pa.RecordBatch:
-        sizes = [len(c) for c in codes]
-        rows = list(_packed(np.repeat(ids, sizes), np.concatenate(codes), True))
-        anchors = [c[::block] for c in codes]
-        rows += _packed(np.repeat(ids, [len(c) for c in anchors]), np.concatenate(anchors), False)
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+        rows = []
+        for probe, parts in ((True, codes), (False, [c[::block] for c in codes])):
+            values = np.concatenate(parts)
+            rows += [(*row, probe) for row in _packed(
+                values >> np.uint64(32), np.repeat(ids, [len(p) for p in parts]), values.astype("<u4"))]
+        return _batch(rows, names, kinds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, codes, size = [], [], 0
@@ -91,7 +104,7 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     at, parts, anchors, first = None, [], None, None
     for batch in batches:
         out_ids, out_codes = [], []
-        for bucket, probe, ids, counts, codes in zip(*(c.to_pylist() for c in batch.columns)):
+        for bucket, ids, counts, codes, probe in zip(*(c.to_pylist() for c in batch.columns)):
             ids = np.repeat(np.frombuffer(ids, "<i8"), np.frombuffer(counts, "<u4"))
             codes = np.frombuffer(codes, "<u4")
             if bucket != at:
@@ -117,51 +130,74 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _emit_passages(buckets: int, block: int, words: int, names: list[str]):
-    """Full-length windows that cover an anchor, packed by document and bucket."""
+    """Full-length windows that cover an anchor, packed by document and bucket.
+
+    A window's bucket comes from the lowest block hash inside it, so it is the
+    same in every document, and neighbours mostly share theirs.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             columns = [batch.column(batch.schema.get_field_index(n)) for n in names]
             for doc, text, hits in zip(columns[0].to_pylist(), columns[1], columns[2]):
-                hashes = word_hashes(text.as_py().encode().split())
-                passages = window_hashes(hashes, words)
-                if not len(passages):
+                hashes = word_hashes((text.as_py() or "").encode().split())
+                if len(hashes) < words:
                     continue
-                codes = _codes(window_hashes(hashes, block), buckets).astype(np.int64)
-                anchors = np.flatnonzero(np.isin(codes, hits.values.to_numpy()))
+                blocks = window_hashes(hashes, block)
+                anchors = np.flatnonzero(np.isin(_codes(blocks, buckets).astype(np.int64), hits.values.to_numpy()))
                 # A window that starts up to words - block earlier covers the anchor.
                 near = np.flatnonzero(covered(np.maximum(anchors - (words - block), 0), words - block + 1,
-                                              len(codes))[:len(passages)])
-                dealt = (window_hashes(hashes, words, 1)[near] % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(dealt, kind="stable")
-                dealt, near = dealt[order], passages[near[order]].astype("<u8")
-                cuts = np.flatnonzero(np.diff(dealt, prepend=-1, append=-1)).tolist()
-                rows += [(int(dealt[a]), doc, near[a:b].tobytes()) for a, b in zip(cuts[:-1], cuts[1:])]
-            made = list(zip(*rows)) or [[], [], []]
-            yield pa.RecordBatch.from_arrays([pa.array(made[0], pa.int32()), pa.array(made[1], pa.int64()),
-                                              pa.array(made[2], pa.binary())], names=["bucket", "doc_id", "passages"])
+                                              len(blocks))[:len(hashes) - words + 1])
+                dealt = _lowest(blocks, words - block + 1)[near] % np.uint64(buckets)
+                windows = window_hashes(hashes, words)[near].astype("<u8")
+                rows += [(row[0], doc, row[3]) for row in _packed(dealt, np.zeros(len(near), np.int64), windows)]
+            yield _batch(rows, ["bucket", "doc_id", "passages"], [pa.int32(), pa.int64(), pa.binary()])
     return run
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows that a smaller doc_id has too; rows come by bucket and doc_id."""
-    at, doc_at, seen, own = None, None, set(), set()
+def _repeated(buckets: int):
+    """Windows that a smaller doc_id has too, packed by bucket of the doc_id.
+
+    Rows come by bucket and doc_id.
+    """
+    names, kinds = ["bucket", "ids", "counts", "passages"], [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, doc_at, seen, own = None, None, set(), set()
+        for batch in batches:
+            ids, found = [], []
+            for bucket, doc, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                if bucket != at:
+                    at, doc_at, seen, own = bucket, doc, set(), set()
+                if doc != doc_at:
+                    seen |= own
+                    doc_at, own = doc, set()
+                windows = np.frombuffer(packed, "<u8").tolist()
+                again = [w for w in windows if w in seen]
+                own.update(windows)
+                ids += [doc] * len(again)
+                found += again
+            ids = np.array(ids, np.int64)
+            yield _batch(list(_packed(mix(ids.view(np.uint64)) % np.uint64(buckets), ids, np.array(found, "<u8"))),
+                         names, kinds)
+    return run
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document of a task's buckets, with all its repeated windows."""
+    ids, windows = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for batch in batches:
-        ids, found = [], []
-        for bucket, doc, packed in zip(*(c.to_pylist() for c in batch.columns)):
-            if bucket != at:
-                at, doc_at, seen, own = bucket, doc, set(), set()
-            if doc != doc_at:
-                seen |= own
-                doc_at, own = doc, set()
-            windows = np.frombuffer(packed, "<u8").tolist()
-            again = [w for w in windows if w in seen]
-            own.update(windows)
-            if again:
-                ids.append(doc)
-                found.append(np.array(again, "<u8").tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.binary())],
-                                         names=["doc_id", "passages"])
+        for _, docs, counts, packed in zip(*(c.to_pylist() for c in batch.columns)):
+            ids.append(np.repeat(np.frombuffer(docs, "<i8"), np.frombuffer(counts, "<u4")))
+            windows.append(np.frombuffer(packed, "<u8"))
+    ids, windows = np.concatenate(ids), np.concatenate(windows)
+    order = np.argsort(ids, kind="stable")
+    ids, windows = ids[order], windows[order]
+    cuts = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1).tolist(), len(ids)] if len(ids) else [0]
+    for at in range(0, len(cuts) - 1, 1000):
+        part = list(zip(cuts[at:at + 1000], cuts[at + 1:at + 1001]))
+        yield _batch([(int(ids[a]), windows[a:b].tobytes()) for a, b in part], ["doc_id", "_repeats"],
+                     [pa.int64(), pa.binary()])
 
 
 def _cut(words: int, names: list[str]):
@@ -176,7 +212,7 @@ def _cut(words: int, names: list[str]):
                 removed.append(0)
                 if found:
                     windows = window_hashes(word_hashes(parts), words)
-                    starts = np.flatnonzero(np.isin(windows, np.frombuffer(b"".join(found), "<u8")))
+                    starts = np.flatnonzero(np.isin(windows, np.frombuffer(found, "<u8")))
                     gone = covered(starts, words, len(parts))
                     removed[-1] = int(gone.sum())
                     pieces = _WORD_AND_SPACE.findall(text.encode())
@@ -202,26 +238,28 @@ def remove_repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> Dat
     n_removed are replaced.
     """
     docs = docs.drop("n_words", "n_removed")
+    if dict(docs.dtypes)["doc_id"] != "bigint":
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     names, block = docs.columns, words // 2
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    known = docs.filter(F.col("doc_id").isNotNull()).withColumn("doc_id", F.col("doc_id").cast("long"))
+    known = docs.filter(F.col("doc_id").isNotNull())
 
     windows = known.select("doc_id", text_bytes().alias("text")).mapInArrow(
-        _emit_blocks(buckets, block, words), "bucket int, probe boolean, ids binary, counts binary, codes binary")
+        _emit_blocks(buckets, block, words), "bucket int, ids binary, counts binary, codes binary, probe boolean")
     hits = (windows.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "probe")
             .mapInArrow(_probe, "doc_id long, code long")
             .groupBy("doc_id").agg(F.collect_set("code").alias("_hits")))
     # All columns go along, so that the same shuffle of texts serves the last join too.
     anchored = known.join(hits, "doc_id")
-    passages = anchored.filter(F.col("text").isNotNull()).mapInArrow(
+    passages = anchored.mapInArrow(
         _emit_passages(buckets, block, words, ["doc_id", "text", "_hits"]), "bucket int, doc_id long, passages binary")
     repeats = (passages.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "doc_id")
-               .mapInArrow(_repeated, "doc_id long, passages binary")
-               .groupBy("doc_id").agg(F.collect_list("passages").alias("_repeats")))
+               .mapInArrow(_repeated(buckets), "bucket int, ids binary, counts binary, passages binary")
+               .repartitionById(buckets, "bucket").mapInArrow(_by_document, "doc_id long, _repeats binary"))
 
     schema = StructType(known.schema.fields).add("n_words", "long").add("n_removed", "long")
-    none = F.lit(None).cast("array<binary>")
-    lost = docs.filter(F.col("doc_id").isNull()).withColumn("doc_id", F.col("doc_id").cast("long"))
+    none = F.lit(None).cast("binary")
+    lost = docs.filter(F.col("doc_id").isNull())
     return (known.join(repeats, "doc_id", "left").select(*names, "_repeats")
             .unionByName(lost.select(*names, none.alias("_repeats")))
             .mapInArrow(_cut(words, names), schema))
