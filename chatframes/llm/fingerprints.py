@@ -38,10 +38,15 @@ def fingerprint(text: Column) -> Column:
     def smallest(ordered: Column) -> Column:
         return F.filter(ordered, lambda x, i: (i == 0) | (bin_of(x) != bin_of(F.get(ordered, i - 1))))
 
+    def borrowed(bin_: Column, full: Column) -> Column:
+        """The bin's favourite among the full ones, hashed anew so that chance agreement stays independent."""
+        favourite = F.array_min(F.transform(full, lambda y: F.xxhash64(bin_, bin_of(y)).bitwiseAND(
+            F.lit(-1 << 16)).bitwiseOR(y.bitwiseAND(F.lit(0xFFFF)))))
+        return F.xxhash64(favourite.bitwiseAND(F.lit(0xFFFF)), bin_)
+
     def densified(bins: Column) -> Column:
-        return let(F.filter(bins, is_full), lambda full: F.transform(bins, lambda x: F.when(is_full(x), x).otherwise(
-            F.array_min(F.transform(full, lambda y: F.xxhash64(bin_of(x), bin_of(y)).bitwiseAND(F.lit(-1 << BITS))
-                                    .bitwiseOR(y.bitwiseAND(F.lit((1 << BITS) - 1))))))))
+        return let(F.filter(bins, is_full), lambda full: F.transform(
+            bins, lambda x: F.when(is_full(x), x).otherwise(borrowed(bin_of(x), full))))
 
     ordered = F.sort_array(F.concat(shingle_hashes(words(text), SHINGLE_WORDS), empty))
     bins = let(let(ordered, smallest), densified)
