@@ -90,16 +90,19 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     own = docs.select("doc_id", text.alias("text"), fingerprint(F.col("text")).alias("fingerprint"))
+    # Both joins below read the same shuffle of texts and fingerprints.
+    known = own.filter("doc_id is not null")
     ids = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.max(F.length(text)).cast("long").alias("n_chars"))
     third = F.floor(F.length("text") / 3).cast("int")
     # A neighbour sends only the characters that are needed.
-    parts = own.join(_receivers(ids), "doc_id").select(
+    parts = known.join(_receivers(ids), "doc_id").select(
         F.col("to.doc_id").alias("doc_id"), F.col("fingerprint").alias("next"),
         F.substring("text", F.lit(1), F.floor(F.col("to.n_chars") / 3).cast("int")).alias("start"),
     ).dropDuplicates(["doc_id"])
-    edited = own.join(parts, "doc_id", "left").withColumn("edited_text", F.concat(
-        F.substring("text", F.lit(1), F.length("text") - third),
-        F.substring(F.coalesce("start", F.lit("")), F.lit(1), third)))
+    edited = known.join(parts, "doc_id", "left").unionByName(
+        own.filter("doc_id is null"), allowMissingColumns=True).withColumn("edited_text", F.concat(
+            F.substring("text", F.lit(1), F.length("text") - third),
+            F.substring(F.coalesce("start", F.lit("")), F.lit(1), third)))
     other = F.coalesce("next", fingerprint(F.lit("")))
     return edited.withColumn("edited_fingerprint", fingerprint(F.col("edited_text"))).select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), "edited_text", "fingerprint", "edited_fingerprint",
