@@ -100,18 +100,27 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _spanning(linked, size: int) -> list[tuple[int, int]]:
-    """Links that connect what is linked; ``linked(i, rest)`` says which of rest link to i."""
-    left, edges = np.arange(size), []
+def _stars(linked, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each linked row with the smallest id that a chain of links leads to.
+
+    ``linked(i, rest)`` says which of ``rest`` link to row i. Rows already
+    reached aren't compared again, so a tight group takes few comparisons.
+    """
+    left, centres, members = np.arange(len(ids)), [], []
     while len(left):
-        queue, left = [left[0]], left[1:]
-        while queue and len(left):
-            at = queue.pop()
+        reached, left = [int(left[0])], left[1:]
+        for at in reached:  # grows while it is read
+            if not len(left):
+                break
             found = linked(at, left)
-            edges += [(at, x) for x in left[found].tolist()]
-            queue += left[found].tolist()
+            reached += left[found].tolist()
             left = left[~found]
-    return edges
+        if len(reached) > 1:
+            group = ids[reached]
+            members.append(group[group != group.min()])
+            centres.append(np.full(len(members[-1]), group.min()))
+    none = np.empty(0, np.int64)
+    return np.concatenate([none, *centres]), np.concatenate([none, *members])
 
 
 def _compare(threshold: float, tolerance: float):
@@ -133,9 +142,7 @@ def _compare(threshold: float, tolerance: float):
                 found[alive] = True
                 return found
 
-            if edges := _spanning(likely, len(ids)):
-                u, v = np.array(edges).T
-                yield pa.RecordBatch.from_arrays([pa.array(ids[u]), pa.array(ids[v])], names=["u", "v"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _stars(likely, ids)], names=["u", "v"])
     return run
 
 
@@ -168,10 +175,9 @@ def _verify(threshold: float):
             if group["low"][0].as_py() != group["high"][0].as_py():
                 linked &= block[:, None] != block  # the others are another group's
             links = linked.sum(1)
-            edges = _spanning(lambda i, rest: linked[i, rest], len(ids))
-            u, v = np.array(edges or [(0, 0)]).T
+            u, v = _stars(lambda i, rest: linked[i, rest], ids)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([ids, ids[u]])), pa.array(np.concatenate([ids, ids[v]])),
+                [pa.array(np.concatenate([ids, u])), pa.array(np.concatenate([ids, v])),
                  pa.array(np.concatenate([links, np.zeros(len(u), np.int64)]))], names=["u", "v", "links"])
     return run
 
