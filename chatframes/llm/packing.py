@@ -25,9 +25,9 @@ GROUP_DOCUMENTS = 10_000
 END_OF_TEXT = "<|endoftext|>"
 # What the vocabulary's tokens never cross.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_KEPT_CHUNKS = 300_000
+_KEPT_CHUNKS = 600_000
 # No token crosses a single space between two other characters.
-_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 
 
 class ByteBpe:
@@ -41,20 +41,29 @@ class ByteBpe:
                                            special_tokens={END_OF_TEXT: len(ranks)})
         self._known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        if not text:
-            return b""
-        first, *rest = _LONE_SPACE.split(text)
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode new chunks in one call, told apart by the end-of-text id."""
+        plain = [c for c in chunks if END_OF_TEXT not in c]
+        ids = self._encoding.encode(END_OF_TEXT.join(plain), allowed_special="all")
+        ids = np.array([*ids, self._encoding.eot_token], "<u4")
+        ends = np.flatnonzero(ids == self._encoding.eot_token).tolist()
+        data, start = ids.tobytes(), 0
+        for chunk, end in zip(plain, ends):
+            self._known[chunk] = data[4 * start:4 * end]
+            start = end + 1
+        for chunk in set(chunks).difference(plain):
+            self._known[chunk] = np.array(self._encoding.encode(chunk, allowed_special="all"), "<u4").tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers."""
+        # With its space, a chunk is the same wherever it stands.
+        split = [_LONE_SPACE.split(text) for text in texts]
         if len(self._known) > _KEPT_CHUNKS:
             self._known.clear()
         known = self._known
-        for chunk in set(rest).difference(known):
-            known[chunk] = self._ids(" " + chunk)
-        return self._ids(first) + b"".join(map(known.__getitem__, rest))
+        if new := list(set().union(*split).difference(known)):
+            self._learn(new)
+        return [b"".join(map(known.__getitem__, chunks)) for chunks in split]
 
 
 def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
@@ -75,8 +84,8 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int =
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
                 rows, source = [], []
-                for k, text in enumerate(batch.column(2)):
-                    ids = bpe.encode(text.as_py().decode()) + bytes(4)
+                for k, ids in enumerate(bpe.encode([t.as_py().decode() for t in batch.column(2)])):
+                    ids += bytes(4)  # the closing id 0
                     total = len(ids) // 4
                     for start in range(0, total, capacity):
                         rows.append((start, min(capacity, total - start), total, ids[4 * start:4 * (start + capacity)]))
