@@ -8,16 +8,25 @@ coerced.  JSON null and a missing path both read as absent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # schema_of_variant names of JSON integers.
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def parse_body(body: Column) -> Column:
-    """Parse JSON text to VARIANT; null for a missing or invalid body."""
-    return F.try_parse_json(body)
+def with_parsed(df: DataFrame, body: str = "body", name: str = "doc") -> DataFrame:
+    """Add the body parsed to VARIANT, null when it is missing or not valid JSON.
+
+    Spark's parser stops after the first value and ignores what follows. The
+    body is therefore read as the first of two array elements: with further text
+    after its value, the array doesn't end with the second one. The parse has its own
+    projection, so that each body is parsed once.
+    """
+    end = F.concat(F.lit("end:"), F.length(body).cast("string"))
+    pair = df.withColumn("_pair", F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(',"'), end, F.lit('"]'))))
+    whole = (F.try_variant_get("_pair", "$[1]", "string") == end) & F.try_variant_get("_pair", "$[2]", "variant").isNull()
+    return pair.withColumn(name, F.when(whole, F.try_variant_get("_pair", "$[0]", "variant"))).drop("_pair")
 
 
 def at(doc: Column, path: str) -> Column:
@@ -149,5 +158,5 @@ def with_doc(df, body_col: str = "body"):
     referenced many times, so each body is parsed exactly once, even when
     fields are read inside conditional branches.
     """
-    parsed = df.withColumn("doc", parse_body(F.col(body_col)))
+    parsed = with_parsed(df, body_col)
     return parsed.withColumn("parsed", F.coalesce(is_object(F.col("doc")), F.lit(False)))

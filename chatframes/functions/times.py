@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Message times are strings of decimal seconds with up to six fraction digits.
-TS_PATTERN = r"^-?[0-9]{1,12}(\.[0-9]{1,6})?$"
+TS_PATTERN = r"\A-?[0-9]+(\.[0-9]{1,6})?\z"
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000

@@ -32,18 +32,23 @@ def export_users_json(pages: DataFrame) -> DataFrame:
                         F.to_json(record, {"ignoreNullFields": "false"}).alias("json"))
 
 
-def user_page_envelopes(users_json: DataFrame, cache_ts: int = 0) -> DataFrame:
+def user_page_envelopes(users_json: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Regroup exported users into one listing envelope per (workspace, page_no).
 
+    ``envelopes`` has the ``cache_ts`` of each accepted page, which is written
+    as it was, or as null where the page had none.
+
     A page holds at most one API page of members, so the per-page list is
     bounded by the page size.
     """
-    grouped = users_json.groupBy("workspace", "page_no").agg(
+    times = envelopes.select("workspace", "page_no", "cache_ts")
+    grouped = users_json.join(times, ["workspace", "page_no"], "left").groupBy("workspace", "page_no").agg(
+        F.max("cache_ts").alias("cache_ts"),
         F.sort_array(F.collect_list(F.struct("pos", "json"))).alias("rows"))
     members = F.concat(F.lit("["), F.array_join(F.transform("rows", lambda r: r["json"]), ","),
                        F.lit("]"))
     body = F.concat(F.lit('{"ok":true,"members":'), members,
-                    F.lit(f',"cache_ts":{int(cache_ts)}}}'))
+                    F.lit(',"cache_ts":'), F.coalesce(F.col("cache_ts").cast("string"), F.lit("null")), F.lit("}"))
     return grouped.select("workspace", "page_no", body.alias("json"))
 
 

@@ -60,7 +60,8 @@ def explode_messages(rows: DataFrame, require_cursor: bool = False) -> DataFrame
     """Message objects of already-chosen history page rows (body included)."""
     # A body that is not a JSON object has no messages array, and exploding
     # a null array yields no rows, so the body is parsed exactly once here.
-    doc = J.parse_body(F.col("body"))
+    rows = J.with_parsed(rows, name="_doc")
+    doc = F.col("_doc")
     items = J.array_at(doc, "$.messages")
     if require_cursor:
         items = F.when(J.is_string(doc, "$.response_metadata.next_cursor"), items)

@@ -102,8 +102,12 @@ def export_files_json(spark: SparkSession, data_dir: str, path: str) -> None:
 def export_users_json(spark: SparkSession, data_dir: str, path: str,
                       envelopes: bool = False) -> None:
     """Decoded users as JSON lines, or regrouped into one listing per page."""
-    users = X.export_users_json(pages(spark, data_dir, "user_pages"))
-    out = X.user_page_envelopes(users) if envelopes else users
+    landed = pages(spark, data_dir, "user_pages")
+    out = X.export_users_json(landed)
+    if envelopes:
+        accepted = P.page_envelopes(landed).join(P.accepted_pages(landed).select("source", "page_id"),
+                                                 ["source", "page_id"], "left_semi")
+        out = X.user_page_envelopes(out, accepted)
     out.select("json").write.mode("overwrite").text(path)
 
 

@@ -13,12 +13,21 @@ from chatframes.plans.queries import blocked
 from chatframes.session import configure, scratch_path
 from chatframes.streaming import jobs as J
 
-HISTORY_GLOB = "history_pages.parquet"
+HISTORY_TABLE = "history_pages.parquet"
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history table as a file stream, whether it is one file or a folder of them.
+
+    Spark streams folders only, so a single file is picked by name from its folder.
+    """
     configure(spark)
-    return J.history_page_stream(spark, data_dir, glob=HISTORY_GLOB)
+    table = f"{data_dir.rstrip('/')}/{HISTORY_TABLE}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return J.history_page_stream(spark, table)
+    return J.history_page_stream(spark, data_dir, glob=HISTORY_TABLE)
 
 
 def _empty_like(spark: SparkSession, schema: str) -> DataFrame:

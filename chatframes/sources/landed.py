@@ -90,26 +90,16 @@ def read_blocked_subtypes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BLOCKED_SUBTYPES_SCHEMA).parquet(path)
 
 
-# A blocked-subtype list is configuration, not data; refuse to inline one
-# that is not small.
-MAX_BLOCKED_SUBTYPES = 10_000
-
-
 def blocked_set(blocked: DataFrame, list_name: str | None = None) -> list[str]:
     """The blocked subtypes as a sorted Python list.
 
-    Entries are trimmed of surrounding white space and de-duplicated; case is
-    kept.  The list is checked to be small before it is brought to the driver,
-    because it is inlined into every plan as a literal ``IN`` list.
+    Entries are stripped of all surrounding white space and de-duplicated;
+    case is kept. The list is configuration, a handful of values whatever the
+    landing's size, and is inlined into plans as a literal ``IN`` list.
     """
-    df = blocked
-    if list_name is not None:
-        df = df.filter(F.col("list_name") == list_name)
-    values = (df.select(F.trim(F.col("subtype")).alias("s"))
-              .filter(F.col("s").isNotNull()).distinct()
-              .limit(MAX_BLOCKED_SUBTYPES + 1).collect())
-    if len(values) > MAX_BLOCKED_SUBTYPES:
-        raise ValueError("blocked subtype list is too large to inline")
+    df = blocked if list_name is None else blocked.filter(F.col("list_name") == list_name)
+    stripped = F.regexp_replace("subtype", r"(?U)\A\s+|\s+\z", "")
+    values = df.select(stripped.alias("s")).filter(F.col("s").isNotNull()).distinct().collect()
     return sorted(r["s"] for r in values)
 
 

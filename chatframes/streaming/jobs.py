@@ -114,42 +114,41 @@ def read_sieve_bucket(spark: SparkSession, root: str, bucket: str = "long") -> D
 # ---------------------------------------------------------------- running counts
 
 def _start_counts(stream: DataFrame, root: str, contributions: Callable[[DataFrame], DataFrame],
-                  key: list[str], finalize: Callable[[DataFrame], DataFrame],
                   **trigger) -> StreamingQuery:
-    """Shared shape of the count streams.
+    """Store what each admitted page adds to the counts, tagged with ``page_id``.
 
-    ``contributions`` turns admitted page rows into per-page partial rows
-    tagged with ``page_id``; ``finalize`` turns resolved partial rows into
-    output rows keyed by ``key``.  After each batch the output rows of the
-    keys it touched are recomputed and merged into the output table.
+    A late page can cause another one to be rejected, whose counts must then
+    go. So the small per-page rows are kept, and totals are taken from the
+    accepted pages when they are read. A batch reads none of the earlier ones.
     """
     ledger = PageLedger(root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = ledger.admit(batch, batch_id)
         try:
-            part = contributions(rows)
-            write_batch(part, f"{root}/contrib", batch_id)
+            write_batch(contributions(rows), f"{root}/contrib", batch_id)
         finally:
             rows.unpersist()
-        spark = batch.sparkSession
-        touched = read_batches(spark, f"{root}/contrib").filter(
-            F.col("batch_id") == batch_id).select(*key).distinct()
-        everything = read_batches(spark, f"{root}/contrib").filter(F.col("batch_id") <= batch_id)
-        resolved = ledger.resolve(spark, everything.join(touched, key, "left_semi"))
-        updated = finalize(resolved).withColumn("batch_id", F.lit(batch_id))
-        write_batch(updated, f"{root}/output", batch_id)
 
     return _start(stream, root, process, **trigger)
 
 
 def read_counts(spark: SparkSession, root: str, key: list[str]) -> DataFrame | None:
-    """The output table: for each key, its row from the latest batch that touched it."""
-    out = read_batches(spark, f"{root}/output")
+    """Totals by ``key`` over the pages accepted so far."""
+    parts = read_batches(spark, f"{root}/contrib")
+    if parts is None:
+        return None
+    totals = [F.sum("n").cast("bigint").alias("messages"), F.countDistinct("user").alias("authors")] \
+        if key == HOURLY_KEY else [F.sum("n").cast("bigint").alias("mentions")]
+    return PageLedger(root).resolve(spark, parts).groupBy(*key).agg(*totals)
+
+
+def _read_latest(spark: SparkSession, root: str, key: list[str], before: int | None = None) -> DataFrame | None:
+    """For each key, its row from the latest batch that wrote one."""
+    out = read_batches(spark, f"{root}/output", before)
     if out is None:
         return None
-    out = out.withColumnRenamed("batch_id", "_batch")
-    return latest_per_key(out, key, ["_batch"]).drop("_batch")
+    return latest_per_key(out.withColumnRenamed("batch_id", "_batch"), key, ["_batch"]).drop("_batch")
 
 
 HOURLY_KEY = ["workspace", "channel_id", "hour"]
@@ -164,15 +163,8 @@ def _hourly_contributions(rows: DataFrame) -> DataFrame:
             .groupBy("page_id", *HOURLY_KEY, "user").agg(F.count(F.lit(1)).alias("n")))
 
 
-def _hourly_finalize(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*HOURLY_KEY).agg(
-        F.sum("n").cast("bigint").alias("messages"),
-        F.countDistinct("user").alias("authors"))
-
-
 def start_hourly_messages(stream: DataFrame, root: str, **trigger) -> StreamingQuery:
-    return _start_counts(stream, root, _hourly_contributions, HOURLY_KEY, _hourly_finalize,
-                         **trigger)
+    return _start_counts(stream, root, _hourly_contributions, **trigger)
 
 
 MENTION_KEY = ["workspace", "mentioned"]
@@ -185,10 +177,7 @@ def start_mention_totals(stream: DataFrame, blocked: list[str], root: str,
         return mention_rows(msgs, blocked).groupBy("page_id", *MENTION_KEY).agg(
             F.count(F.lit(1)).alias("n"))
 
-    def finalize(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*MENTION_KEY).agg(F.sum("n").cast("bigint").alias("mentions"))
-
-    return _start_counts(stream, root, contributions, MENTION_KEY, finalize, **trigger)
+    return _start_counts(stream, root, contributions, **trigger)
 
 
 # ---------------------------------------------------------------- fetch health
@@ -219,9 +208,7 @@ def start_fetch_health(stream: DataFrame, root: str, **trigger) -> StreamingQuer
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         updated = batch.withColumn("batch_id", F.lit(batch_id))
-        earlier = read_batches(spark, f"{root}/output", before=batch_id)
-        before = None if earlier is None else latest_per_key(
-            earlier.drop("batch_id").withColumn("_b", F.lit(0)), HEALTH_KEY, ["_b"])
+        before = _read_latest(spark, root, HEALTH_KEY, before=batch_id)
         write_batch(updated, f"{root}/output", batch_id)
         if before is not None:
             prev = before.select(*HEALTH_KEY, F.col("rate_limited").alias("prev_429"),
@@ -245,6 +232,6 @@ def start_fetch_health(stream: DataFrame, root: str, **trigger) -> StreamingQuer
 
 
 def read_fetch_health(spark: SparkSession, root: str) -> DataFrame | None:
-    out = read_counts(spark, root, HEALTH_KEY)
+    out = _read_latest(spark, root, HEALTH_KEY)
     return None if out is None else out.select(
         *HEALTH_KEY, "responses", "rate_limited", "server_errors", "unparsable")

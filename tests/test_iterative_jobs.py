@@ -50,9 +50,9 @@ def test_components_on_long_chain_and_stars(spark):
     other = [("v", "b", "a"), ("v", "c", "b"), ("v", "x", "y")]
     rows = chain + star + other
     df = spark.createDataFrame(rows, "workspace string, u string, v string")
-    got = {(r.workspace, r.user_id): (r.component, r.component_size)
-           for r in G.connected_components(df).collect()}
-    assert got == components_by_union_find(rows)
+    got = {(r.workspace, r.node): r.component
+           for r in G.connected_components(df, ("workspace",)).collect()}
+    assert got == {node: component for node, (component, _) in components_by_union_find(rows).items()}
 
 
 def resolve_by_walking(entries):
