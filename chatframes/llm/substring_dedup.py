@@ -101,14 +101,15 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Gives (doc_id, code) of each window found in an earlier document's block,
     and the same for the earliest document that has the block.
     """
-    at, parts, anchors, first = None, [], None, None
+    none = (np.empty(0, "<u4"), np.empty(0, "<i8"))
+    at, parts, anchors, first = None, [none], None, None
     for batch in batches:
         out_ids, out_codes = [], []
         for bucket, ids, counts, codes, probe in zip(*(c.to_pylist() for c in batch.columns)):
             ids = np.repeat(np.frombuffer(ids, "<i8"), np.frombuffer(counts, "<u4"))
             codes = np.frombuffer(codes, "<u4")
             if bucket != at:
-                at, parts, anchors = bucket, [], None
+                at, parts, anchors = bucket, [none], None
             if not probe:
                 parts.append((codes, ids))
                 continue
@@ -116,8 +117,10 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 anchors, first = (np.concatenate(x) for x in zip(*parts))
                 order = np.lexsort((first, anchors))
                 anchors, first = anchors[order], first[order]
-                new = np.append(True, anchors[1:] != anchors[:-1])
+                new = np.append(True, anchors[1:] != anchors[:-1])[:len(anchors)]
                 anchors, first, parts = anchors[new], first[new], []
+            if not len(anchors):  # no block of any document fell into this bucket
+                continue
             place = np.minimum(np.searchsorted(anchors, codes), len(anchors) - 1)
             hit = (anchors[place] == codes) & (first[place] < ids)
             sources = np.unique(place[hit])
