@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chatframes.functions import json_fields as J
 from chatframes.operators.pages import accepted_page_rows
 from chatframes.operators.records import first_failure
+from chatframes.session import checkpoint_root
 
 TEAM_FIELDS = ["name", "domain", "email_domain"]
 
@@ -100,6 +101,7 @@ def emoji_alias_resolution(emoji: DataFrame, checkpoint_every: int = 4) -> DataF
     chains, and the loop ends when none is left; its length is the longest
     chain.  Lineage is cut with ``checkpoint()`` every few rounds.
     """
+    checkpoint_root(emoji.sparkSession)
     table = emoji.select("workspace", F.col("name").alias("next"),
                          F.col("image").alias("next_value"))
     start = emoji.select(
