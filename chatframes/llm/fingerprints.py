@@ -20,6 +20,7 @@ from chatframes.session import checkpoint_root
 SHINGLE_WORDS = 5
 BINS = 256
 BITS = 4
+FIRST_CHOICES = 6
 _BELOW = 56  # bits of a hash below those that choose its bin
 _LAST = (1 << _BELOW) - 1
 
@@ -38,15 +39,27 @@ def fingerprint(text: Column) -> Column:
     def smallest(ordered: Column) -> Column:
         return F.filter(ordered, lambda x, i: (i == 0) | (bin_of(x) != bin_of(F.get(ordered, i - 1))))
 
-    def borrowed(bin_: Column, full: Column) -> Column:
-        """The bin's favourite among the full ones, hashed anew so that chance agreement stays independent."""
-        favourite = F.array_min(F.transform(full, lambda y: F.xxhash64(bin_, bin_of(y)).bitwiseAND(
+    def favourite(bin_: Column, full: Column) -> Column:
+        """The full bin that this one prefers, found among all of them."""
+        return F.array_min(F.transform(full, lambda y: F.xxhash64(bin_, bin_of(y)).bitwiseAND(
             F.lit(-1 << 16)).bitwiseOR(y.bitwiseAND(F.lit(0xFFFF)))))
-        return F.xxhash64(favourite.bitwiseAND(F.lit(0xFFFF)), bin_)
+
+    def borrowed(bin_: Column, bins: Column, full: Column) -> Column:
+        """The first full bin in this one's order of preference, hashed anew so that chance agreement stays independent.
+
+        Its first choices are looked up one by one, which finds a full bin soon
+        unless the text is short, and then there are few full bins to go through.
+        """
+        def choice(place: int) -> Column:
+            value = F.get(bins, F.pmod(F.xxhash64(bin_, F.lit(place)), F.lit(BINS)).cast("int"))
+            return F.when(is_full(value), value)
+
+        donor = F.coalesce(*[choice(place) for place in range(FIRST_CHOICES)], favourite(bin_, full))
+        return F.xxhash64(donor.bitwiseAND(F.lit(0xFFFF)), bin_)
 
     def densified(bins: Column) -> Column:
         return let(F.filter(bins, is_full), lambda full: F.transform(
-            bins, lambda x: F.when(is_full(x), x).otherwise(borrowed(bin_of(x), full))))
+            bins, lambda x: F.when(is_full(x), x).otherwise(borrowed(bin_of(x), bins, full))))
 
     ordered = F.sort_array(F.concat(shingle_hashes(words(text), SHINGLE_WORDS), empty))
     bins = let(let(ordered, smallest), densified)
