@@ -262,11 +262,12 @@ def mention_edges(messages: DataFrame, blocked: list[str]) -> DataFrame:
 
 def unknown_mentions(messages: DataFrame, blocked: list[str], known_ids: DataFrame) -> DataFrame:
     known = known_ids.select("workspace", F.col("id").alias("mentioned"))
-    rows = mention_rows(messages, blocked).join(known, ["workspace", "mentioned"], "left_anti")
-    return rows.groupBy("workspace", "mentioned").agg(
+    # Counted first, so that a popular user takes one row to the join.
+    totals = mention_rows(messages, blocked).groupBy("workspace", "mentioned").agg(
         F.count(F.lit(1)).alias("mentions"),
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"))
+    return totals.join(known, ["workspace", "mentioned"], "left_anti")
 
 
 def workspace_summary(workspaces: DataFrame, team: DataFrame, users: DataFrame,
@@ -395,14 +396,15 @@ def custom_emoji_in_text(messages: DataFrame, emoji: DataFrame) -> DataFrame:
     text = M.text_str()
     names = F.coalesce(F.regexp_extract_all(text, F.lit(EMOJI_IN_TEXT_PATTERN), 1),
                        F.array().cast("array<string>"))
-    used = (messages.filter(M.is_message()).select(*K, F.explode(names).alias("name")))
+    # Uses are counted within each message and then in all, before any join, so
+    # that a popular emoji takes one row to it.
+    found = messages.filter(M.is_message()).select("workspace", names.alias("names"))
+    used = found.select("workspace", "names", F.explode(F.array_distinct("names")).alias("name")).select(
+        "workspace", "name", F.size(F.filter("names", lambda n: n == F.col("name"))).alias("uses"))
     custom = emoji.select("workspace", "name").distinct()
-    in_text = (used.join(custom, ["workspace", "name"], "left_semi")
-               .groupBy("workspace", "name").agg(
-                   F.count(F.lit(1)).alias("text_uses"),
-                   F.countDistinct(*K).alias("messages")))
+    in_text = used.groupBy("workspace", "name").agg(
+        F.sum("uses").alias("text_uses"), F.count(F.lit(1)).alias("messages"))
     reactions = (message_reactions(messages).unionByName(comment_reactions(messages))
-                 .join(custom, ["workspace", "name"], "left_semi")
                  .groupBy("workspace", "name").agg(F.count(F.lit(1)).alias("reaction_uses")))
     out = custom.join(in_text, ["workspace", "name"], "left").join(reactions, ["workspace", "name"], "left")
     return out.select("workspace", "name",

@@ -191,3 +191,35 @@ def combine_pages(*batches: DataFrame) -> DataFrame:
     return (union.join(stop, TARGET, "left")
             .filter(F.col("stop_no").isNull() | (F.col("page_no") <= F.col("stop_no")))
             .select(*union.columns))
+
+
+# Where the pages of each listing hold their records.
+PAYLOADS = {"history_pages": "messages", "legacy_pages": "messages",
+            "channel_pages": "channels", "user_pages": "members"}
+
+
+def combined_places(pages: DataFrame) -> DataFrame:
+    """Each accepted page's place in the one list that its pull's pages make up.
+
+    A pull ends at its first terminal page, or before its first request without an
+    accepted page; later pages are left out.  ``records`` counts the page's
+    records of any kind, and ``first_record`` those of all pages before it.
+    """
+    records = F.coalesce(*[
+        F.when(F.col("source") == source, F.size(F.try_variant_get(F.col("doc"), f"$.{key}", "array<variant>")))
+        for source, key in PAYLOADS.items()])
+    # Bodies become a few narrow columns before anything is shuffled.
+    read = (with_doc(pages.filter(F.col("status") == 200))
+            .select(*REQUEST, "page_id", F.greatest(F.coalesce(records, F.lit(0)), F.lit(0)).cast("bigint").alias("records"),
+                    *envelope_columns())
+            .withColumn("goes_on", F.coalesce(F.col("parsed") & F.col("ok") & (F.col("next_cursor") != ""), F.lit(False)))
+            .select("source", "page_id", "records", "goes_on").dropDuplicates(["source", "page_id"]))
+    kept = chosen_pages(pages).select(*REQUEST, "page_id").join(read, ["source", "page_id"])
+    requests = pages.select(*REQUEST).distinct().join(kept, REQUEST, "left")
+    pull = Window.partitionBy(*TARGET)
+    before = pull.orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    ended = F.min(F.when(~F.coalesce("goes_on", F.lit(False)), F.col("page_no"))).over(pull)
+    return (requests.withColumn("last_no", ended)
+            .withColumn("first_record", F.coalesce(F.sum("records").over(before), F.lit(0)).cast("bigint"))
+            .filter(F.col("page_id").isNotNull() & (F.col("last_no").isNull() | (F.col("page_no") <= F.col("last_no"))))
+            .select(*REQUEST, "page_id", "records", "first_record"))

@@ -22,6 +22,7 @@ from chatframes.operators import pages as P
 from chatframes.operators import sieve as S
 from chatframes.operators import team as T
 from chatframes.session import configure
+from chatframes.sources import fetch as FX
 from chatframes.sources import landed
 
 
@@ -70,6 +71,15 @@ def pull_outcomes(spark, data_dir):
     return P.pull_outcomes(pages(spark, data_dir))
 
 
+def combine_pages(spark, data_dir):
+    return P.combined_places(pages(spark, data_dir, *P.PAYLOADS))
+
+
+def fetch_restart(spark, data_dir):
+    """The request at which each interrupted pull resumes; ``fetch.fetch_pages`` takes these rows."""
+    return FX.resume_targets(pages(spark, data_dir))
+
+
 def relanded_pages(spark, data_dir):
     return P.relanded_pages(pages(spark, data_dir))
 

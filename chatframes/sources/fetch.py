@@ -8,11 +8,13 @@ targets' chains one page at a time, never holding more than one response.
 
 A transport is any picklable callable ``transport(request) -> Response``;
 it owns the network and credentials, which never appear in rows or logs.
-Rate limiting (429) waits ``retry_after`` and repeats the same cursor, up to
-``max_retries`` times; any other non-200, an unparsable body, ``ok`` not
-true, an empty cursor or a cursor seen before ends the chain.  Every
-response, including failures, lands as a row, so the landed table records
-how each pull ended.
+Rate limiting (429) waits ``retry_after`` and repeats the same cursor, and so
+does a network failure after a growing pause, up to ``max_retries`` times in one
+run.  After that the task hands the target back: its last row has status 429, or
+``NO_RESPONSE`` for a network failure, and ``resume_targets`` returns the
+request to repeat.  Any other non-200, an unparsable body, ``ok`` not true, an
+empty cursor or a cursor seen before ends the chain.  Every response lands as a
+row, so the landed table records how each pull ended.
 
 Landing ids are derived from the request and attempt, so a retried task
 lands identical rows and the landed table stays de-duplicable by id.
@@ -23,7 +25,7 @@ from __future__ import annotations
 import json
 import sys
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -46,6 +48,11 @@ ENDPOINTS = {
 # Landed rows handed back to Spark at a time by a fetch task.
 CHUNK_ROWS = 16
 
+# Status of the row that lands when the network gave no response at all.
+NO_RESPONSE = 0
+# Longest pause in seconds between attempts after network failures.
+LONGEST_PAUSE = 60.0
+
 TARGET_SCHEMA = "source string, workspace string, channel_id string, page_no int, cursor string"
 LANDED_SCHEMA = ("source string, page_id bigint, workspace string, channel_id string, "
                  "page_no int, cursor string, status int, fetched_at timestamp, body string")
@@ -69,7 +76,7 @@ class Response:
 
 
 class NoResponse(Exception):
-    """The transport could not obtain any response; nothing is landed."""
+    """The transport could not obtain any response."""
 
 
 def landing_id(req: Request) -> int:
@@ -95,25 +102,35 @@ def next_cursor(body: str | None) -> str | None:
 def walk_target(transport: Callable[[Request], Response], source: str, workspace: str,
                 channel_id: str, page_no: int = 0, cursor: str = "",
                 max_pages: int | None = None, max_retries: int = 5,
+                first_attempt: int = 0, stored: Iterable[str] = (),
                 sleep: Callable[[float], None] = time.sleep,
                 now: Callable[[], datetime] = lambda: datetime.now(timezone.utc),
                 ) -> Iterator[dict]:
-    """Follow one target's cursor chain, yielding one landed row per response."""
-    seen = {cursor}
+    """Follow one target's cursor chain, yielding one landed row per response.
+
+    A resumed pull passes the cursors of its stored pages, which are never
+    requested again, and the number of rows that its first request has already,
+    so that new rows get new ids.
+    """
+    seen = {cursor, *stored}
     pages = 0
-    attempt = 0
+    attempt, last_attempt = first_attempt, first_attempt + max_retries
     while max_pages is None or pages < max_pages:
         req = Request(source, workspace, channel_id, page_no, cursor, attempt)
         try:
             resp = transport(req)
         except NoResponse:
-            return
+            if attempt < last_attempt:
+                sleep(min(2.0 ** (attempt - last_attempt + max_retries), LONGEST_PAUSE))
+                attempt += 1
+                continue
+            resp = Response(NO_RESPONSE, None)
         yield {"source": source, "page_id": landing_id(req), "workspace": workspace,
                "channel_id": channel_id, "page_no": page_no, "cursor": cursor,
                "status": resp.status, "fetched_at": now(), "body": resp.body}
         if resp.status == 429:
             attempt += 1
-            if attempt > max_retries:
+            if attempt > last_attempt:
                 return
             sleep(max(resp.retry_after, 0.0))
             continue
@@ -123,7 +140,8 @@ def walk_target(transport: Callable[[Request], Response], source: str, workspace
         if nxt is None or nxt in seen:
             return
         seen.add(nxt)
-        cursor, page_no, attempt, pages = nxt, page_no + 1, 0, pages + 1
+        cursor, page_no, pages = nxt, page_no + 1, pages + 1
+        attempt, last_attempt = 0, max_retries
 
 
 def fetch_pages(targets: DataFrame, transport: Callable[[Request], Response],
@@ -132,14 +150,19 @@ def fetch_pages(targets: DataFrame, transport: Callable[[Request], Response],
     """Fetch every target's pages in parallel; returns landed page rows.
 
     ``targets`` has (source, workspace, channel_id, page_no, cursor): where
-    each chain starts.  ``partitions`` caps how many tasks call the API at
+    each chain starts, and for resumed pulls the ``first_attempt`` and ``stored``
+    cursors that ``resume_targets`` adds.  ``partitions`` caps how many tasks call the API at
     once, which is how a rate limit per token is respected.  The result is
     lazy and re-fetches on every action, so land it once with a write.
     """
     # Ship this module's code with the task so executors need no install.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     n = partitions or max(1, targets.sparkSession.sparkContext.defaultParallelism)
-    spread = targets.select("source", "workspace", "channel_id", "page_no", "cursor") \
+    resumed = {"first_attempt": F.lit(0), "stored": F.array().cast("array<string>")}
+    for name, default in resumed.items():
+        if name not in targets.columns:
+            targets = targets.withColumn(name, default)
+    spread = targets.select("source", "workspace", "channel_id", "page_no", "cursor", *resumed) \
         .repartition(n, "source", "workspace", "channel_id")
 
     columns = [c.split()[0] for c in LANDED_SCHEMA.split(", ")]
@@ -151,7 +174,8 @@ def fetch_pages(targets: DataFrame, transport: Callable[[Request], Response],
             for t in batch.itertuples(index=False):
                 chunk = []
                 for row in walk_target(transport, t.source, t.workspace, t.channel_id or "",
-                                       int(t.page_no), t.cursor or "", max_pages, max_retries):
+                                       int(t.page_no), t.cursor or "", max_pages, max_retries,
+                                       int(t.first_attempt), t.stored):
                     chunk.append(row)
                     if len(chunk) >= CHUNK_ROWS:
                         yield pd.DataFrame(chunk, columns=columns)
@@ -182,8 +206,8 @@ def resume_targets(landed: DataFrame) -> DataFrame:
     Targets whose last accepted page still carries a fresh next cursor
     resume at the following page; targets whose last request got no
     status-200 answer repeat that request.  Completed pulls, failed ones
-    (ok false, unparsable) and cursor loops are not resumed, so no stored
-    page is fetched again.
+    (ok false, unparsable) and cursor loops are not resumed.  Each target
+    carries the cursors of its stored pages, so none of them is fetched again.
     """
     from chatframes.operators.pages import TARGET, pull_outcomes
     outcomes = pull_outcomes(landed)
@@ -202,57 +226,14 @@ def resume_targets(landed: DataFrame) -> DataFrame:
     failed = (outcomes.filter(F.col("outcome") == "http_error")
               .select(*TARGET, F.col("last_page_no").alias("page_no"))
               .join(last, TARGET + ["page_no"]))
-    return stopped.unionByName(failed.select(*TARGET, "page_no", "cursor"))
-
-
-class LandedReplay:
-    """A transport that answers requests from landed page tables.
-
-    Used to re-run a fetch against responses already stored (to rebuild a
-    landing, or to check the fetcher against a known pull).  The n-th
-    attempt of a request gets the n-th stored response to it in landing
-    order; a request with no stored response gets none.  Only the narrow
-    columns of the current target are held; a body is read when served.
-    """
-
-    def __init__(self, data_dir: str):
-        self.data_dir = data_dir.rstrip("/")
-        self._key: tuple | None = None
-        self._index: pd.DataFrame | None = None
-
-    def _table(self, source: str):
-        import pyarrow.dataset as ds
-        return ds.dataset(f"{self.data_dir}/{source}.parquet", format="parquet")
-
-    def _target_filter(self, table, req: Request):
-        import pyarrow.compute as pc
-        flt = pc.field("workspace") == req.workspace
-        if "channel_id" in table.schema.names:
-            flt = flt & (pc.field("channel_id") == req.channel_id)
-        return flt
-
-    def _target_index(self, req: Request) -> pd.DataFrame:
-        key = (req.source, req.workspace, req.channel_id)
-        if key != self._key:
-            table = self._table(req.source)
-            cols = ["page_id", "page_no", "cursor", "status", "fetched_at"]
-            idx = table.to_table(columns=cols, filter=self._target_filter(table, req)).to_pandas()
-            self._index = (idx.drop_duplicates("page_id")
-                           .sort_values(["fetched_at", "page_id"]).reset_index(drop=True))
-            self._key = key
-        return self._index
-
-    def __call__(self, req: Request) -> Response:
-        import pyarrow.compute as pc
-        idx = self._target_index(req)
-        hits = idx[(idx.page_no == req.page_no) & (idx.cursor == req.cursor)]
-        if req.attempt >= len(hits):
-            raise NoResponse()
-        row = hits.iloc[req.attempt]
-        table = self._table(req.source)
-        body = table.to_table(columns=["body"],
-                              filter=pc.field("page_id") == int(row.page_id)).column("body")
-        return Response(int(row.status), body[0].as_py() if len(body) else None)
+    starts = stopped.unionByName(failed.select(*TARGET, "page_no", "cursor"))
+    tried = landed.groupBy(*TARGET, "page_no").agg(
+        F.countDistinct("page_id").cast("int").alias("first_attempt"))
+    stored = env.groupBy(*TARGET).agg(F.sort_array(F.collect_set("cursor")).alias("stored"))
+    return (starts.join(tried, TARGET + ["page_no"], "left").join(stored, TARGET, "left")
+            .select(*TARGET, "page_no", "cursor",
+                    F.coalesce("first_attempt", F.lit(0)).alias("first_attempt"),
+                    F.coalesce("stored", F.array().cast("array<string>")).alias("stored")))
 
 
 # Request timeouts in seconds per page table, and page sizes per request.

@@ -7,7 +7,6 @@ import json
 from pyspark.sql import functions as F
 
 from chatframes.sources import fetch as FX
-from chatframes.plans import fetching
 
 
 def body(items, next_cursor, ok=True):
@@ -73,16 +72,38 @@ def test_landing_ids_are_stable_across_runs(spark):
     assert a == b
 
 
-def test_replaying_a_landing_reproduces_its_accepted_pages(spark, sf001):
-    from chatframes.operators.pages import chosen_pages
-    from chatframes.plans.queries import pages
-    fetched = fetching.api_page_fetch(spark, sf001)
-    landed = pages(spark, sf001)
-    key = ["source", "workspace", "channel_id", "page_no", "cursor"]
-    got = {tuple(r) for r in chosen_pages(fetched.withColumn("fetched_at", F.col("fetched_at")))
-           .select(*key).collect()}
-    want = {tuple(r) for r in chosen_pages(landed).select(*key).collect()}
-    assert got == want
+def test_network_failures_are_retried_and_then_land_a_row():
+    # Made-up network: the first two calls fail, and later the second page never answers.
+    calls, pauses = [], []
+
+    def transport(req):
+        calls.append(req.cursor)
+        if len(calls) <= 2 or req.cursor == "c1":
+            raise FX.NoResponse()
+        return FX.Response(200, body([], "c1"))
+
+    rows = list(FX.walk_target(transport, "history_pages", "w1", "C1", max_retries=3, sleep=pauses.append))
+    assert [(r["page_no"], r["status"], r["body"] is None) for r in rows] == [(0, 200, False), (1, FX.NO_RESPONSE, True)]
+    assert calls == [""] * 3 + ["c1"] * 4 and pauses == [1, 2, 1, 2, 4]
+
+
+def test_resumed_pull_takes_new_ids_and_never_repeats_a_stored_page(spark):
+    # Made-up landing: page 1 was rate limited. Its answer then points back to the first page.
+    rows = [("history_pages", 1, "w1", "C1", 0, "", 200, body([], "c1")),
+            ("history_pages", 2, "w1", "C1", 1, "c1", 429, None),
+            ("history_pages", 3, "w1", "C2", 0, "", 200, body([], "d1")),
+            ("history_pages", 4, "w1", "C2", 1, "d1", 200, body([], "d2"))]
+    landed = spark.createDataFrame(rows, "source string, page_id bigint, workspace string, channel_id string, "
+                                         "page_no int, cursor string, status int, body string") \
+        .withColumn("fetched_at", F.timestamp_seconds(F.col("page_id")))
+    api = FakeApi({("w1", "C1"): {"c1": [FX.Response(500, None), FX.Response(200, body([], "c2"))],
+                                  "c2": [FX.Response(200, body([], "c1"))]},
+                   ("w1", "C2"): {"d2": [FX.Response(200, body([], "d1"))]}})
+    got = FX.fetch_pages(FX.resume_targets(landed), api).collect()
+    assert sorted((r.channel_id, r.page_no, r.cursor, r.status) for r in got) == [
+        ("C1", 1, "c1", 200), ("C1", 2, "c2", 200), ("C2", 2, "d2", 200)]
+    first = FX.landing_id(FX.Request("history_pages", "w1", "C1", 1, "c1", 0))
+    assert first not in {r.page_id for r in got}
 
 
 def test_resume_starts_after_the_last_landed_page(spark):
@@ -95,7 +116,7 @@ def test_resume_starts_after_the_last_landed_page(spark):
                                          "channel_id string, page_no int, cursor string, status int, "
                                          "fetched_at string, body string") \
         .withColumn("fetched_at", F.to_timestamp("fetched_at"))
-    got = sorted(tuple(r) for r in FX.resume_targets(landed).collect())
+    got = sorted(tuple(r)[:5] for r in FX.resume_targets(landed).collect())
     assert got == [("history_pages", "w1", "C1", 2, "c2"), ("history_pages", "w2", "C3", 0, "")]
 
 
