@@ -11,7 +11,8 @@ one threshold are generalised to their kind, above a higher one removed.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,10 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\W_]+(?:['’-][^\W_]+)*")
 
 SPANS = "array<struct<start:int,end:int,kind:string>>"
-_NEAR = "array<struct<entity:string,term:long,spans:array<struct<start:int,end:int,kind:string>>>>"
+_NEAR = "array<struct<entity:string,term:long>>"
+_PLACES = f"array<struct<term:long,spans:{SPANS}>>"
+# Slots of the filter that rules out most terms before disclosing ones are looked up.
+_SLOTS = 1 << 24
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -77,31 +81,58 @@ def _term_hashes(terms: list[str]) -> list[int]:
     return word_hashes([t.lower().encode() for t in terms]).view(np.int64).tolist()
 
 
-def _scan(raw: bytes) -> tuple:
-    """A text's identifiers, and the terms near each of them with all their places."""
-    text = raw.decode()
-    found = identifiers(text)
-    if not found:
-        return [], []
-    terms = [m.span() for m in _TERM.finditer(text)]
+def _free_terms(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """The places of all terms outside identifiers, which are masked with what they hold."""
     taken = iter([*found, (len(text) + 1, len(text) + 1, "")])
     at, free = next(taken), []
-    for a, b in terms:  # terms inside an identifier are masked with it
+    for a, b in (m.span() for m in _TERM.finditer(text)):
         while a >= at[1]:
             at = next(taken)
         if b <= at[0]:
             free.append((a, b))
+    return free
+
+
+def _scan(raw: bytes) -> tuple:
+    """A text's identifiers, and the terms near each of them."""
+    text = raw.decode()
+    found = identifiers(text)
+    if not found:
+        return [], []
+    free = _free_terms(text, found)
     codes = _term_hashes([text[a:b] for a, b in free])
-    places: dict[int, list] = {}
-    for code, (a, b) in zip(codes, free):
-        places.setdefault(code, []).append({"start": a, "end": b, "kind": "term"})
     starts, near = [a for a, _ in free], {}
     for a, b, kind in found:
         entity = f"{kind}:{text[a:b].lower()}" if kind == "email" else f"{kind}:{re.sub('[^0-9.]', '', text[a:b])}"
-        middle = int(np.searchsorted(starts, a))
+        middle = bisect_left(starts, a)
         near.setdefault(entity, set()).update(codes[max(0, middle - CONTEXT_WORDS):middle + CONTEXT_WORDS])
     return ([{"start": a, "end": b, "kind": k} for a, b, k in found],
-            [{"entity": e, "term": c, "spans": places[c]} for e, cs in near.items() for c in sorted(cs)])
+            [{"entity": e, "term": c} for e, cs in near.items() for c in sorted(cs)])
+
+
+def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        slots = np.unique(batch.column(0).to_numpy().view(np.uint64) % np.uint64(_SLOTS)).astype("<u4")
+        yield pa.RecordBatch.from_arrays([pa.array([slots.tobytes()], pa.binary())], names=["slots"])
+
+
+def _places(terms: DataFrame) -> Callable[[bytes], tuple]:
+    """Finds where a text has any of the terms, and rarely another one that shares a slot."""
+    wanted = np.zeros(_SLOTS, bool)
+    for row in terms.select("term").mapInArrow(_slots, "slots binary").collect():
+        wanted[np.frombuffer(row["slots"], "<u4")] = True
+
+    def scan(raw: bytes) -> tuple:
+        if not wanted[_term_array(raw) % np.uint64(_SLOTS)].any():
+            return ([],)
+        text = raw.decode()
+        free = _free_terms(text, identifiers(text))
+        places: dict[int, list] = {}
+        for code, (a, b) in zip(_term_hashes([text[a:b] for a, b in free]), free):
+            if wanted[code % _SLOTS]:
+                places.setdefault(code, []).append({"start": a, "end": b, "kind": "term"})
+        return ([{"term": c, "spans": s} for c, s in places.items()],)
+    return scan
 
 
 def _document_counts(buckets: int):
@@ -123,7 +154,7 @@ def _document_counts(buckets: int):
 
 
 def _term_array(raw: bytes) -> np.ndarray:
-    return word_hashes([t.encode() for t in _TERM.findall(raw.decode().lower())])
+    return word_hashes("\n".join(_TERM.findall(raw.decode())).lower().encode().split(b"\n"))
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,12 +200,15 @@ def personal_data(docs: DataFrame) -> DataFrame:
     disclosing = (together.join(entities, "entity").join(terms, "term")
                   .withColumn("disclosed", F.when(information > 0, mutual / information))
                   .filter(F.col("disclosed") >= GENERALISE_AT).select("entity", "term", "disclosed"))
-    marked = (pairs.join(disclosing, ["entity", "term"]).groupBy("text_key", "term")
-              .agg(F.max("disclosed").alias("disclosed"), F.first("spans").alias("spans"))
-              .select("text_key", F.explode("spans").alias("s"), F.when(
-                  F.col("disclosed") >= REMOVE_AT, "removed").otherwise("general").alias("kind"))
-              .groupBy("text_key").agg(F.array_sort(F.collect_list(
-                  F.struct("s.start", "s.end", "kind"))).alias("terms")))
+    disclosing = pairs.join(disclosing, ["entity", "term"]).groupBy("text_key", "term").agg(
+        F.max("disclosed").alias("disclosed")).checkpoint()
+    places = map_texts(keyed, ["text_key"], _places(disclosing), f"places {_PLACES}").filter(
+        F.size("places") > 0).dropDuplicates(["text_key"]).select("text_key", F.explode("places").alias("p"))
+    kind = F.when(F.col("disclosed") >= REMOVE_AT, "removed").otherwise("general")
+    marked = (places.select("text_key", "p.*").join(disclosing, ["text_key", "term"])
+              .select("text_key", F.transform("spans", lambda s: F.struct(
+                  s["start"].alias("start"), s["end"].alias("end"), kind.alias("kind"))).alias("spans"))
+              .groupBy("text_key").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("terms")))
     return found.join(marked, "text_key", "left").select(
         "doc_id", "identifiers", F.coalesce("terms", F.array().cast(SPANS)).alias("terms"), "text_key")
 

@@ -123,6 +123,14 @@ def test_terms_that_disclose_an_identifier_are_marked(spark):
     assert clean[100] == rows[5][1]
 
 
+def test_long_directories_stay_linear():
+    # A made-up contact list: each line has the same labels and another address.
+    text = "\n".join(f"Name n{i}, e-mail u{i}@mail.example" for i in range(300))
+    found, near = personal_data._scan(text.encode())
+    assert len(found) == 300
+    assert sum(len(str(n)) for n in near) < 100 * len(text)
+
+
 def test_packed_tokens_equal_the_tokenizer(docs, texts):
     from tokenizers import Tokenizer
     model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
