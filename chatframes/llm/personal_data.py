@@ -6,6 +6,11 @@ hardly anyone else. The corpus itself tells which ones do: the pointwise
 mutual information of an identifier and a nearby term, as a share of the
 information in the identifier, is how much of it the term discloses. Terms above
 one threshold are generalised to their kind, above a higher one removed.
+
+Most identifiers are in one or two documents, and so are most of the ordinary rare
+words around them. The estimate is therefore smoothed by how many different
+settings a term has in the identifier's documents. A word written only once
+there has one, which is no more than chance gives any rare word.
 """
 
 from __future__ import annotations
@@ -19,14 +24,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatframes.llm.text_map import map_texts, text_bytes, word_hashes
+from chatframes.llm.text_map import map_texts, text_bytes, window_hashes, word_hashes
 from chatframes.session import checkpoint_root
 
 KINDS = ("email", "ip", "card", "phone")
 # Terms this many words before or after an identifier may be tied to it.
 CONTEXT_WORDS = 10
-# An identifier and a term must meet in this many documents to be judged.
-MIN_TOGETHER = 3
+# A rare word stands near some identifier by chance. Its setting is the run of this
+# many words around it, and each further one makes chance less likely by this factor.
+SETTING_WORDS = 5
+BY_CHANCE = 0.4
 GENERALISE_AT, REMOVE_AT = 0.85, 0.95
 
 _LOCAL_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -38,7 +45,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\W_]+(?:['’-][^\W_]+)*")
 
 SPANS = "array<struct<start:int,end:int,kind:string>>"
-_NEAR = "array<struct<entity:string,term:long>>"
+_NEAR = "array<struct<entity:string,term:long,settings:int,low:long,high:long>>"
 _PLACES = f"array<struct<term:long,spans:{SPANS}>>"
 # Slots of the filter that rules out most terms before disclosing ones are looked up.
 _SLOTS = 1 << 24
@@ -93,6 +100,23 @@ def _free_terms(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int,
     return free
 
 
+def _settings(codes: np.ndarray) -> dict[int, tuple[int, int, int]]:
+    """For each term of a text, how many different settings it has, and the lowest and highest of them."""
+    windows = window_hashes(codes, SETTING_WORDS)
+    if not len(windows):
+        windows = np.zeros(1, np.uint64)
+    middle = np.clip(np.arange(len(codes)) - SETTING_WORDS // 2, 0, len(windows) - 1)
+    terms, settings = codes.view(np.int64), windows[middle].view(np.int64)
+    order = np.lexsort((settings, terms))
+    terms, settings = terms[order], settings[order]
+    new = (np.diff(terms, prepend=0) != 0) | (np.diff(settings, prepend=0) != 0)
+    new[:1] = True
+    terms, settings = terms[new], settings[new]
+    _, first, count = np.unique(terms, return_index=True, return_counts=True)
+    return dict(zip(terms[first].tolist(), zip(
+        count.tolist(), settings[first].tolist(), settings[first + count - 1].tolist())))
+
+
 def _scan(raw: bytes) -> tuple:
     """A text's identifiers, and the terms near each of them."""
     text = raw.decode()
@@ -101,13 +125,14 @@ def _scan(raw: bytes) -> tuple:
         return [], []
     free = _free_terms(text, found)
     codes = _term_hashes([text[a:b] for a, b in free])
+    settings = _settings(np.array(codes, np.int64).view(np.uint64))
     starts, near = [a for a, _ in free], {}
     for a, b, kind in found:
         entity = f"{kind}:{text[a:b].lower()}" if kind == "email" else f"{kind}:{re.sub('[^0-9.]', '', text[a:b])}"
         middle = bisect_left(starts, a)
         near.setdefault(entity, set()).update(codes[max(0, middle - CONTEXT_WORDS):middle + CONTEXT_WORDS])
     return ([{"start": a, "end": b, "kind": k} for a, b, k in found],
-            [{"entity": e, "term": c} for e, cs in near.items() for c in sorted(cs)])
+            [dict(zip(("entity", "term", "settings", "low", "high"), (e, c, *settings[c]))) for e, cs in near.items() for c in sorted(cs)])
 
 
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,15 +183,13 @@ def _term_array(raw: bytes) -> np.ndarray:
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Totals of the packed counts of a task's buckets, for terms that can reach support."""
+    """Totals of the packed counts of a task's buckets."""
     terms, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
     for batch in batches:
         parts = [np.frombuffer(b"".join(batch.column(k).to_pylist()), t) for k, t in ((1, "<u8"), (2, "<u4"))]
         terms, where = np.unique(np.concatenate([terms, parts[0]]), return_inverse=True)
         counts = np.bincount(where, np.concatenate([counts, parts[1]]), len(terms)).astype(np.int64)
-    often = counts >= MIN_TOGETHER
-    yield pa.RecordBatch.from_arrays([pa.array(terms[often].view(np.int64)), pa.array(counts[often])],
-                                     names=["term", "n_term"])
+    yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], names=["term", "n_term"])
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -186,8 +209,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
     found = map_texts(keyed, ["doc_id", "text_key"], _scan, f"identifiers {SPANS}, near {_NEAR}").checkpoint()
 
     pairs = found.select("text_key", F.explode("near").alias("n")).select("text_key", "n.*")
-    together = pairs.groupBy("entity", "term").agg(F.count_distinct("text_key").alias("n_both")).filter(
-        F.col("n_both") >= MIN_TOGETHER)
+    # Copies of one passage have the same settings, and so count as one.
+    together = pairs.dropDuplicates(["text_key", "entity", "term"]).groupBy("entity", "term").agg(
+        F.count("*").alias("n_both"), F.sum("settings").alias("settings"),
+        F.min("low").alias("low"), F.max("high").alias("high")).filter("low != high")
     entities = (found.select("text_key", F.explode("near.entity").alias("entity")).distinct()
                 .groupBy("entity").agg(F.count("*").alias("n_entity")))
     terms = (docs.select(text_bytes().alias("text")).mapInArrow(
@@ -196,7 +221,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     total = F.lit(float(max(2, found.count())))
     information = F.log2(total / F.col("n_entity"))
-    mutual = F.log2(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
+    tied = 1 - F.pow(F.lit(BY_CHANCE), F.col("settings") - 1)
+    mutual = F.log2(tied * F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
     disclosing = (together.join(entities, "entity").join(terms, "term")
                   .withColumn("disclosed", F.when(information > 0, mutual / information))
                   .filter(F.col("disclosed") >= GENERALISE_AT).select("entity", "term", "disclosed"))

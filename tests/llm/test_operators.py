@@ -123,6 +123,20 @@ def test_terms_that_disclose_an_identifier_are_marked(spark):
     assert clean[100] == rows[5][1]
 
 
+def test_terms_of_identifiers_in_one_or_two_documents(spark):
+    # Made-up people: "quibbor" is written twice in the only text with an address, "zorblat" in two texts.
+    common = prose(7, 40)
+    def text(seed: int, middle: str) -> str:
+        return " ".join([*random.Random(seed).choices(common, k=15), middle, *random.Random(-seed - 9).choices(common, k=15)])
+    rows = [(1, text(1, "quibbor at al@mail.example") + " as quibbor said rareone"), (2, text(2, "zorblat raretwo jo@mail.example")),
+            (3, text(3, "rarethree jo@mail.example zorblat")), (4, text(4, "rarecopy di@mail.example")),
+            (5, text(4, "rarecopy di@mail.example"))]
+    rows += [(i, text(i, f"rare{i}")) for i in range(10, 400)]
+    marked = {(r.doc_id, rows[r.doc_id - 1][1][s.start:s.end])
+              for r in personal_data.personal_data(spark.createDataFrame(rows, SCHEMA)).collect() for s in r.terms}
+    assert marked == {(1, "quibbor"), (2, "zorblat"), (3, "zorblat")}
+
+
 def test_long_directories_stay_linear():
     # A made-up contact list: each line has the same labels and another address.
     text = "\n".join(f"Name n{i}, e-mail u{i}@mail.example" for i in range(300))
