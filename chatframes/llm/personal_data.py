@@ -102,9 +102,9 @@ def _free_terms(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int,
 
 def _settings(codes: np.ndarray) -> dict[int, tuple[int, int, int]]:
     """For each term of a text, how many different settings it has, and the lowest and highest of them."""
-    windows = window_hashes(codes, SETTING_WORDS)
-    if not len(windows):
-        windows = np.zeros(1, np.uint64)
+    if not len(codes):
+        return {}
+    windows = window_hashes(codes, min(SETTING_WORDS, len(codes)))
     middle = np.clip(np.arange(len(codes)) - SETTING_WORDS // 2, 0, len(windows) - 1)
     terms, settings = codes.view(np.int64), windows[middle].view(np.int64)
     order = np.lexsort((settings, terms))
@@ -197,9 +197,9 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     ``identifiers`` are the spans found by form, ``terms`` those of disclosing
     terms, with the kind ``general`` or ``removed``; both are in code points and
-    ordered by start. A term is only marked in documents that name an
-    identifier it discloses, and then everywhere in the text. A null or empty
-    text has no spans. Rows are told apart by ``text_key``, a hash of id and
+    ordered by start. A term that discloses any identifier is marked wherever it
+    occurs, also in documents without the identifier. A null or empty text has
+    no spans. Rows are told apart by ``text_key``, a hash of id and
     text, so repeated or missing ids do no harm. Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -225,13 +225,12 @@ def personal_data(docs: DataFrame) -> DataFrame:
     mutual = F.log2(tied * F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
     disclosing = (together.join(entities, "entity").join(terms, "term")
                   .withColumn("disclosed", F.when(information > 0, mutual / information))
-                  .filter(F.col("disclosed") >= GENERALISE_AT).select("entity", "term", "disclosed"))
-    disclosing = pairs.join(disclosing, ["entity", "term"]).groupBy("text_key", "term").agg(
-        F.max("disclosed").alias("disclosed")).checkpoint()
+                  .filter(F.col("disclosed") >= GENERALISE_AT)
+                  .groupBy("term").agg(F.max("disclosed").alias("disclosed")).checkpoint())
     places = map_texts(keyed, ["text_key"], _places(disclosing), f"places {_PLACES}").filter(
         F.size("places") > 0).dropDuplicates(["text_key"]).select("text_key", F.explode("places").alias("p"))
     kind = F.when(F.col("disclosed") >= REMOVE_AT, "removed").otherwise("general")
-    marked = (places.select("text_key", "p.*").join(disclosing, ["text_key", "term"])
+    marked = (places.select("text_key", "p.*").join(disclosing, "term")
               .select("text_key", F.transform("spans", lambda s: F.struct(
                   s["start"].alias("start"), s["end"].alias("end"), kind.alias("kind"))).alias("spans"))
               .groupBy("text_key").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("terms")))

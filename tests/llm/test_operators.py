@@ -137,6 +137,17 @@ def test_terms_of_identifiers_in_one_or_two_documents(spark):
     assert marked == {(1, "quibbor"), (2, "zorblat"), (3, "zorblat")}
 
 
+def test_disclosing_terms_are_marked_in_all_documents(spark):
+    # Made-up people: "zorblat" also stands far from the address, and in a text without it.
+    far = " ".join(["the note"] * 20)
+    rows = [(i, f"{w} zorblat jo@mail.example {w}") for i, w in enumerate(prose(3, 9))]
+    rows += [(10, f"Zorblat {far} jo@mail.example"), (11, "only zorblat here")]
+    rows += [(100 + i, " ".join(prose(i, 9))) for i in range(900)]
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert not [d for d, t in clean.items() if "zorblat" in t.lower()]
+    assert clean[100] == rows[11][1]
+
+
 def test_long_directories_stay_linear():
     # A made-up contact list: each line has the same labels and another address.
     text = "\n".join(f"Name n{i}, e-mail u{i}@mail.example" for i in range(300))
