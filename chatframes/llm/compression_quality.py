@@ -64,6 +64,21 @@ def repeated_words(words: list[bytes], size: int = REPEAT_WORDS) -> int:
     return int(covered(starts[same], size, len(words)).sum())
 
 
+def _bad_bytes(text: bytes, press: zstandard.ZstdCompressor) -> int:
+    """How many bytes lie in chunks outside their band.
+
+    The last chunk reaches back to its full size, and counts for what it adds.
+    """
+    bad = 0
+    for end in range(CHUNK_BYTES, len(text) + CHUNK_BYTES, CHUNK_BYTES) if len(text) >= CHUNK_BYTES else ():
+        added = CHUNK_BYTES - max(0, end - len(text))
+        end = min(end, len(text))
+        ratio = CHUNK_BYTES / len(press.compress(text[end - CHUNK_BYTES:end]))
+        if not CHUNK_BAND.lowest <= ratio <= CHUNK_BAND.highest:
+            bad += added
+    return bad
+
+
 def judge(text: bytes, bands: tuple[Band, ...] = BANDS) -> tuple:
     """The measures of one text and its verdict, in the order of ``COLUMNS``."""
     words = text.split()
@@ -74,9 +89,7 @@ def judge(text: bytes, bands: tuple[Band, ...] = BANDS) -> tuple:
 
     press = zstandard.ZstdCompressor(level=3, write_content_size=False)
     ratio = len(text) / len(press.compress(text))
-    chunks = [CHUNK_BYTES / len(press.compress(text[at:at + CHUNK_BYTES]))
-              for at in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    bad = sum(not CHUNK_BAND.lowest <= r <= CHUNK_BAND.highest for r in chunks) / max(1, len(chunks))
+    bad = _bad_bytes(text, press) / max(1, len(text))
     band = next((b for b in reversed(bands) if len(text) >= b.min_bytes), None)
     in_band = band is None or band.lowest <= ratio <= band.highest
     return (len(words), symbols + others, symbols, len(lines) - len(set(lines)), repeated,
@@ -86,8 +99,8 @@ def judge(text: bytes, bands: tuple[Band, ...] = BANDS) -> tuple:
 def compression_verdicts(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, the base measures, the ratios and ``kept``.
 
-    ``ratio`` is that of the whole text and ``bad_chunks`` the share of full
-    chunks outside their band. A null text counts as empty, and an empty or
+    ``ratio`` is that of the whole text and ``bad_chunks`` the share of
+    its bytes in chunks outside their band. A null text counts as empty, and an empty or
     short text fails on its word count. Repeated rows give repeated results.
     Other columns are ignored.
     """

@@ -53,6 +53,16 @@ def test_quality_measures_and_verdicts(spark):
     assert (got[4].n_words, got[4].word_chars, got[4].n_symbols, got[4].n_dup_lines) == (9, 9, 2, 1)
 
 
+def test_a_bad_part_counts_wherever_it_stands():
+    # Made-up noise in the form of an encoded file.
+    noise = base64.b64encode(np.random.default_rng(0).bytes(3000))
+    noise = b" ".join(noise[i:i + 60] for i in range(0, 4000, 60))[:4000]
+    good = " ".join(prose(1, 2000)).encode()[:4000]
+    for text in (noise + good, good + noise):
+        assert compression_quality.judge(text)[6] > 0.4 and not compression_quality.judge(text)[-1]
+    assert compression_quality.judge(good + good[::-1])[6] == 0
+
+
 def without_earlier_passages(texts: dict, size: int) -> dict[int, list[str]]:
     words = {d: re.findall(r"[^\x20\x09-\x0D]+", t or "") for d, t in texts.items()}
     first: dict = {}
