@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatframes.llm import (
-    compression_quality, fingerprints, jaccard_join, license_scan, packing, personal_data, pieces, sharding,
-    substring_dedup, url_rules)
+    compression_quality, fingerprints, jaccard_join, license_scan, packing, page_text, personal_data, pieces,
+    sharding, substring_dedup, url_rules)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,12 +77,12 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block each page, by its URL.
 
-    A page is labelled through the document extracted from it, which has its id.
+    A page is labelled through the document with the same text.
     """
-    pages = _table(spark, data_dir, "pages").select("page_id", "url")
-    labels = _table(spark, data_dir, "labels")
-    labelled = pages.join(labels, pages["page_id"] == labels["doc_id"]).select(
-        "url", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    pages = _table(spark, data_dir, "pages")
+    labels = _table(spark, data_dir, "labels").select(
+        "doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    labelled = page_text.labelled_pages(pages, _table(spark, data_dir, "documents"), labels)
     return url_rules.judge_urls(pages, labelled)
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chatframes.llm import (
-    compression_quality, fingerprints, jaccard_join, license_scan, packing, personal_data, pieces, sharding,
-    substring_dedup, url_rules)
+    compression_quality, fingerprints, jaccard_join, license_scan, packing, page_text, personal_data, pieces,
+    sharding, substring_dedup, url_rules)
 
 SCHEMA = "doc_id long, text string"
 
@@ -230,6 +230,16 @@ def test_license_notices(spark):
     assert {d for d, _ in got} == {d for d, _ in exact}
 
 
+def test_pages_are_labelled_through_their_text(spark):
+    docs = spark.createDataFrame([(5, "Caf\u00e9 \u0416 & more.\nSecond line"), (6, "Other text"), (1, "unrelated"), (7, None)], SCHEMA)
+    labels = spark.createDataFrame([(5, True), (6, False), (1, False), (7, True)], "doc_id long, bad boolean")
+    pages = spark.createDataFrame([
+        (1, "http://a/", "<head><title>x</title></head><nav>menu</nav><article><h1>Title</h1><p>Caf&eacute; &#1046; &amp; <b>mo</b>re.<p>Second&nbsp;line</article>"),
+        (2, "http://b/", "<body><script>x</script><h1>Other</h1> text</body>"), (5, "http://c/", "<p>new</p>"), (6, "http://d/", None)],
+        "page_id long, url string, html string")
+    assert {tuple(r) for r in page_text.labelled_pages(pages, docs, labels).collect()} == {("http://a/", True), ("http://b/", False)}
+
+
 def test_url_rules_fixed_and_mined(spark):
     bad = [f"http://casino{i % 3}.example.net/win/{i}" for i in range(60)]
     good = [f"http://site{i % 7}.example.net/read/{i}" for i in range(120)]
