@@ -231,13 +231,16 @@ def test_license_notices(spark):
 
 
 def test_pages_are_labelled_through_their_text(spark):
-    docs = spark.createDataFrame([(5, "Caf\u00e9 \u0416 & more.\nSecond line"), (6, "Other text"), (1, "unrelated"), (7, None)], SCHEMA)
+    docs = spark.createDataFrame(
+        [(5, "Café Ж & more.\nSecond line"), (6, "Other text"), (1, "unrelated"), (7, None)], SCHEMA)
     labels = spark.createDataFrame([(5, True), (6, False), (1, False), (7, True)], "doc_id long, bad boolean")
+    article = "<h1>Title</h1><p>Caf&eacute; &#1046; &amp; <b>mo</b>re.<p>Second&nbsp;line"
     pages = spark.createDataFrame([
-        (1, "http://a/", "<head><title>x</title></head><nav>menu</nav><article><h1>Title</h1><p>Caf&eacute; &#1046; &amp; <b>mo</b>re.<p>Second&nbsp;line</article>"),
-        (2, "http://b/", "<body><script>x</script><h1>Other</h1> text</body>"), (5, "http://c/", "<p>new</p>"), (6, "http://d/", None)],
-        "page_id long, url string, html string")
-    assert {tuple(r) for r in page_text.labelled_pages(pages, docs, labels).collect()} == {("http://a/", True), ("http://b/", False)}
+        (1, "http://a/", f"<head><title>x</title></head><nav>menu</nav><article>{article}</article>"),
+        (2, "http://b/", "<body><script>x</script><h1>Other</h1> text</body>"),
+        (5, "http://c/", "<p>new</p>"), (6, "http://d/", None)], "page_id long, url string, html string")
+    got = {tuple(r) for r in page_text.labelled_pages(pages, docs, labels).collect()}
+    assert got == {("http://a/", True), ("http://b/", False)}
 
 
 def test_url_rules_fixed_and_mined(spark):
