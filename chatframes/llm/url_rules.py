@@ -1,9 +1,10 @@
 """URL filtering by fixed rules, and by rules mined from labelled pages.
 
 Fixed rules name a host and the start of a path, and decide first. For all other
-URLs, FP-growth finds combinations of URL tokens that often occur with bad
-pages. Combinations with enough support and confidence become rules, which are
-looked up by their rarest token.
+URLs, FP-growth finds the combinations of URL tokens that enough bad pages share.
+The support is a number of pages, so a bad site is found however large the table
+is. Combinations that few good pages have become rules, which are looked up by their
+rarest token.
 """
 
 from __future__ import annotations
@@ -15,10 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_CONFIDENCE = 0.8
-MIN_SUPPORT = 0.0005
 # A combination seen on fewer bad pages may be chance.
 MIN_PAGES = 20
-_BAD = "label:bad"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -49,28 +48,42 @@ def tokens_of(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(labels, segments), lambda t: F.length(t) > 5))
 
 
+def _matches(urls: DataFrame, combinations: DataFrame) -> DataFrame:
+    """Each row of ``urls`` with each combination whose tokens are all among its own, ``found``."""
+    return (urls.withColumn("key", F.explode("found")).join(combinations, "key")
+            .filter(F.size(F.array_except("tokens", "found")) == 0))
+
+
 def mine_rules(labelled: DataFrame) -> DataFrame:
     """Token combinations that mark bad pages, from (url, bad).
 
     Returns key, tokens and confidence, where ``key`` is the combination's
-    rarest token. Rows with a null label are ignored.
+    rarest token and ``confidence`` the share of bad pages among all labelled ones
+    that have it. Rows with a null label are ignored.
     """
-    spark = labelled.sparkSession
-    schema = "key string, tokens array<string>, confidence double"
-    known = labelled.filter("bad is not null")
-    items = known.select(F.concat(tokens_of(host_of(F.col("url")), path_of(F.col("url"))), F.when(
-        F.col("bad"), F.array(F.lit(_BAD))).otherwise(F.array().cast("array<string>"))).alias("items")).cache()
-    pages = items.count()
+    known = labelled.filter("bad is not null").select(
+        F.monotonically_increasing_id().alias("id"), "bad",
+        tokens_of(host_of(F.col("url")), path_of(F.col("url"))).alias("found")).cache()
+    bad = known.filter("bad").select(F.col("found").alias("items"))
+    pages = bad.count()
     if pages < MIN_PAGES:
-        return spark.createDataFrame([], schema)
-    model = FPGrowth(minSupport=max(MIN_SUPPORT, MIN_PAGES / pages), minConfidence=MIN_CONFIDENCE).fit(items)
-    items.unpersist()
-    rules = model.associationRules.filter(F.col("consequent") == F.array(F.lit(_BAD))).select(
-        F.col("antecedent").alias("tokens"), "confidence")
-    single = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    return (rules.select("*", F.explode("tokens").alias("token")).join(single, "token")
-            .groupBy("tokens", "confidence").agg(F.min_by("token", "freq").alias("key"))
-            .select("key", "tokens", "confidence"))
+        return labelled.sparkSession.createDataFrame([], "key string, tokens array<string>, confidence double")
+    # Half a page less, so that rounding never asks for one more.
+    shared = FPGrowth(minSupport=(MIN_PAGES - 0.5) / pages).fit(bad).freqItemsets.select(
+        F.array_sort("items").alias("tokens"), F.col("freq").alias("n_bad")).cache()
+
+    single = shared.filter(F.size("tokens") == 1).select(F.col("tokens")[0].alias("token"))
+    # Good pages differ only in the tokens that bad pages share, so equal ones are counted together.
+    good = (known.filter("not bad").select("id", F.explode("found").alias("token"))
+            .join(single, "token").groupBy("id").agg(F.array_sort(F.collect_list("token")).alias("found"))
+            .groupBy("found").agg(F.count("*").alias("n")))
+    uses = good.select(F.explode("found").alias("token"), "n").groupBy("token").agg(F.sum("n").alias("n"))
+    keyed = (shared.select("*", F.explode("tokens").alias("token")).join(uses, "token", "left")
+             .groupBy("tokens", "n_bad").agg(F.min_by("token", F.coalesce("n", F.lit(0))).alias("key")))
+    n_good = _matches(good, keyed).groupBy("tokens").agg(F.sum("n").alias("n_good"))
+    confidence = F.col("n_bad") / (F.col("n_bad") + F.coalesce("n_good", F.lit(0)))
+    return (keyed.join(n_good, "tokens", "left").select("key", "tokens", confidence.alias("confidence"))
+            .filter(F.col("confidence") >= MIN_CONFIDENCE))
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -91,9 +104,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: tuple[Rule, ...] =
     # Each distinct host and path is looked up once.
     mined = mine_rules(labelled)
     tokens = urls.select("host", "path").distinct().withColumn("found", tokens_of(F.col("host"), F.col("path")))
-    matches = (tokens.withColumn("key", F.explode("found")).join(mined, "key")
-               .filter(F.size(F.array_except("tokens", "found")) == 0)
-               .groupBy("host", "path").agg(F.max("confidence").alias("confidence")))
+    matches = _matches(tokens, mined).groupBy("host", "path").agg(F.max("confidence").alias("confidence"))
     judged = urls.withColumns({"rule": rule, "fixed": verdict}).join(matches, ["host", "path"], "left")
     mined_verdict = F.when(F.col("confidence").isNotNull(), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("fixed", mined_verdict).alias("verdict"),

@@ -257,6 +257,18 @@ def test_url_rules_fixed_and_mined(spark):
     assert (got[2].host, got[2].path, got[5].host) == ("a.example.org", "/en/12", "")
 
 
+def test_a_bad_site_is_found_among_many_good_pages(spark):
+    def pages(host: str, count: int, bad: bool):
+        url = F.concat(F.lit(f"http://{host}/read/"), "id")
+        return spark.range(count).select(url.alias("url"), F.lit(bad).alias("bad"))
+
+    labelled = pages("good.example.net", 70_000, False).union(pages("casino.example.net", 30, True)).union(
+        pages("casino.example.net", 5, False)).union(pages("rare.example.net", 19, True))
+    found = {frozenset(r.tokens): r.confidence for r in url_rules.mine_rules(labelled).collect()}
+    assert found[frozenset(["host:casino"])] == pytest.approx(30 / 35)
+    assert all("host:casino" in tokens for tokens in found)
+
+
 def best_score(model: pieces.PieceModel, chunk: bytes) -> float:
     scores = {model.bytes[i]: model.scores[i] for i in model.bytes if i < len(model.scores) and model.scores[i] > -np.inf}
     text, best = chunk.decode(), [0.0]
