@@ -230,6 +230,24 @@ def test_license_notices(spark):
     assert {d for d, _ in got} == {d for d, _ in exact}
 
 
+def test_full_licences_and_their_versions(spark):
+    texts = dict(license_scan.full_texts())
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+           "Public License as published by the Free Software Foundation; either version {} of the License, or (at your "
+           "option) any later version.")
+    words = " ".join(prose(8, 300))
+    cases = [({name}, f"{words}\n{text}\n{words}") for name, text in texts.items()] + [
+        ({"GPL-2.0"}, gnu.format(2)), ({"GPL-3.0"}, words + gnu.format(3)),
+        ({"GPL-2.0"}, "This work is licensed under the GNU General Public License, version 2."),
+        ({"GPL-2.0", "LGPL-2.1"}, texts["GPL-2.0"] + texts["LGPL-2.1"]),
+        ({"MIT", "ISC"}, texts["ISC"] + words + texts["MIT"])]
+    got = {i: set() for i in range(len(cases))}
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], SCHEMA)
+    for r in license_scan.license_notices(docs).collect():
+        got[r.doc_id].add(r.license)
+    assert [(names, got[i]) for i, (names, _) in enumerate(cases) if got[i] != names] == []
+
+
 def test_pages_are_labelled_through_their_text(spark):
     docs = spark.createDataFrame(
         [(5, "Café Ж & more.\nSecond line"), (6, "Other text"), (1, "unrelated"), (7, None)], SCHEMA)
