@@ -248,6 +248,16 @@ def similar_groups(docs: DataFrame, threshold: float = THRESHOLD, tolerance: flo
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that a smaller doc_id stands for."""
-    copies = similar_groups(docs).filter("doc_id != class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without those that a smaller doc_id stands for, and without repeated rows.
+
+    Rows without a doc_id are compared too, and stay if no row with one is like them.
+    Where different texts share a doc_id, they stay unless all of them are copies.
+    """
+    text = F.xxhash64("text")
+    # An id made from the text is the same for its copies, and above usual ids.
+    made = F.lit(1 << 62) + text.bitwiseAND(F.lit((1 << 62) - 1))
+    rows = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), made), "_text": text})
+    copies = similar_groups(rows.select(F.col("_id").alias("doc_id"), "text")).groupBy(
+        F.col("doc_id").alias("_id")).agg(F.bool_and(F.col("doc_id") != F.col("class_id")).alias("copy"))
+    return (rows.join(copies.filter("copy").select("_id"), "_id", "left_anti")
+            .dropDuplicates(["_id", "_text"]).select(*docs.columns))

@@ -107,6 +107,13 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {(r.class_id, r.n_links) for r in got} == {(0, 19)}
 
 
+def test_repeated_rows_and_copies_without_id_are_kept_once(spark):
+    a, b, c, d = (" ".join(prose(seed, 60)) for seed in (20, 21, 22, 23))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (3, d), (4, c), (2, a)]
+    got = jaccard_join.keep_one_of_each_group(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted([(1, a), (0, b), (3, c), (3, d)])
+
+
 def test_pruning_bound():
     assert jaccard_join.least_matches(16) <= 5
     assert 70 <= jaccard_join.least_matches(128) <= 102 * 0.85
