@@ -22,9 +22,10 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatframes.llm.blocks import block_pairs, sorted_runs
 from chatframes.llm.text_map import map_texts, mix, window_hashes, word_hashes
 from chatframes.operators.graph import connected_components
 from chatframes.session import checkpoint_root
@@ -81,25 +82,6 @@ def least_matches(compared: int, threshold: float = THRESHOLD, tolerance: float
     return compared
 
 
-def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Rows with equal values in the first ``keys`` columns, which come sorted."""
-    held, held_key = [], None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        values = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[:keys]])
-        cuts = [0, *(np.flatnonzero((values[:, 1:] != values[:, :-1]).any(0)) + 1).tolist(), batch.num_rows]
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            key = tuple(values[:, a].tolist())
-            if held and key != held_key:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(a, b - a))
-            held_key = key
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _stars(linked, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each linked row with the smallest id that a chain of links leads to.
 
@@ -127,7 +109,7 @@ def _compare(threshold: float, tolerance: float):
     least = [(end, least_matches(end, threshold, tolerance)) for end in range(STEP, VALUES + 1, STEP)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _runs(batches, 3):
+        for group in sorted_runs(batches, 3):
             ids = group["id"].to_numpy()
             values = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint32).reshape(-1, VALUES)
 
@@ -165,7 +147,7 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 def _verify(threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _runs(batches, 3):
+        for group in sorted_runs(batches, 3):
             ids, block = group["id"].to_numpy(), group["block"].to_numpy()
             sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
             size = np.array([len(s) for s in sets])
@@ -182,24 +164,6 @@ def _verify(threshold: float):
     return run
 
 
-def _block_pairs(rows: DataFrame, group: str, size: Column, block: int, own: bool) -> DataFrame:
-    """Send each row to every pair of blocks of its group that needs it.
-
-    Groups of up to ``block`` rows stay whole. Larger ones are dealt into
-    blocks by hash; ``own`` adds the pairs of a block with itself.
-    """
-    blocks = F.ceil(size / block).cast("int")
-    rows = rows.withColumn("blocks", blocks).withColumn(
-        "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    if not own:
-        rows = rows.filter((F.col("blocks") == 1) | (F.col("other") != F.col("block")))
-    pair = [group, "low", "high"]
-    rows = rows.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    rest = [c for c in rows.columns if c not in (*pair, "blocks", "other")]
-    return rows.select(*pair, *rest).repartition(*pair).sortWithinPartitions(*pair)
-
-
 def similar_groups(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
     """One row per document: doc_id, text_id, class_id and n_links.
 
@@ -227,14 +191,14 @@ def similar_groups(docs: DataFrame, threshold: float = THRESHOLD, tolerance: flo
         F.bit_xor(F.xxhash64("id", F.lit(1))).alias("h2")).filter("size > 1")
         .groupBy("size", "h1", "h2").agg(F.min("bucket").alias("bucket")).select("bucket", "size"))
     members = bands.join(buckets, "bucket").join(texts.select("id", "signature"), "id")
-    likely = _block_pairs(members, "bucket", F.col("size"), COMPARE_BLOCK // 2, own=False).mapInArrow(
+    likely = block_pairs(members, "bucket", F.col("size"), COMPARE_BLOCK // 2, own=False).mapInArrow(
         _compare(threshold, tolerance), "u long, v long")
 
     clusters = connected_components(likely).select(F.col("node").alias("doc_id"), "component").checkpoint()
     sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
     sets = map_texts(docs.join(clusters.join(sizes, "component"), "doc_id").dropDuplicates(["doc_id"]),
                      ["doc_id", "component", "size"], lambda t: (shingles(t).tobytes(),), "shingles binary")
-    links = _block_pairs(sets.withColumnRenamed("doc_id", "id"), "component", F.col("size"), VERIFY_BLOCK, own=True) \
+    links = block_pairs(sets.withColumnRenamed("doc_id", "id"), "component", F.col("size"), VERIFY_BLOCK, own=True) \
         .mapInArrow(_verify(threshold), "u long, v long, links long").checkpoint()
 
     classes = connected_components(links.filter("u != v"))

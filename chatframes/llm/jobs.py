@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatframes.llm import (
-    compression_quality, fingerprints, jaccard_join, license_scan, packing, page_text, personal_data, pieces,
-    sharding, substring_dedup, url_rules)
+    compression_quality, embedding_dedup, fingerprints, jaccard_join, license_scan, packing, page_text, personal_data,
+    pieces, sharding, substring_dedup, url_rules)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,3 +104,8 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = pieces.decode(pieces.encode(_table(spark, data_dir, "documents")))
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
                           F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of nearly equal embeddings, and how many others each one resembles."""
+    return embedding_dedup.near_vectors(_table(spark, data_dir, "embeddings"))
