@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chatframes.llm import (
     compression_quality, embedding_dedup, fingerprints, jaccard_join, license_scan, packing, page_text, personal_data,
-    pieces, sharding, substring_dedup, url_rules)
+    pieces, sharding, substring_dedup, token_alignment, url_rules)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -109,3 +109,8 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of nearly equal embeddings, and how many others each one resembles."""
     return embedding_dedup.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document."""
+    return token_alignment.aligned_tokens(_table(spark, data_dir, "documents"))
