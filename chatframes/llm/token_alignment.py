@@ -41,9 +41,9 @@ from chatframes.session import scratch_path
 COUNT_PARTS, LINK_PARTS = 256, 8  # powers of two
 MERGED_AT_ONCE = 512
 LINK_RUNS_A_TASK = 64
-_SLICE_BYTES = 16 << 20
-_KEPT_WORDS = 600_000
-_PAIRS_HELD = 4 << 20
+_SLICE_BYTES = 4 << 20
+_KEPT_WORDS = 300_000
+_PAIRS_HELD = 1 << 20
 _COUNTED = np.dtype([("pair", "<u4"), ("count", "<u8")])
 _LINKED = np.dtype([("pair", "<u4"), ("place", "<u4"), ("links", "<u4")])
 
