@@ -52,8 +52,9 @@ def labelled_pages(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> Data
     ``labels`` has doc_id and ``bad``. Where documents share a text, one bad
     label is enough.
     """
-    known = (docs.select("doc_id", "text").join(labels.filter("bad is not null"), "doc_id")
-             .select(text_hash(F.col("text")).alias("hash"), "bad").filter("hash is not null")
+    # Texts are hashed before the join, so that they aren't shuffled. No page has the hash "".
+    hashed = docs.select("doc_id", F.coalesce(text_hash(F.col("text")), F.lit("")).alias("hash"))
+    known = (hashed.join(labels.filter("bad is not null"), "doc_id")
              .groupBy("hash").agg(F.max("bad").alias("bad")))
     hashes = pages.select("page_id", "url", F.explode(page_hashes(F.col("html"))).alias("hash"))
     return hashes.join(known, "hash").groupBy("page_id", "url").agg(F.max("bad").alias("bad")).select("url", "bad")

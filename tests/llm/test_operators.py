@@ -289,9 +289,33 @@ def test_a_bad_site_is_found_among_many_good_pages(spark):
 
     labelled = pages("good.example.net", 70_000, False).union(pages("casino.example.net", 30, True)).union(
         pages("casino.example.net", 5, False)).union(pages("rare.example.net", 19, True))
-    found = {frozenset(r.tokens): r.confidence for r in url_rules.mine_rules(labelled).collect()}
-    assert found[frozenset(["host:casino"])] == pytest.approx(30 / 35)
-    assert all("host:casino" in tokens for tokens in found)
+    found = {frozenset(r["items"]): r.confidence for r in url_rules.mine_rules(labelled)[0].collect()}
+    assert found == {frozenset(["host:casino"]): pytest.approx(30 / 35)}
+
+
+def test_pages_that_share_a_long_path_give_few_rules(spark):
+    path = "/".join(f"part{i}" for i in range(30))
+    # Alone, neither the path nor the host marks bad pages; together they do.
+    pages = [(f"http://shop.net/{path}/{i}", True) for i in range(20)] + [
+        (f"http://other.net/{path}/{i}", False) for i in range(30)] + [(f"http://shop.net/{i}", False) for i in range(30)]
+    labelled = spark.createDataFrame(pages, "url string, bad boolean")
+    rules, items = url_rules.mine_rules(labelled)
+    assert 1 <= rules.count() <= 4 and items.count() == 32
+    urls = [f"http://shop.net/{path}/x", "http://shop.net/part7", f"http://other.net/{path}", "http://shop.net/x"]
+    judged = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), labelled)
+    assert {r.page_id: r.verdict for r in judged.collect()} == {0: "block", 1: "block", 2: "allow", 3: "allow"}
+
+
+def test_url_rules_of_odd_tables(spark):
+    labelled = spark.createDataFrame([("http://a.net/x", True)] * 25 + [(None, True), ("http://b.net/", None)], "url string, bad boolean")
+    # Columns that the operator also uses inside, and a repeated row.
+    pages = spark.createDataFrame([(1, "http://a.net/x", "k"), (1, "http://a.net/x", "k"), (2, None, None)],
+                                  "page_id long, url string, key string").withColumns(
+        {c: F.col("key") for c in ("found", "tokens", "host", "path", "fixed", "confidence", "item")})
+    assert sorted((r.page_id, r.verdict) for r in url_rules.judge_urls(pages, labelled).collect()) == [
+        (1, "block"), (1, "block"), (2, "allow")]
+    assert url_rules.judge_urls(pages.limit(0), labelled).count() == 0
+    assert {r.verdict for r in url_rules.judge_urls(pages, labelled.limit(0)).collect()} == {"allow"}
 
 
 def best_score(model: pieces.PieceModel, chunk: bytes) -> float:
