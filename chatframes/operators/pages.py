@@ -52,21 +52,23 @@ def page_envelopes(pages: DataFrame) -> DataFrame:
         terminal.alias("is_terminal"))
 
 
-def _first_responses(pages: DataFrame) -> DataFrame:
-    """Per page request, the earliest status-200 response (ties: smallest id)."""
+def first_responses(pages: DataFrame) -> DataFrame:
+    """Per page request, the earliest status-200 response (ties: smallest id), without its body."""
+    kept = ["fetched_at", "page_id", "cursor", *[c for c in ("place",) if c in pages.columns]]
     first = (pages.filter(F.col("status") == 200)
              .groupBy(*REQUEST)
-             .agg(F.min(F.struct("fetched_at", "page_id", "cursor")).alias("r")))
-    return first.select(*REQUEST, "r.fetched_at", "r.page_id", "r.cursor")
+             .agg(F.min(F.struct(*kept)).alias("r")))
+    return first.select(*REQUEST, *[f"r.{c}" for c in kept])
 
 
 def chosen_pages(pages: DataFrame) -> DataFrame:
-    """Narrow accepted set: (source, workspace, channel_id, page_no, page_id, fetched_at, cursor).
+    """Narrow accepted set: (source, workspace, channel_id, page_no, fetched_at, page_id, cursor).
 
     A chosen page whose non-empty cursor repeats the cursor of a chosen page
     earlier in the same pull is dropped: the fetch stopped on the loop.
+    Pages read from files keep their ``place``.
     """
-    first = _first_responses(pages)
+    first = first_responses(pages)
     by_cursor = Window.partitionBy(*TARGET, "cursor")
     return (first
             .withColumn("first_no", F.min("page_no").over(by_cursor))
@@ -74,12 +76,44 @@ def chosen_pages(pages: DataFrame) -> DataFrame:
             .drop("first_no"))
 
 
+# Rows of one file are marked in words of 64 bits, so a landing of a billion pages
+# takes about half a gigabyte of marks.
+WORD = 64
+MOST_MARKED_ROWS = 1_000_000_000
+# A landing of this size has fewer rows than that, and needn't be counted.
+SMALL_LANDING_BYTES = 1 << 30
+
+
+def _marks_fit(pages: DataFrame) -> bool:
+    """Whether marks for all landed rows are small enough to send to every executor."""
+    size = pages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) <= SMALL_LANDING_BYTES or pages.count() <= MOST_MARKED_ROWS
+
+
+def rows_of(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The full rows of ``chosen`` pages, each once.
+
+    Pages read from files are found by their place: the chosen rows of each file are
+    marked bit by bit, and the marks are joined to the scan where it runs. Bodies
+    are then neither shuffled nor compared. Without a place, or with too many
+    rows for that, rows are found by their id.
+    """
+    if "place" not in pages.columns:
+        return (pages.join(chosen.select("source", "page_id"), ["source", "page_id"], "left_semi")
+                .dropDuplicates(["source", "page_id"]))
+    file, row = F.col("place.file"), F.col("place.row")
+    word, bit = F.floor(row / WORD), (row % WORD).cast("int")
+    marks = chosen.groupBy(file.alias("_file"), word.alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_marks"))
+    if _marks_fit(pages):
+        marks = F.broadcast(marks)
+    return (pages.join(marks, (file == F.col("_file")) & (word == F.col("_word")))
+            .filter(F.getbit("_marks", bit) == 1).select(*pages.columns))
+
+
 def accepted_page_rows(pages: DataFrame) -> DataFrame:
     """Full rows (body included) of the accepted pages, one per page request."""
-    chosen = chosen_pages(pages).select("source", "page_id")
-    return (pages.filter(F.col("status") == 200)
-            .join(chosen, ["source", "page_id"], "left_semi")
-            .dropDuplicates(["source", "page_id"]))
+    return rows_of(pages.filter(F.col("status") == 200), chosen_pages(pages))
 
 
 def accepted_pages(pages: DataFrame) -> DataFrame:
@@ -96,7 +130,6 @@ def unparsable_accepted(pages: DataFrame) -> DataFrame:
 
 def pull_outcomes(pages: DataFrame) -> DataFrame:
     """Per fetch target: responses, retries, accepted pages and how the pull ended."""
-    env = page_envelopes(pages)
     narrow = (pages.select(*TARGET, "page_no", "page_id", "status", "cursor")
               .dropDuplicates(["source", "page_id"]))
     counts = narrow.groupBy(*TARGET).agg(
@@ -105,16 +138,12 @@ def pull_outcomes(pages: DataFrame) -> DataFrame:
         F.max("page_no").alias("last_page_no"))
     chosen = chosen_pages(pages)
     accepted = chosen.groupBy(*TARGET).agg(F.count(F.lit(1)).alias("accepted"))
-    # The response describing the last request: the chosen page, or for a
-    # dropped loop page its earliest status-200 response.
-    first = _first_responses(pages).select(*REQUEST, F.col("page_id").alias("first_id"))
+    # The first response to the last request tells how the pull ended, also where the page was
+    # dropped as a loop. It is the only one of the pull whose body is read.
     last = (counts.select(*TARGET, F.col("last_page_no").alias("page_no"))
-            .join(first, REQUEST, "left")
-            .join(chosen.select(*REQUEST, F.col("page_id").alias("chosen_id")), REQUEST, "left")
-            .select(*TARGET, F.coalesce("chosen_id", "first_id").alias("page_id")))
-    last_env = last.join(
-        env.select("source", "page_id", "parsed", "ok", "next_cursor"),
-        ["source", "page_id"], "left")
+            .join(first_responses(pages), REQUEST))
+    last_env = page_envelopes(rows_of(pages.filter(F.col("status") == 200), last)).select(
+        *TARGET, "page_id", "parsed", "ok", "next_cursor")
     # Does the last page's next cursor name any request cursor of the target?
     cursors = narrow.select(*TARGET, F.col("cursor").alias("next_cursor")).distinct()
     looped = (last_env.filter(F.col("next_cursor") != "")

@@ -43,7 +43,8 @@ BLOCKED_SUBTYPES_SCHEMA = T.StructType([
     T.StructField("list_name", T.StringType()),
 ])
 
-# Column order of the unified page table used by every page job.
+# Column order of the unified page table used by every page job. Tables read from
+# files have ``place`` as well.
 PAGE_COLUMNS = ["source", "page_id", "workspace", "channel_id", "page_no",
                 "cursor", "status", "fetched_at", "body"]
 
@@ -62,10 +63,12 @@ def read_page_table(spark: SparkSession, path: str, source: str) -> DataFrame:
 
     ``source`` names the endpoint table; tables without a channel get
     ``channel_id = ""`` so every page has a (source, workspace, channel_id)
-    fetch target.
+    fetch target. ``place`` says where each row lies, so that jobs can choose
+    rows by narrow columns and find their bodies again without shuffling them.
     """
     df = spark.read.schema(page_schema(source)).parquet(path)
-    return to_unified(df, source)
+    return to_unified(df.select("*", F.struct(
+        F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("place")), source)
 
 
 def to_unified(df: DataFrame, source: str) -> DataFrame:
@@ -75,7 +78,7 @@ def to_unified(df: DataFrame, source: str) -> DataFrame:
     return df.select(
         F.lit(source).alias("source"), "page_id", "workspace",
         channel.alias("channel_id"), "page_no", "cursor", "status",
-        "fetched_at", "body")
+        "fetched_at", "body", *[c for c in ("place",) if c in df.columns])
 
 
 def read_pages(spark: SparkSession, data_dir: str,

@@ -38,3 +38,14 @@ def test_message_fields_read_only_needed_columns(spark, data_root):
     df = Q.message_fields(spark, os.path.join(data_root, "sf0.001"))
     plan = executed_plan(df)
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,200)" in plan
+
+
+@pytest.mark.parametrize("name", ["message_fields", "user_directory_load", "pull_outcomes", "legacy_attachments"])
+def test_bodies_are_not_shuffled(spark, data_root, name):
+    """Only a scan and what is computed in its own stage may hold a page's body."""
+    df = getattr(Q, name)(spark, os.path.join(data_root, "sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().explainString(df._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = [part for part in plan.split("\n\n") if any(f") {op}" in part for op in (
+        "Exchange", "BroadcastExchange", "HashAggregate", "SortAggregate", "ObjectHashAggregate", "Window"))]
+    assert moved and not [part for part in moved if "body#" in part or "doc#" in part]
