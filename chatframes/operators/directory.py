@@ -26,8 +26,9 @@ USER_COLUMNS = ["id", "team_id", "name", "deleted", "is_bot", "is_admin", "is_ow
                 "title", "skype", "phone", "image_72"]
 
 
-def _parsed_docs(pages: DataFrame, source: str) -> DataFrame:
-    rows = accepted_page_rows(pages.filter(F.col("source") == source))
+def _parsed_docs(pages: DataFrame, source: str, accepted: bool = False) -> DataFrame:
+    """Parsed bodies of the accepted pages; ``accepted`` tells that only those are given."""
+    rows = pages if accepted else accepted_page_rows(pages.filter(F.col("source") == source))
     return J.with_doc(rows).select(*PAGE_KEYS, "doc", "parsed")
 
 
@@ -42,10 +43,10 @@ def user_page_check() -> Column:
     ])
 
 
-def user_records(pages: DataFrame) -> DataFrame:
+def user_records(pages: DataFrame, accepted: bool = False) -> DataFrame:
     """Every member object of every usable user page, with ``error`` set
     to the first failing field (null for a valid record)."""
-    docs = _parsed_docs(pages, "user_pages")
+    docs = _parsed_docs(pages, "user_pages", accepted)
     usable = F.col("parsed") & user_page_check().isNull()
     recs = explode_objects(docs, F.when(usable, J.array_at(F.col("doc"), "$.members")), PAGE_KEYS)
     optional_bool = [(f, J.optional_ok(F.col("rec"), f"$.{f}", J.is_bool(F.col("rec"), f"$.{f}")))
@@ -92,10 +93,17 @@ def user_directory_rejects(pages: DataFrame) -> DataFrame:
     return bad_pages.unionByName(bad_recs)
 
 
+# The current record of an id is the last one of the page fetched last.
+RECORD_KEY, RECORD_ORDER = ["workspace", "id"], ["fetched_at", "page_no", "pos"]
+
+
+def valid_users(pages: DataFrame, accepted: bool = False) -> DataFrame:
+    return user_records(pages, accepted).filter(F.col("error").isNull()).drop("error")
+
+
 def current_users(pages: DataFrame) -> DataFrame:
     """One current record per (workspace, id) with its page ordering columns."""
-    recs = user_records(pages).filter(F.col("error").isNull()).drop("error")
-    return latest_per_key(recs, ["workspace", "id"], ["fetched_at", "page_no", "pos"])
+    return latest_per_key(valid_users(pages), RECORD_KEY, RECORD_ORDER)
 
 
 def user_directory_upsert(pages: DataFrame) -> DataFrame:
@@ -123,9 +131,9 @@ def _topic_checks(name: str) -> list[tuple[str, Column]]:
     ]
 
 
-def channel_records(pages: DataFrame) -> DataFrame:
+def channel_records(pages: DataFrame, accepted: bool = False) -> DataFrame:
     """Every channel object of every parsed channel page, with ``error``."""
-    docs = _parsed_docs(pages, "channel_pages")
+    docs = _parsed_docs(pages, "channel_pages", accepted)
     recs = explode_objects(docs, J.array_at(F.col("doc"), "$.channels"), PAGE_KEYS)
     checks = ([(f, J.is_string(F.col("rec"), f"$.{f}")) for f in ("id", "name", "name_normalized", "creator")]
               + [(f, J.is_int(F.col("rec"), f"$.{f}")) for f in ("created", "num_members")]
@@ -163,10 +171,13 @@ def channel_directory_rejects(pages: DataFrame) -> DataFrame:
         "workspace", "page_no", "page_id", "pos", "error")
 
 
-def current_channels(pages: DataFrame) -> DataFrame:
-    recs = (channel_records(pages).filter(F.col("error").isNull()).drop("error")
+def valid_channels(pages: DataFrame, accepted: bool = False) -> DataFrame:
+    return (channel_records(pages, accepted).filter(F.col("error").isNull()).drop("error")
             .withColumn("member_count", F.size("members").cast("int")))
-    return latest_per_key(recs, ["workspace", "id"], ["fetched_at", "page_no", "pos"])
+
+
+def current_channels(pages: DataFrame) -> DataFrame:
+    return latest_per_key(valid_channels(pages), RECORD_KEY, RECORD_ORDER)
 
 
 def channel_directory_upsert(pages: DataFrame) -> DataFrame:

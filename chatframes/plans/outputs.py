@@ -111,17 +111,19 @@ def export_users_json(spark: SparkSession, data_dir: str, path: str,
     out.select("json").write.mode("overwrite").text(path)
 
 
+MESSAGE_STORE = store.StoreKind(lambda rows: message_store_rows(M.explode_messages(rows)), STORE_KEY, STORE_ORDER)
+USER_STORE = store.StoreKind(lambda rows: D.valid_users(rows, accepted=True), D.RECORD_KEY, D.RECORD_ORDER)
+CHANNEL_STORE = store.StoreKind(lambda rows: D.valid_channels(rows, accepted=True), D.RECORD_KEY, D.RECORD_ORDER)
+
+
 def merge_message_store(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Merge landed history messages into the message store at ``path``."""
-    rows = message_store_rows(M.history_messages(pages(spark, data_dir, "history_pages")))
-    return store.merge(spark, rows, path, STORE_KEY, STORE_ORDER)
+    return store.merge(pages(spark, data_dir, "history_pages"), path, MESSAGE_STORE)
 
 
 def merge_user_dimension(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    rows = D.current_users(pages(spark, data_dir, "user_pages"))
-    return store.merge(spark, rows, path, ["workspace", "id"], ["fetched_at", "page_no", "pos"])
+    return store.merge(pages(spark, data_dir, "user_pages"), path, USER_STORE)
 
 
 def merge_channel_dimension(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    rows = D.current_channels(pages(spark, data_dir, "channel_pages"))
-    return store.merge(spark, rows, path, ["workspace", "id"], ["fetched_at", "page_no", "pos"])
+    return store.merge(pages(spark, data_dir, "channel_pages"), path, CHANNEL_STORE)
