@@ -139,10 +139,9 @@ def event_time() -> Column:
     return ts_to_timestamp(ts_str())
 
 
-def message_fields(messages: DataFrame) -> DataFrame:
-    """Flat scalar fields of every message, with stand-ins and event time."""
-    return messages.select(
-        *K,
+def field_columns() -> list[Column]:
+    """Flat scalar fields of a message, with stand-ins and event time."""
+    return [
         F.coalesce(type_str(), F.lit(MISSING_TYPE)).alias("type"),
         F.coalesce(subtype_str(), F.lit(MISSING_SUBTYPE)).alias("subtype"),
         F.coalesce(text_str(), F.lit(MISSING_TEXT)).alias("text"),
@@ -150,7 +149,12 @@ def message_fields(messages: DataFrame) -> DataFrame:
         user_str().alias("user"),
         username_str().alias("username"),
         bot_id_str().alias("bot_id"),
-        event_time().alias("event_time"))
+        event_time().alias("event_time")]
+
+
+def message_fields(messages: DataFrame) -> DataFrame:
+    """Flat scalar fields of every message."""
+    return messages.select(*K, *field_columns())
 
 
 def flag_columns() -> dict[str, Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatframes.functions import json_fields as J
+from chatframes.operators.graph import connected_components
 from chatframes.operators.pages import accepted_page_rows
 from chatframes.operators.records import first_failure
 from chatframes.session import checkpoint_root
@@ -93,46 +94,62 @@ def _alias_target(value: Column) -> Column:
                   F.substring(value, len(ALIAS_PREFIX) + 1, 1 << 30))
 
 
-def emoji_alias_resolution(emoji: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+_ENTRY = ["workspace", "name"]
+
+
+def _followed(steps: DataFrame) -> DataFrame:
+    """Follow every pending step to an end, or long enough to be inside a cycle.
+
+    ``steps`` has workspace, name, at, hops, status and image: the name reached after
+    so many moves, and how the chain ends there, null while it goes on. Each round
+    doubles the moves, as a name takes over what the name it reached has found.
+    Chains only pass names that were pending at first. One that goes on after more moves than
+    there were of them is on its way around a cycle.
+    """
+    moves, most = 1, None
+    while True:
+        steps = steps.checkpoint()
+        pending = steps.filter("status is null").groupBy("workspace").count().agg(F.max("count")).first()[0] or 0
+        most = pending if most is None else most
+        if not pending or moves > most:
+            return steps
+        ahead = steps.select("workspace", F.col("name").alias("at"), F.struct("at", "hops", "status", "image").alias("next"))
+        on = steps.filter("status is null").join(ahead, ["workspace", "at"]).select(
+            *_ENTRY, "next.at", (F.col("hops") + F.col("next.hops")).alias("hops"), "next.status", "next.image")
+        steps = steps.filter("status is not null").unionByName(on)
+        moves *= 2
+
+
+def emoji_alias_resolution(emoji: DataFrame) -> DataFrame:
     """Follow alias chains to their final image, flagging external targets and cycles.
 
-    Chains are followed one hop per round with an equi-join against the emoji
-    table, for all workspaces at once.  A round only carries unresolved
-    chains, and the loop ends when none is left; its length is the longest
-    chain.  Lineage is cut with ``checkpoint()`` every few rounds.
+    All chains are followed at once by pointer doubling, so a chain of a thousand aliases
+    takes ten rounds. A chain that ends in a cycle is counted up to the first name met again.
     """
     checkpoint_root(emoji.sparkSession)
-    table = emoji.select("workspace", F.col("name").alias("next"),
-                         F.col("image").alias("next_value"))
-    start = emoji.select(
-        "workspace", "name", F.col("name").alias("cur"), F.col("image").alias("value"),
-        F.lit(0).alias("hops"), F.array("name").alias("visited"))
-    resolved = [start.filter(_alias_target(F.col("value")).isNull()).select(
-        "workspace", "name", F.lit("image").alias("status"), "hops",
-        F.col("name").alias("target_name"), F.col("value").alias("image"))]
-    pending = start.filter(_alias_target(F.col("value")).isNotNull())
-    rounds = 0
-    while True:
-        if pending.isEmpty():
-            break
-        step = (pending.withColumn("next", _alias_target(F.col("value")))
-                .join(table, ["workspace", "next"], "left")
-                .withColumn("hops", F.col("hops") + 1))
-        status = (F.when(F.col("next_value").isNull(), F.lit("external"))
-                  .when(F.array_contains("visited", F.col("next")), F.lit("cycle"))
-                  .when(_alias_target(F.col("next_value")).isNull(), F.lit("alias")))
-        step = step.withColumn("status", status)
-        resolved.append(step.filter(F.col("status").isNotNull()).select(
-            "workspace", "name", "status", "hops", F.col("next").alias("target_name"),
-            F.when(F.col("status") == "alias", F.col("next_value")).alias("image")))
-        pending = step.filter(F.col("status").isNull()).select(
-            "workspace", "name", F.col("next").alias("cur"), F.col("next_value").alias("value"),
-            "hops", F.concat("visited", F.array("next")).alias("visited"))
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            pending = pending.checkpoint()
-    out = resolved[0]
-    for part in resolved[1:]:
-        out = out.unionByName(part)
-    return out.select("workspace", "name", "status", F.col("hops").cast("int").alias("hops"),
-                      "target_name", "image")
+    target = _alias_target(F.col("image"))
+    ends = emoji.select("workspace", F.col("name").alias("at"), F.struct("image", target.isNotNull().alias("goes_on")).alias("end"))
+    first = (emoji.filter(target.isNotNull()).select(*_ENTRY, target.alias("at")).join(ends, ["workspace", "at"], "left")
+             .select(*_ENTRY, "at", F.lit(1).alias("hops"),
+                     F.when(F.col("end").isNull(), "external").when(~F.col("end.goes_on"), "alias").alias("status"),
+                     F.when(~F.col("end.goes_on"), F.col("end.image")).alias("image"))).checkpoint()
+    steps = _followed(first)
+    straight = emoji.filter(target.isNull()).select(
+        *_ENTRY, F.col("name").alias("at"), F.lit(0).alias("hops"), F.lit("image").alias("status"), "image")
+    found = straight.unionByName(steps.filter("status is not null"))
+
+    around = steps.filter("status is null")
+    if not around.isEmpty():
+        # Where such chains are now are exactly the names on cycles.
+        cycles = around.select("workspace", F.col("at").alias("name")).distinct()
+        lost = first.join(around.select(*_ENTRY), _ENTRY, "left_semi")
+        links = lost.join(cycles, _ENTRY, "left_semi").select("workspace", F.col("name").alias("u"), F.col("at").alias("v"))
+        ring = connected_components(links.filter("u != v"), ("workspace",))
+        length = ring.join(ring.groupBy("workspace", "component").agg(F.count("*").cast("int").alias("length")),
+                           ["workspace", "component"]).select("workspace", F.col("node").alias("at"), "length")
+        on_cycle = cycles.select(*_ENTRY, F.col("name").alias("at"), F.lit(0).alias("hops"), F.lit("cycle").alias("status"),
+                                 F.lit(None).cast("string").alias("image"))
+        entered = _followed(on_cycle.unionByName(lost.join(cycles, _ENTRY, "left_anti")))
+        found = found.unionByName(entered.join(length, ["workspace", "at"], "left").select(
+            *_ENTRY, "at", (F.col("hops") + F.coalesce("length", F.lit(1))).alias("hops"), "status", "image"))
+    return found.select(*_ENTRY, "status", F.col("hops").cast("int").alias("hops"), F.col("at").alias("target_name"), "image")

@@ -1,8 +1,8 @@
 """One function per job, each of the form ``(spark, data_dir) -> DataFrame``.
 
 These wire the readers in ``chatframes.sources`` to the operators in
-``chatframes.operators``.  Nothing is collected except the small blocked
-subtype list, which is size-checked before it is inlined.
+``chatframes.operators``.  Nothing is collected except the blocked subtype
+list, which is configuration.
 """
 
 from __future__ import annotations
@@ -15,12 +15,15 @@ from chatframes.operators import activity as A
 from chatframes.operators import directory as D
 from chatframes.operators import export as X
 from chatframes.operators import graph as G
+from chatframes.operators import influence as I
 from chatframes.operators import legacy as L
 from chatframes.operators import mentions as MN
 from chatframes.operators import messages as M
 from chatframes.operators import pages as P
 from chatframes.operators import sieve as S
 from chatframes.operators import team as T
+from chatframes.operators import threads as TH
+from chatframes.operators import transcripts as TR
 from chatframes.session import configure
 from chatframes.sources import fetch as FX
 from chatframes.sources import landed
@@ -45,6 +48,11 @@ def blocked(spark: SparkSession, data_dir: str) -> list[str]:
     return landed.blocked_set(table)
 
 
+def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return landed.read_reply_pages(spark, landed.table_path(data_dir, "reply_pages"))
+
+
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.current_users(pages(spark, data_dir, "user_pages"))
 
@@ -138,6 +146,19 @@ def inject_json_key(spark, data_dir):
     return out.select(*M.K, F.to_json("msg").alias("msg"))
 
 
+def thread_reply_messages(spark, data_dir):
+    return TH.thread_reply_messages(_replies(spark, data_dir), blocked(spark, data_dir))
+
+
+def thread_reply_gaps(spark, data_dir):
+    """Threads to fetch, or to fetch again: their listed replies against the landed ones."""
+    return TH.thread_reply_gaps(history(spark, data_dir), _replies(spark, data_dir))
+
+
+def channel_transcripts(spark, data_dir):
+    return TR.channel_transcripts(history(spark, data_dir), _users(spark, data_dir))
+
+
 # ---------------------------------------------------------------- mentions
 
 def mention_eligible(spark, data_dir):
@@ -371,6 +392,10 @@ def mention_graph_components(spark, data_dir):
     return G.mention_graph_components(mention_edges(spark, data_dir))
 
 
+def mention_influence(spark, data_dir):
+    return I.mention_influence(mention_edges(spark, data_dir))
+
+
 def approx_channel_authors(spark, data_dir):
     return A.approx_channel_authors(history(spark, data_dir))
 

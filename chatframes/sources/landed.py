@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,8 @@ CHANNEL_PAGE_SCHEMA = T.StructType([
 WORKSPACE_PAGE_SCHEMA = T.StructType(
     [f for f in CHANNEL_PAGE_SCHEMA.fields if f.name != "channel_id"])
 
+REPLY_PAGE_SCHEMA = T.StructType([*CHANNEL_PAGE_SCHEMA.fields, T.StructField("thread_ts", T.StringType())])
+
 BLOCKED_SUBTYPES_SCHEMA = T.StructType([
     T.StructField("subtype", T.StringType()),
     T.StructField("list_name", T.StringType()),
@@ -66,9 +68,28 @@ def read_page_table(spark: SparkSession, path: str, source: str) -> DataFrame:
     fetch target. ``place`` says where each row lies, so that jobs can choose
     rows by narrow columns and find their bodies again without shuffling them.
     """
-    df = spark.read.schema(page_schema(source)).parquet(path)
-    return to_unified(df.select("*", F.struct(
-        F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("place")), source)
+    return to_unified(_with_places(spark.read.schema(page_schema(source)).parquet(path)), source)
+
+
+def _with_places(files: DataFrame) -> DataFrame:
+    return files.select("*", F.struct(F.xxhash64("_metadata.file_path").alias("file"),
+                                      F.col("_metadata.row_index").alias("row")).alias("place"))
+
+
+def read_reply_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Thread-replies pages in unified layout.
+
+    A pull's target is a thread, so ``channel_id`` holds the channel and the
+    thread's time; ``thread_of_target`` takes them apart.
+    """
+    df = _with_places(spark.read.schema(REPLY_PAGE_SCHEMA).parquet(path))
+    return to_unified(df.withColumn("channel_id", F.concat("channel_id", F.lit("/"), "thread_ts")), "reply_pages")
+
+
+def thread_of_target(target: Column) -> tuple[Column, Column]:
+    """Channel id and thread time of a thread's fetch target."""
+    channel = F.substring_index(target, "/", 1)
+    return channel, F.substr(target, F.length(channel) + 2)
 
 
 def to_unified(df: DataFrame, source: str) -> DataFrame:

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
 from chatframes.operators import graph as G
+from chatframes.operators import influence as I
 from chatframes.operators import team as T
 from chatframes.plans import queries as Q
 
@@ -96,10 +101,47 @@ def test_alias_resolution_corner_cases(spark):
     rows += [("w", f"l{i}", f"alias:l{i + 1}") for i in range(9)] + [("w", "l9", "https://x/l.png")]
     emoji = spark.createDataFrame(rows, "workspace string, name string, image string")
     got = {(r.workspace, r.name): (r.status, r.hops, r.target_name, r.image)
-           for r in T.emoji_alias_resolution(emoji, checkpoint_every=2).collect()}
+           for r in T.emoji_alias_resolution(emoji).collect()}
     assert got == resolve_by_walking(rows)
 
 
+def test_a_thousand_aliases_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    checkpoint = type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, *a: rounds.append(1) or checkpoint(df, *a))
+    names = spark.range(1001).select(F.lit("w").alias("workspace"), F.concat(F.lit("e"), "id").alias("name"), F.when(
+        F.col("id") < 1000, F.concat(F.lit("alias:e"), F.col("id") + 1)).otherwise("https://x/e.png").alias("image"))
+    got = {r.name: tuple(r)[2:] for r in T.emoji_alias_resolution(names).collect()}
+    assert got["e0"] == ("alias", 1000, "e1000", "https://x/e.png") and got["e999"][1] == 1 and len(got) == 1001
+    assert len(rounds) <= 13
+
+
+def exact_influence(edges: list[tuple[str, str, int]]) -> dict[str, float]:
+    nodes = sorted({x for u, v, _ in edges for x in (u, v)})
+    passed = np.zeros((len(nodes), len(nodes)))
+    for u, v, weight in edges:
+        passed[nodes.index(v), nodes.index(u)] += weight
+    out = passed.sum(0)
+    passed = np.where(out > 0, passed / np.where(out > 0, out, 1), 1 / len(nodes))
+    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * passed, np.full(len(nodes), 0.15 / len(nodes)))))
+
+
+def test_influence_is_within_a_thousandth_of_the_solution(spark, sf0001):
+    rings = [("ring", f"r{i}", f"r{(i + 1) % 7}", 1 + i) for i in range(7)]
+    star = [("star", f"s{i}", "hub", 3) for i in range(40)] + [("star", "hub", "s0", 1), ("star", "s0", "s0", 99)]
+    chain = [("chain", f"c{i}", f"c{i + 1}", 2) for i in range(12)]
+    landed = [(r.workspace, r.author, r.mentioned, r.mentions) for r in Q.mention_edges(spark, sf0001).collect()]
+    edges = rings + star + chain + landed
+    got = I.mention_influence(spark.createDataFrame(edges, "workspace string, author string, mentioned string, mentions long"))
+    scores: dict[str, dict[str, float]] = {}
+    for r in got.collect():
+        scores.setdefault(r.workspace, {})[r.user_id] = r.score
+    for workspace in {e[0] for e in edges}:
+        exact = exact_influence([e[1:] for e in edges if e[0] == workspace and e[1] != e[2]])
+        assert scores[workspace] == pytest.approx(exact, rel=1e-3)
+        assert sum(scores[workspace].values()) == pytest.approx(1)
+
+
 def test_approx_channel_authors_bounds(spark, sf001):
     from pyspark.sql import functions as F
     from chatframes.operators import activity as A
