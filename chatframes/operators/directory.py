@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatframes.functions import json_fields as J
+from chatframes.operators.messages import K
 from chatframes.operators.pages import accepted_page_rows
 from chatframes.operators.records import (
     apply_on_error, explode_objects, first_failure, latest_per_key)
@@ -69,6 +70,7 @@ def user_records(pages: DataFrame, accepted: bool = False) -> DataFrame:
         J.bool_at(F.col("rec"), "$.is_bot").alias("is_bot"),
         *[F.coalesce(J.bool_at(F.col("rec"), f"$.{f}"), F.lit(False)).alias(f)
           for f in ("is_admin", "is_owner", "is_primary_owner")],
+        J.string_at(F.col("rec"), "$.profile.bot_id").alias("profile_bot_id"),
         *[J.string_or(F.col("rec"), f"$.{f}", "").alias(f) for f in ("bot_id", "user")],
         *[J.string_or(F.col("rec"), f"$.profile.{f}", "").alias(f) for f in USER_PROFILE_FIELDS],
         first_failure(checks).alias("error"))
@@ -106,6 +108,21 @@ def current_users(pages: DataFrame) -> DataFrame:
     return latest_per_key(valid_users(pages), RECORD_KEY, RECORD_ORDER)
 
 
+def bot_directory_join(bot_messages: DataFrame, pages: DataFrame) -> DataFrame:
+    """Bot messages with the bot user behind them, matched by the bot id of the user's profile.
+
+    Of several bot users with one bot id, the one listed last counts. There are few
+    of them for each workspace, so only narrow rows of both sides meet.
+    """
+    bots = latest_per_key(
+        valid_users(pages).filter(F.col("is_bot") & (F.col("profile_bot_id") != "")).select(
+            "workspace", F.col("profile_bot_id").alias("bot_id"), *RECORD_ORDER,
+            F.struct(F.col("id").alias("bot_user_id"), F.col("name").alias("bot_name"), "real_name", "deleted").alias("bot")),
+        ["workspace", "bot_id"], RECORD_ORDER).select("workspace", "bot_id", "bot")
+    return bot_messages.select(*K, "ts", "username", "bot_id").join(bots, ["workspace", "bot_id"], "left").select(
+        *K, "ts", "username", "bot_id", F.col("bot").isNotNull().alias("known"), "bot.*")
+
+
 def user_directory_upsert(pages: DataFrame) -> DataFrame:
     return current_users(pages).select(
         "workspace", "id", "team_id", "name", "real_name", "display_name", "email",

@@ -26,9 +26,10 @@ MISSING_SUBTYPE = "empty-message-subtype"
 MISSING_TEXT = "empty-text"
 MISSING_TS = "empty-timestamp"
 MISSING_COMMENT_USER = "empty-file_user_comment"
+MISSING_FILE_ID = "empty-file-id"
 FILE_STRING_FIELDS = [
     # (output column, JSON key under file, stand-in)
-    ("file_id", "id", "empty-file-id"),
+    ("file_id", "id", MISSING_FILE_ID),
     ("name", "name", "empty-file-name"),
     ("title", "title", "empty-file-title"),
     ("filetype", "filetype", "empty-file-type"),
@@ -181,7 +182,7 @@ def message_flags(messages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- files
 
 def file_id() -> Column:
-    return J.string_or(F.col("msg"), "$.file.id", "empty-file-id")
+    return J.string_or(F.col("msg"), "$.file.id", MISSING_FILE_ID)
 
 
 def message_files(messages: DataFrame) -> DataFrame:

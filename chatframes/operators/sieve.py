@@ -138,6 +138,10 @@ def comment_ref() -> Column:
     )).otherwise(F.lit(None).cast(REF_TYPE)).alias("ref")
 
 
+# Groups that a channel's shares without a file id are dealt into.
+UNNAMED_GROUPS = 64
+
+
 def _scope_keys(scope: str) -> list[str]:
     if scope not in ("channel", "page"):
         raise ValueError("scope must be 'channel' or 'page'")
@@ -166,20 +170,25 @@ def _attach_comments(rows: DataFrame, scope: str) -> DataFrame:
     buffer spills, so a large group does not have to fit in memory.
     """
     keys = _scope_keys(scope)
-    group = (Window.partitionBy(*keys, "file_id").orderBy("page_no", "pos")
+    # Shares without a file id all have the same stand-in. They are dealt into groups of their
+    # own, and a comment that names the stand-in goes to each of them.
+    unnamed = F.col("file_id") == M.MISSING_FILE_ID
+    own = F.pmod(F.xxhash64("page_no", "pos"), F.lit(UNNAMED_GROUPS)).cast("int")
+    part = F.explode(F.when(unnamed & F.col("is_share"), F.array(own))
+                     .when(unnamed, F.sequence(F.lit(0), F.lit(UNNAMED_GROUPS - 1))).otherwise(F.array(F.lit(0))))
+    group = (Window.partitionBy(*keys, "file_id", "part").orderBy("page_no", "pos")
              .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     listed = F.collect_list(F.when(~F.col("is_share"), F.col("ref"))).over(group)
-    return (rows.withColumn("comments", listed)
-            .filter(F.col("is_share")).drop("is_share", "ref"))
+    return (rows.withColumn("part", part).withColumn("comments", listed)
+            .filter(F.col("is_share")).drop("is_share", "ref", "part"))
 
 
 def share_comments(messages: DataFrame, scope: str = "channel") -> DataFrame:
     """Attach to each qualifying share the comments on the same file.
 
     ``scope="channel"`` matches comments anywhere in the same channel;
-    ``scope="page"`` only on the same landed page.  Comments are grouped per
-    file (with map-side partial aggregation) and ordered by (page_no, pos),
-    so the join yields exactly one row per share.
+    ``scope="page"`` only on the same landed page.  Comments come in order of
+    (page_no, pos), and there is exactly one row per share.
     """
     out = _attach_comments(_share_and_comment_rows(messages, {}), scope)
     return out.select(*K, "file_id", F.size("comments").cast("int").alias("comment_count"),

@@ -15,6 +15,7 @@ from chatframes.operators import activity as A
 from chatframes.operators import directory as D
 from chatframes.operators import export as X
 from chatframes.operators import graph as G
+from chatframes.operators import groups as GR
 from chatframes.operators import influence as I
 from chatframes.operators import legacy as L
 from chatframes.operators import mentions as MN
@@ -155,6 +156,15 @@ def thread_reply_gaps(spark, data_dir):
     return TH.thread_reply_gaps(history(spark, data_dir), _replies(spark, data_dir))
 
 
+def group_mention_members(spark, data_dir):
+    return GR.group_mention_members(history(spark, data_dir), _replies(spark, data_dir),
+                                    pages(spark, data_dir, "group_pages"), blocked(spark, data_dir))
+
+
+def bot_directory_join(spark, data_dir):
+    return D.bot_directory_join(bot_messages(spark, data_dir), pages(spark, data_dir, "user_pages"))
+
+
 def channel_transcripts(spark, data_dir):
     return TR.channel_transcripts(history(spark, data_dir), _users(spark, data_dir))
 

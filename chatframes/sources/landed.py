@@ -57,7 +57,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def page_schema(source: str) -> T.StructType:
-    return CHANNEL_PAGE_SCHEMA if PAGE_TABLES[source] else WORKSPACE_PAGE_SCHEMA
+    return CHANNEL_PAGE_SCHEMA if PAGE_TABLES.get(source) else WORKSPACE_PAGE_SCHEMA
 
 
 def read_page_table(spark: SparkSession, path: str, source: str) -> DataFrame:

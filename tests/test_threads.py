@@ -112,3 +112,45 @@ def test_inserted_names_are_not_searched(spark):
     lines = channel_transcripts(M.with_message_fields(rows.withColumn("msg", doc)), users).collect()
     assert {r.pos: r.line for r in lines} == {0: "@<@U2>@Two $1 \\ and @U3!", 1: "<@U1", 2: "", 3: "a @Two $1 \\"}
     assert {r.author for r in lines} == {"Two $1 \\"} and {r.pos: r.line_no for r in lines} == {3: 1, 2: 2, 1: 3, 0: 4}
+
+
+def test_group_mentions(spark, odd_dir):
+    pattern = re.compile(r"<!subteam\^([A-Za-z0-9]+)(?:\|[^>]*)?>")
+    blocked = {b.strip() for b in pq.read_table(f"{odd_dir}/blocked_subtypes.parquet")["subtype"].to_pylist()}
+    expected = []
+    for source, table, target in (("history", "history_pages", ["workspace", "channel_id"]),
+                                  ("reply", "reply_pages", ["workspace", "channel_id", "thread_ts"])):
+        for key, page_no, pos, m in landed_messages(odd_dir, table, target):
+            thread = (*key, "")[2]
+            if text_of(m, "subtype") not in blocked and (source == "history" or text_of(m, "ts") != thread):
+                expected += [(source, *key[:2], thread, page_no, pos, n, group)
+                             for n, group in enumerate(pattern.findall(text_of(m, "text", "")))]
+    got = Q.group_mention_members(spark, odd_dir)
+    assert expected
+    assert_same_rows(spark_rows(got, got.columns[:8]), expected, "group mentions")
+    groups = {}
+    for row in sorted(pq.read_table(f"{odd_dir}/group_pages.parquet").to_pylist(), key=lambda r: r["fetched_at"], reverse=True):
+        if row["status"] == 200 and row["body"] and row["body"].endswith("}"):
+            for g in json.loads(row["body"]).get("usergroups", []):
+                groups[row["workspace"], g["id"]] = (g.get("handle"), sorted({u for u in g.get("users") or [] if isinstance(u, str)}))
+    rows = got.collect()
+    assert {r.known for r in rows} == {True, False}
+    for r in rows:
+        assert (r.handle, r.members) == groups.get((r.workspace, r.group_id), (None, []))
+
+
+def test_bots_are_named_by_their_profile(spark, sf001):
+    rows = Q.bot_directory_join(spark, sf001).collect()
+    assert len(rows) == Q.bot_messages(spark, sf001).count() and any(r.known for r in rows)
+    bots = {}
+    for row in pq.read_table(f"{sf001}/user_pages.parquet").to_pylist():
+        if row["status"] == 200 and row["body"] and row["body"].endswith("}"):
+            for u in json.loads(row["body"]).get("members", []):
+                if u.get("is_bot") is True and isinstance(u.get("profile"), dict) and u["profile"].get("bot_id"):
+                    bots.setdefault((row["workspace"], u["profile"]["bot_id"]), set()).add((u["id"], u["name"]))
+    for r in rows:
+        assert r.known == (r.bot_user_id is not None)
+        if r.known:
+            assert (r.bot_user_id, r.bot_name) in bots[r.workspace, r.bot_id]
+        else:
+            assert (r.workspace, r.bot_id) not in bots
