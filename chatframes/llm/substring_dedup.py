@@ -5,7 +5,7 @@ Wherever a passage of full length is repeated, it covers one whole block of
 the document that has it first, so looking up every rolling window of block
 length in the index of blocks finds an anchor in each repeat. Around the
 anchors, hits are extended: all full-length windows that cover one are
-compared exactly, and the union of those that repeat is the maximal repeat.
+compared by a 64-bit hash, and the union of those that repeat is the maximal repeat.
 
 Documents are never compared in pairs. Windows travel as packed arrays of
 codes, dealt by hash, so a passage in a third of all documents costs one code
