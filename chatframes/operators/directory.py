@@ -167,6 +167,8 @@ def channel_records(pages: DataFrame, accepted: bool = False) -> DataFrame:
         J.strings_of(J.array_at(F.col("rec"), "$.previous_names")).alias("previous_names"),
         J.string_at(F.col("rec"), "$.topic.value").alias("topic"),
         J.string_at(F.col("rec"), "$.purpose.value").alias("purpose"),
+        *[F.struct(J.string_at(F.col("rec"), f"$.{f}.value").alias("value"), J.string_at(F.col("rec"), f"$.{f}.creator").alias("creator"),
+                   J.int_at(F.col("rec"), f"$.{f}.last_set").alias("last_set")).alias(f"{f}_record") for f in ("topic", "purpose")],
         first_failure(checks).alias("error"))
 
 

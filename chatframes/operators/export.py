@@ -1,4 +1,4 @@
-"""JSON exports of file and user records."""
+"""JSON exports of file, user and channel records, and of error answers."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatframes.operators import messages as M
-from chatframes.operators.directory import USER_COLUMNS, user_directory_load
+from chatframes.operators.directory import USER_COLUMNS, user_directory_load, valid_channels
+from chatframes.operators.pages import page_envelopes
 from chatframes.operators.sieve import is_share
 
 FILE_EXPORT_KEYS = ["filetype", "id", "title", "url_private", "external_type", "timestamp",
@@ -52,6 +53,35 @@ def user_page_envelopes(users_json: DataFrame, envelopes: DataFrame) -> DataFram
     return grouped.select("workspace", "page_no", body.alias("json"))
 
 
+CHANNEL_EXPORT_KEYS = ["id", "name", "is_channel", "created", "creator", "is_archived", "is_general", "name_normalized", "is_shared",
+                       "is_org_shared", "is_member", "is_private", "is_mpim", "members", "previous_names", "num_members"]
+
+
+def export_channels_json(pages: DataFrame) -> DataFrame:
+    """Decoded channel records as JSON objects, with topic and purpose as objects of their own."""
+    record = F.struct(*CHANNEL_EXPORT_KEYS, F.col("topic_record").alias("topic"), F.col("purpose_record").alias("purpose"))
+    return valid_channels(pages).select("workspace", "page_no", "pos", F.to_json(record).alias("json"))
+
+
+def channel_page_envelopes(channels_json: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Regroup exported channels into one listing envelope per accepted page.
+
+    ``envelopes`` has the ``next_cursor`` of each page, null where the page had none. Pages
+    without a valid record get an empty list. A list is bounded by the page size.
+    """
+    lists = channels_json.groupBy("workspace", "page_no").agg(F.sort_array(F.collect_list(F.struct("pos", "json"))).alias("rows"))
+    channels = F.coalesce(F.array_join(F.transform("rows", lambda r: r["json"]), ","), F.lit(""))
+    cursor = F.when(F.col("next_cursor").isNotNull(), F.to_json(F.struct("next_cursor")))
+    return envelopes.join(lists, ["workspace", "page_no"], "left").select("workspace", "page_no", F.concat(
+        F.lit('{"ok":true,"channels":['), channels, F.lit('],"response_metadata":'), F.coalesce(cursor, F.lit("null")), F.lit("}")).alias("json"))
+
+
+def export_errors_json(pages: DataFrame) -> DataFrame:
+    """Error answers of all endpoints, whatever their HTTP status, with their ``ok`` and ``error``."""
+    answers = page_envelopes(pages).filter(F.col("ok").isNotNull() & F.col("error").isNotNull())
+    return answers.select("source", "page_id", "workspace", F.to_json(F.struct("ok", "error")).alias("json"))
+
+
 def to_json_lines(df: DataFrame, keys: list[str], columns: list[str] | None = None,
                   write_nulls: bool = True) -> DataFrame:
     """Any decoded table as (keys..., json) with one flat object per row.

@@ -20,7 +20,8 @@ from chatframes.operators import pages as P
 from chatframes.operators import sieve as S
 from chatframes.operators import store
 from chatframes.operators import team as T
-from chatframes.plans.queries import STORE_KEY, STORE_ORDER, blocked, message_store_rows, pages
+from chatframes.plans.queries import (
+    STORE_KEY, STORE_ORDER, blocked, channel_transcripts, message_store_rows, pages, reply_pages, thread_reply_messages)
 from chatframes.session import configure
 
 
@@ -111,6 +112,28 @@ def export_users_json(spark: SparkSession, data_dir: str, path: str,
     out.select("json").write.mode("overwrite").text(path)
 
 
+def export_channels_json(spark: SparkSession, data_dir: str, path: str, envelopes: bool = False) -> None:
+    """Decoded channels as JSON lines, or regrouped into one listing per page."""
+    landed = pages(spark, data_dir, "channel_pages")
+    out = X.export_channels_json(landed)
+    if envelopes:
+        out = X.channel_page_envelopes(out, P.page_envelopes(P.accepted_page_rows(landed)))
+    out.select("json").write.mode("overwrite").text(path)
+
+
+def write_thread_replies(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """The replies of all landed threads, and a quarantine of reply pages that can't be read."""
+    _write(thread_reply_messages(spark, data_dir), f"{out_dir}/thread_replies", ["workspace"])
+    _write(P.unparsable_accepted(reply_pages(spark, data_dir)), f"{out_dir}/quarantine/thread_replies")
+
+
+def write_transcripts(spark: SparkSession, data_dir: str, path: str) -> None:
+    """One folder per channel with its lines in order, also across files."""
+    lines = channel_transcripts(spark, data_dir)
+    order = ["workspace", "channel_id", "line_no"]
+    _write(lines.repartitionByRange(*order).sortWithinPartitions(*order), path, order[:2])
+
+
 MESSAGE_STORE = store.StoreKind(lambda rows: message_store_rows(M.explode_messages(rows)), STORE_KEY, STORE_ORDER)
 USER_STORE = store.StoreKind(lambda rows: D.valid_users(rows, accepted=True), D.RECORD_KEY, D.RECORD_ORDER)
 CHANNEL_STORE = store.StoreKind(lambda rows: D.valid_channels(rows, accepted=True), D.RECORD_KEY, D.RECORD_ORDER)

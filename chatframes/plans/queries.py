@@ -49,7 +49,7 @@ def blocked(spark: SparkSession, data_dir: str) -> list[str]:
     return landed.blocked_set(table)
 
 
-def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
+def reply_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     return landed.read_reply_pages(spark, landed.table_path(data_dir, "reply_pages"))
 
@@ -132,7 +132,7 @@ def comment_reactions(spark, data_dir):
     return M.comment_reactions(history(spark, data_dir))
 
 
-def message_replies(spark, data_dir):
+def messagereply_pages(spark, data_dir):
     return M.message_replies(history(spark, data_dir))
 
 
@@ -148,16 +148,16 @@ def inject_json_key(spark, data_dir):
 
 
 def thread_reply_messages(spark, data_dir):
-    return TH.thread_reply_messages(_replies(spark, data_dir), blocked(spark, data_dir))
+    return TH.thread_reply_messages(reply_pages(spark, data_dir), blocked(spark, data_dir))
 
 
 def thread_reply_gaps(spark, data_dir):
     """Threads to fetch, or to fetch again: their listed replies against the landed ones."""
-    return TH.thread_reply_gaps(history(spark, data_dir), _replies(spark, data_dir))
+    return TH.thread_reply_gaps(history(spark, data_dir), reply_pages(spark, data_dir))
 
 
 def group_mention_members(spark, data_dir):
-    return GR.group_mention_members(history(spark, data_dir), _replies(spark, data_dir),
+    return GR.group_mention_members(history(spark, data_dir), reply_pages(spark, data_dir),
                                     pages(spark, data_dir, "group_pages"), blocked(spark, data_dir))
 
 
@@ -307,6 +307,14 @@ def export_users_json(spark, data_dir):
     return X.export_users_json(pages(spark, data_dir, "user_pages"))
 
 
+def export_channels_json(spark, data_dir):
+    return X.export_channels_json(pages(spark, data_dir, "channel_pages"))
+
+
+def export_errors_json(spark, data_dir):
+    return X.export_errors_json(pages(spark, data_dir))
+
+
 # ---------------------------------------------------------------- activity
 
 def user_activity(spark, data_dir):

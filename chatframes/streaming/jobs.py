@@ -27,9 +27,12 @@ from chatframes.operators.records import latest_per_key
 from chatframes.sources.landed import CHANNEL_PAGE_SCHEMA, to_unified
 from chatframes.streaming.ledger import PageLedger, read_batches, write_batch
 
+# Files that a micro-batch takes at most, so that a backlog isn't one batch.
+FILES_A_BATCH = 1000
+
 
 def history_page_stream(spark: SparkSession, folder: str, glob: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = FILES_A_BATCH) -> DataFrame:
     """A file stream of landed history page rows in the unified page layout."""
     reader = spark.readStream.schema(CHANNEL_PAGE_SCHEMA)
     if glob:

@@ -68,3 +68,41 @@ def test_user_dimension_merge_twice_changes_nothing(spark, sf001, scratch_dir):
     assert_same_rows(spark_rows(second, cols), rows1, "user dimension rerun")
     want = Q.user_directory_upsert(spark, sf001)
     assert_same_rows(spark_rows(second, want.columns), spark_rows(want, want.columns), "dimension")
+
+
+def test_exported_channels_decode_to_the_same_records(spark, odd_dir, scratch_dir):
+    from pyspark.sql import functions as F
+    O.export_channels_json(spark, odd_dir, f"{scratch_dir}/envelopes", envelopes=True)
+    want = Q.channel_directory_load(spark, odd_dir)
+    bodies = spark.read.text(f"{scratch_dir}/envelopes").collect()
+    assert all(set(json.loads(b.value)) == {"ok", "channels", "response_metadata"} for b in bodies)
+    landed = spark.createDataFrame([(k, b.value) for k, b in enumerate(bodies)], "page_id long, body string").select(
+        "page_id", F.lit("w").alias("workspace"), F.col("page_id").cast("int").alias("page_no"), F.lit("").alias("cursor"),
+        F.lit(200).alias("status"), F.current_timestamp().alias("fetched_at"), "body")
+    landed.write.parquet(f"{scratch_dir}/again/channel_pages.parquet")
+    again = Q.channel_directory_load(spark, f"{scratch_dir}/again")
+    columns = [c for c in want.columns if c not in ("workspace", "page_no", "pos")]
+    assert_same_rows(spark_rows(again, columns), spark_rows(want, columns), "channels")
+    assert len(json.loads(Q.export_channels_json(spark, odd_dir).first().json)) == 18
+
+
+def test_error_answers(spark, odd_dir):
+    expected = set()
+    for name in ("history_pages", "legacy_pages", "channel_pages", "user_pages", "team_pages", "emoji_pages"):
+        for row in pq.read_table(os.path.join(odd_dir, f"{name}.parquet")).to_pylist():
+            try:
+                body = json.loads(row["body"])
+            except (TypeError, ValueError):
+                continue
+            if isinstance(body, dict) and isinstance(body.get("ok"), bool) and isinstance(body.get("error"), str):
+                expected.add((name, row["page_id"], row["workspace"], json.dumps({"error": body["error"], "ok": body["ok"]})))
+    got = Q.export_errors_json(spark, odd_dir)
+    assert expected
+    assert_same_rows(spark_rows(got, got.columns, {"json"}), list(expected), "errors")
+
+
+def test_transcripts_and_replies_are_written(spark, sf0001, scratch_dir):
+    O.write_transcripts(spark, sf0001, f"{scratch_dir}/lines")
+    assert spark.read.parquet(f"{scratch_dir}/lines").count() == Q.channel_transcripts(spark, sf0001).count() > 0
+    O.write_thread_replies(spark, sf0001, scratch_dir)
+    assert spark.read.parquet(f"{scratch_dir}/thread_replies").count() == Q.thread_reply_messages(spark, sf0001).count() > 0

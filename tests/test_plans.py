@@ -19,7 +19,7 @@ FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
 JOBS = [name for name in dir(Q)
         if not name.startswith("_") and callable(getattr(Q, name))
         and getattr(getattr(Q, name), "__module__", "") == Q.__name__
-        and name not in {"pages", "history", "blocked", "message_store_rows"}]
+        and name not in {"pages", "reply_pages", "history", "blocked", "message_store_rows"}]
 
 
 def executed_plan(df) -> str:
