@@ -6,6 +6,10 @@ than prose; keys, encoded files and noise barely compress. Ratios rise with
 length, because a longer text offers more to refer back to, so each length has
 its own band. Fixed chunks are judged too, so that a long document can't hide
 a large bad part behind a good rest.
+
+UTF-8 spends two or three bytes on a letter of most scripts, and the extra ones
+compress well. Letters of alphabets are therefore measured as one byte each, so
+that the same bands suit them all.
 """
 
 from __future__ import annotations
@@ -19,11 +23,11 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from chatframes.llm.text_map import covered, map_texts, text_bytes, window_hashes, word_hashes
+from chatframes.llm.text_map import covered, free_name, map_texts, text_bytes, window_hashes, word_hashes
 
 
 class Band(NamedTuple):
-    """Accepted ratios for texts of at least ``min_bytes`` bytes."""
+    """Accepted ratios for texts of at least ``min_bytes`` bytes, with one for each letter."""
     min_bytes: int
     lowest: float
     highest: float
@@ -64,6 +68,24 @@ def repeated_words(words: list[bytes], size: int = REPEAT_WORDS) -> int:
     return int(covered(starts[same], size, len(words)).sum())
 
 
+def one_byte_letters(text: bytes) -> bytes:
+    """The text with one byte for each character below U+3000, as in a code page.
+
+    Beyond ASCII that byte holds the place within 128 neighbouring characters, which is
+    where an alphabet lies. Ideographs, syllables and emoji keep their UTF-8 bytes.
+    """
+    if text.isascii():
+        return text
+    data = np.frombuffer(text, np.uint8)
+    first = np.flatnonzero((data >= 0xC2) & (data <= 0xE2))
+    last = first + 1 + (data[first] >= 0xE0)
+    first, last = first[last < len(data)], last[last < len(data)]
+    short, kept = data.copy(), np.ones(len(data), bool)
+    short[last] = 0x80 | (data[last - 1] & 1) << 6 | data[last] & 0x3F
+    kept[first] = kept[last - 1] = False
+    return short[kept].tobytes()
+
+
 def _bad_bytes(text: bytes, press: zstandard.ZstdCompressor) -> int:
     """How many bytes lie in chunks outside their band.
 
@@ -87,6 +109,7 @@ def judge(text: bytes, bands: tuple[Band, ...] = BANDS) -> tuple:
     repeated = repeated_words(words)
     base_failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * len(words)
 
+    text = one_byte_letters(text)
     press = zstandard.ZstdCompressor(level=3, write_content_size=False)
     ratio = len(text) / len(press.compress(text))
     bad = _bad_bytes(text, press) / max(1, len(text))
@@ -116,4 +139,4 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
             kept = pa.array([judge(x.as_py())[-1] for x in batch.column(len(names))], pa.bool_())
             yield pa.RecordBatch.from_arrays(batch.columns[:-1], names=names).filter(kept)
 
-    return docs.select("*", text_bytes().alias("_text_bytes")).mapInArrow(run, docs.schema)
+    return docs.select("*", text_bytes().alias(free_name(docs, "_text_bytes"))).mapInArrow(run, docs.schema)

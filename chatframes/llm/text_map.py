@@ -25,6 +25,14 @@ def text_bytes(column: str | Column = "text") -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as make it differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def map_texts(df: DataFrame, keep: list[str], fn: Callable[[bytes], tuple],
               columns: str, text: str = "text") -> DataFrame:
     """``keep`` columns of every row, followed by what ``fn`` returns for its text.
