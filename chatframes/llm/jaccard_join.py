@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatframes.llm.blocks import block_pairs, sorted_runs
-from chatframes.llm.text_map import map_texts, mix, window_hashes, word_hashes
+from chatframes.llm.text_map import free_name, map_texts, mix, window_hashes, word_hashes
 from chatframes.operators.graph import connected_components
 from chatframes.session import checkpoint_root
 
@@ -220,8 +220,9 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     text = F.xxhash64("text")
     # An id made from the text is the same for its copies, and above usual ids.
     made = F.lit(1 << 62) + text.bitwiseAND(F.lit((1 << 62) - 1))
-    rows = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), made), "_text": text})
-    copies = similar_groups(rows.select(F.col("_id").alias("doc_id"), "text")).groupBy(
-        F.col("doc_id").alias("_id")).agg(F.bool_and(F.col("doc_id") != F.col("class_id")).alias("copy"))
-    return (rows.join(copies.filter("copy").select("_id"), "_id", "left_anti")
-            .dropDuplicates(["_id", "_text"]).select(*docs.columns))
+    row_id, row_text = free_name(docs, "_id"), free_name(docs, "_text")
+    rows = docs.withColumns({row_id: F.coalesce(F.col("doc_id").cast("long"), made), row_text: text})
+    copies = similar_groups(rows.select(F.col(row_id).alias("doc_id"), "text")).groupBy(
+        F.col("doc_id").alias(row_id)).agg(F.bool_and(F.col("doc_id") != F.col("class_id")).alias("copy"))
+    return (rows.join(copies.filter("copy").select(row_id), row_id, "left_anti")
+            .dropDuplicates([row_id, row_text]).select(*docs.columns))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatframes.llm.text_map import text_bytes
+from chatframes.llm.text_map import free_name, text_bytes
 
 CAPACITY = 1024
 GROUP_DOCUMENTS = 10_000
@@ -131,16 +131,17 @@ def pack(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> DataFrame:
     passed on.
     """
     names = [c for c in pieces.columns if c not in ("group_key", "sequence_id", "offset")]
-    dealt = pieces.select(*names, F.pmod(F.xxhash64("group_key", F.lit(1)), F.lit(groups)).alias("_group"))
+    group = free_name(pieces, "_group")
+    dealt = pieces.select(*names, F.pmod(F.xxhash64("group_key", F.lit(1)), F.lit(groups)).alias(group))
     schema = dealt.select(*names, F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([(k, "ascending") for k in ("doc_id", "start")])
         bins, offsets = first_fit_decreasing(table["length"].to_numpy(), capacity)
-        bins += table["_group"][0].as_py() << 32
+        bins += table[group][0].as_py() << 32
         return table.select(names).append_column("sequence_id", pa.array(bins)).append_column("offset", pa.array(offsets))
 
-    return dealt.groupBy("_group").applyInArrow(run, schema)
+    return dealt.groupBy(group).applyInArrow(run, schema)
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, with_ids: bool = True) -> DataFrame:

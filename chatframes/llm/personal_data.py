@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatframes.llm.text_map import map_texts, text_bytes, window_hashes, word_hashes
+from chatframes.llm.text_map import free_name, map_texts, text_bytes, window_hashes, word_hashes
 from chatframes.session import checkpoint_root
 
 KINDS = ("email", "ip", "card", "phone")
@@ -264,8 +264,9 @@ def sanitise(docs: DataFrame) -> DataFrame:
 
     Texts without personal data are unchanged; null texts stay null.
     """
-    spans = personal_data(docs).select("text_key", F.concat("identifiers", "terms").alias("_spans")).filter(
-        F.size("_spans") > 0).dropDuplicates(["text_key"]).withColumnRenamed("text_key", "_key")
+    key, found = free_name(docs, "_key"), free_name(docs, "_spans")
+    spans = personal_data(docs).select(F.col("text_key").alias(key), F.concat("identifiers", "terms").alias(found)).filter(
+        F.size(found) > 0).dropDuplicates([key])
     names, at = docs.columns, docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,5 +276,5 @@ def sanitise(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:at], pa.array(texts, pa.string()), *batch.columns[at + 1:-1]], names=names)
 
-    return (docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(spans, "_key", "left")
-            .select(*names, "_spans").mapInArrow(run, docs.schema))
+    return (docs.withColumn(key, F.xxhash64("doc_id", "text")).join(spans, key, "left")
+            .select(*names, found).mapInArrow(run, docs.schema))

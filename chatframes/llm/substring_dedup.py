@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chatframes.llm.text_map import covered, mix, text_bytes, window_hashes, word_hashes
+from chatframes.llm.text_map import covered, free_name, mix, text_bytes, window_hashes, word_hashes
 
 PASSAGE_WORDS = 50
 _FLUSH_WINDOWS = 1_000_000
@@ -244,6 +244,7 @@ def remove_repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> Dat
     if dict(docs.dtypes)["doc_id"] != "bigint":
         docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     names, block = docs.columns, words // 2
+    found, cut = free_name(docs, "_hits"), free_name(docs, "_repeats")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     known = docs.filter(F.col("doc_id").isNotNull())
 
@@ -251,18 +252,19 @@ def remove_repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> Dat
         _emit_blocks(buckets, block, words), "bucket int, ids binary, counts binary, codes binary, probe boolean")
     hits = (windows.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "probe")
             .mapInArrow(_probe, "doc_id long, code long")
-            .groupBy("doc_id").agg(F.collect_set("code").alias("_hits")))
+            .groupBy("doc_id").agg(F.collect_set("code").alias(found)))
     # All columns go along, so that the same shuffle of texts serves the last join too.
     anchored = known.join(hits, "doc_id")
     passages = anchored.mapInArrow(
-        _emit_passages(buckets, block, words, ["doc_id", "text", "_hits"]), "bucket int, doc_id long, passages binary")
+        _emit_passages(buckets, block, words, ["doc_id", "text", found]), "bucket int, doc_id long, passages binary")
     repeats = (passages.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "doc_id")
                .mapInArrow(_repeated(buckets), "bucket int, ids binary, counts binary, passages binary")
-               .repartitionById(buckets, "bucket").mapInArrow(_by_document, "doc_id long, _repeats binary"))
+               .repartitionById(buckets, "bucket").mapInArrow(_by_document, "doc_id long, _repeats binary")
+               .withColumnRenamed("_repeats", cut))
 
     schema = StructType(known.schema.fields).add("n_words", "long").add("n_removed", "long")
     none = F.lit(None).cast("binary")
     lost = docs.filter(F.col("doc_id").isNull())
-    return (known.join(repeats, "doc_id", "left").select(*names, "_repeats")
-            .unionByName(lost.select(*names, none.alias("_repeats")))
+    return (known.join(repeats, "doc_id", "left").select(*names, cut)
+            .unionByName(lost.select(*names, none.alias(cut)))
             .mapInArrow(_cut(words, names), schema))
