@@ -185,16 +185,22 @@ def file_id() -> Column:
     return J.string_or(F.col("msg"), "$.file.id", MISSING_FILE_ID)
 
 
+def file_columns() -> dict[str, Column]:
+    """Metadata of a message's file, with stand-ins for missing values."""
+    msg = F.col("msg")
+    return {
+        **{name: J.string_or(msg, f"$.file.{key}", default) for name, key, default in FILE_STRING_FIELDS},
+        **{t: J.string_at(msg, f"$.file.{t}") for t in FILE_THUMBS},
+        "timestamp": F.coalesce(J.int_at(msg, "$.file.timestamp"), F.lit(0)),
+        "created": F.coalesce(J.int_at(msg, "$.file.created"), F.lit(0)),
+        "is_external": F.coalesce(J.bool_at(msg, "$.file.is_external"), F.lit(False)),
+    }
+
+
 def message_files(messages: DataFrame) -> DataFrame:
     """File metadata for every message carrying a ``file`` object."""
-    cols = [J.string_or(F.col("msg"), f"$.file.{key}", default).alias(name)
-            for name, key, default in FILE_STRING_FIELDS]
-    thumbs = [J.string_at(F.col("msg"), f"$.file.{t}").alias(t) for t in FILE_THUMBS]
     return messages.filter(J.is_object(F.col("msg"), "$.file")).select(
-        *K, *cols, *thumbs,
-        F.coalesce(J.int_at(F.col("msg"), "$.file.timestamp"), F.lit(0)).alias("timestamp"),
-        F.coalesce(J.int_at(F.col("msg"), "$.file.created"), F.lit(0)).alias("created"),
-        F.coalesce(J.bool_at(F.col("msg"), "$.file.is_external"), F.lit(False)).alias("is_external"))
+        *K, *[c.alias(name) for name, c in file_columns().items()])
 
 
 IC = "$.file.initial_comment"

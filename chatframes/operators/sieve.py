@@ -98,8 +98,6 @@ def comment_user() -> Column:
 
 def file_comment_messages(messages: DataFrame, blocked: list[str]) -> DataFrame:
     reactions = _len_or_zero(J.array_at(F.col("msg"), "$.comment.reactions"))
-    mentions = comment_mentions_col(blocked)
-    notable = (reactions > 0) | (F.size(mentions) > 0)
     return messages.filter(in_file_comment()).select(
         *K,
         F.coalesce(M.ts_str(), F.lit(M.MISSING_TS)).alias("ts"),
@@ -107,21 +105,33 @@ def file_comment_messages(messages: DataFrame, blocked: list[str]) -> DataFrame:
         M.file_id().alias("file_id"),
         comment_user().alias("user"),
         reactions.alias("reaction_count"),
-        mentions.alias("mentions"),
-        F.when(notable, J.string_at(F.col("msg"), "$.comment.comment")).alias("comment"))
+        comment_mentions_col(blocked).alias("mentions"),
+        notable_comment(blocked).alias("comment"))
+
+
+def with_mentions(blocked: list[str]) -> Column:
+    """The message document, with its mentions written into it if there are any."""
+    mentions = all_mentions_col(blocked)
+    return F.when(F.size(mentions) > 0,
+                  M.set_json_key(F.col("msg"), "mentions", J.to_variant(mentions))).otherwise(F.col("msg"))
+
+
+def notable_comment(blocked: list[str]) -> Column:
+    """The text of a file comment that has reactions or mentions, else null."""
+    reactions = _len_or_zero(J.array_at(F.col("msg"), "$.comment.reactions"))
+    notable = (reactions > 0) | (F.size(comment_mentions_col(blocked)) > 0)
+    return F.when(notable, J.string_at(F.col("msg"), "$.comment.comment"))
 
 
 def other_messages(messages: DataFrame, blocked: list[str]) -> DataFrame:
     mentions = all_mentions_col(blocked)
-    doc = F.when(F.size(mentions) > 0,
-                 M.set_json_key(F.col("msg"), "mentions", J.to_variant(mentions))).otherwise(F.col("msg"))
     return messages.filter(in_other()).select(
         *K,
         F.coalesce(M.subtype_str(), F.lit(M.MISSING_SUBTYPE)).alias("subtype"),
         M.user_str().alias("user"),
         F.coalesce(M.ts_str(), F.lit(M.MISSING_TS)).alias("ts"),
         F.size(mentions).cast("int").alias("mention_count"),
-        J.json_text(doc).alias("msg"))
+        J.json_text(with_mentions(blocked)).alias("msg"))
 
 
 # ---------------------------------------------------------------- joins
@@ -196,8 +206,12 @@ def share_comments(messages: DataFrame, scope: str = "channel") -> DataFrame:
 
 
 def file_share_messages(messages: DataFrame, blocked: list[str],
-                        scope: str = "channel") -> DataFrame:
-    """The file-share bucket: file, joined comments + initial comment, mentions."""
+                        scope: str = "channel", more: dict[str, Column] | None = None) -> DataFrame:
+    """The file-share bucket: file, joined comments + initial comment, mentions.
+
+    ``more`` names further columns to read from each share's message.
+    """
+    more = more or {}
     ic_text = J.string_at(F.col("msg"), "$.file.initial_comment.comment")
     msg = F.col("msg")
     share_columns = {
@@ -210,6 +224,7 @@ def file_share_messages(messages: DataFrame, blocked: list[str],
         "comment": F.when(has_mention(ic_text) & M.initial_comment_valid(), ic_text)
         .otherwise(F.lit("")),
         "mentions": all_mentions_col(blocked),
+        **more,
     }
     out = _attach_comments(_share_and_comment_rows(messages, share_columns), scope)
     comments = F.when(F.col("ic").isNotNull(), F.concat("comments", F.array("ic"))) \
@@ -217,7 +232,7 @@ def file_share_messages(messages: DataFrame, blocked: list[str],
     return out.select(
         *K, "user", "bot_id", "username", "ts", "text", "file_id",
         F.size(comments).cast("int").alias("comment_count"),
-        comments.alias("comments"), "comment", "mentions")
+        comments.alias("comments"), "comment", "mentions", *more)
 
 
 # ---------------------------------------------------------------- long form

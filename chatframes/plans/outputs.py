@@ -16,6 +16,7 @@ from chatframes.operators import directory as D
 from chatframes.operators import export as X
 from chatframes.operators import legacy as L
 from chatframes.operators import messages as M
+from chatframes.operators import nested as N
 from chatframes.operators import pages as P
 from chatframes.operators import sieve as S
 from chatframes.operators import store
@@ -69,6 +70,13 @@ def write_conversation_sieve(spark: SparkSession, data_dir: str, out_dir: str,
         _write(df, f"{out_dir}/{target}", ["workspace"])
 
 
+def write_sieved_records(spark: SparkSession, data_dir: str, out_dir: str, scope: str = "channel") -> None:
+    """Each bucket as a table of its own, with typed nested columns."""
+    messages = store_history_messages(spark, data_dir, f"{out_dir}/history_messages")
+    for name, table in N.record_tables(messages, blocked(spark, data_dir), scope).items():
+        _write(table, f"{out_dir}/records/{name}", ["workspace"])
+
+
 def write_user_directory(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     landed = pages(spark, data_dir, "user_pages")
     _write(D.user_directory_load(landed), f"{out_dir}/users")
@@ -121,6 +129,12 @@ def export_channels_json(spark: SparkSession, data_dir: str, path: str, envelope
     out.select("json").write.mode("overwrite").text(path)
 
 
+def export_nested_records_json(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Reactions, replies, comment references and legacy attachments as JSON lines, in a folder for each kind."""
+    records = N.nested_records_json(M.history_messages(pages(spark, data_dir, "history_pages")), pages(spark, data_dir, "legacy_pages"))
+    records.select("kind", "json").write.mode("overwrite").partitionBy("kind").text(path)
+
+
 def write_thread_replies(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """The replies of all landed threads, and a quarantine of reply pages that can't be read."""
     _write(thread_reply_messages(spark, data_dir), f"{out_dir}/thread_replies", ["workspace"])

@@ -20,10 +20,12 @@ from chatframes.operators import influence as I
 from chatframes.operators import legacy as L
 from chatframes.operators import mentions as MN
 from chatframes.operators import messages as M
+from chatframes.operators import nested as N
 from chatframes.operators import pages as P
 from chatframes.operators import sieve as S
 from chatframes.operators import team as T
 from chatframes.operators import threads as TH
+from chatframes.operators import timeline as TL
 from chatframes.operators import transcripts as TR
 from chatframes.session import configure
 from chatframes.sources import fetch as FX
@@ -235,6 +237,12 @@ def conversation_sieve(spark, data_dir):
     return S.sieve_long(history(spark, data_dir), blocked(spark, data_dir))
 
 
+def sieved_records(spark, data_dir):
+    """Complete nested records as JSON (the typed tables are written by
+    :func:`chatframes.plans.outputs.write_sieved_records`)."""
+    return N.sieved_records(history(spark, data_dir), blocked(spark, data_dir))
+
+
 def sieve_bucket_counts(spark, data_dir):
     return S.sieve_bucket_counts(history(spark, data_dir), blocked(spark, data_dir))
 
@@ -311,6 +319,10 @@ def export_channels_json(spark, data_dir):
     return X.export_channels_json(pages(spark, data_dir, "channel_pages"))
 
 
+def export_nested_records_json(spark, data_dir):
+    return N.nested_records_json(history(spark, data_dir), pages(spark, data_dir, "legacy_pages"))
+
+
 def export_errors_json(spark, data_dir):
     return X.export_errors_json(pages(spark, data_dir))
 
@@ -406,6 +418,14 @@ def unknown_mentions(spark, data_dir):
     return A.unknown_mentions(history(spark, data_dir), blocked(spark, data_dir), known)
 
 
+def mention_answers(spark, data_dir):
+    return TL.mention_answers(history(spark, data_dir), reply_pages(spark, data_dir), blocked(spark, data_dir))
+
+
+def channel_membership_periods(spark, data_dir):
+    return TL.channel_membership_periods(history(spark, data_dir))
+
+
 def mention_graph_components(spark, data_dir):
     return G.mention_graph_components(mention_edges(spark, data_dir))
 
