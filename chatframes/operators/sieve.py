@@ -16,6 +16,8 @@ from bucket predicates in one pass.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -158,13 +160,13 @@ def _scope_keys(scope: str) -> list[str]:
     return ["workspace", "channel_id"] + (["page_no"] if scope == "page" else [])
 
 
-def _share_and_comment_rows(messages: DataFrame, share_columns: dict[str, Column]) -> DataFrame:
-    """Qualifying shares and matchable file comments as one narrow table."""
+def _share_and_comment_rows(messages: DataFrame, share_columns: dict[str, Column], *tags: str) -> DataFrame:
+    """Qualifying shares and matchable file comments as one narrow table, with the ``tags`` columns."""
     share = is_share()
     default_ref = F.struct(F.lit("").alias("id"), F.lit(0).cast("bigint").alias("timestamp"),
                            F.lit("").alias("user"))
     rows = messages.filter(share | in_file_comment()).select(
-        *K, share.alias("is_share"),
+        *K, *tags, share.alias("is_share"),
         F.when(share, M.file_id()).otherwise(J.string_at(F.col("msg"), "$.file.id")).alias("file_id"),
         F.when(~share, F.coalesce(comment_ref(), default_ref)).alias("ref"),
         *[F.when(share, c).alias(name) for name, c in share_columns.items()])
@@ -205,13 +207,11 @@ def share_comments(messages: DataFrame, scope: str = "channel") -> DataFrame:
                       "comments")
 
 
-def file_share_messages(messages: DataFrame, blocked: list[str],
-                        scope: str = "channel", more: dict[str, Column] | None = None) -> DataFrame:
-    """The file-share bucket: file, joined comments + initial comment, mentions.
+def share_parts(messages: DataFrame, blocked: list[str], more: dict[str, Column] | None = None, *tags: str) -> DataFrame:
+    """What :func:`complete_shares` needs to know of each file share and file comment.
 
-    ``more`` names further columns to read from each share's message.
+    ``more`` names further columns to read from the shares, and ``tags`` columns to pass on.
     """
-    more = more or {}
     ic_text = J.string_at(F.col("msg"), "$.file.initial_comment.comment")
     msg = F.col("msg")
     share_columns = {
@@ -224,9 +224,14 @@ def file_share_messages(messages: DataFrame, blocked: list[str],
         "comment": F.when(has_mention(ic_text) & M.initial_comment_valid(), ic_text)
         .otherwise(F.lit("")),
         "mentions": all_mentions_col(blocked),
-        **more,
+        **(more or {}),
     }
-    out = _attach_comments(_share_and_comment_rows(messages, share_columns), scope)
+    return _share_and_comment_rows(messages, share_columns, *tags)
+
+
+def complete_shares(parts: DataFrame, scope: str = "channel", more: Iterable[str] = ()) -> DataFrame:
+    """File shares with the comments of their files, from the parts of all their pages."""
+    out = _attach_comments(parts, scope)
     comments = F.when(F.col("ic").isNotNull(), F.concat("comments", F.array("ic"))) \
         .otherwise(F.col("comments"))
     return out.select(
@@ -235,6 +240,15 @@ def file_share_messages(messages: DataFrame, blocked: list[str],
         comments.alias("comments"), "comment", "mentions", *more)
 
 
+def file_share_messages(messages: DataFrame, blocked: list[str],
+                        scope: str = "channel", more: dict[str, Column] | None = None) -> DataFrame:
+    """The file-share bucket: file, joined comments + initial comment, mentions.
+
+    ``more`` names further columns to read from each share's message.
+    """
+    return complete_shares(share_parts(messages, blocked, more), scope, more or ())
+
+
 # ---------------------------------------------------------------- long form
 
 def bucket_entries(blocked: list[str]) -> Column:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatframes.operators import messages as M
 from chatframes.operators.mentions import all_mentions_col, eligible
 from chatframes.operators.messages import K
 from chatframes.operators.threads import thread_replies
+from chatframes.session import checkpoint_root
 
 JOINS = ["channel_join", "group_join"]
 LEAVES = ["channel_leave", "group_leave"]
@@ -30,24 +31,29 @@ def mention_answers(messages: DataFrame, reply_pages: DataFrame, blocked: list[s
     from a summary with one row per day, so that busy people are spread over tasks.
     """
     place = ["workspace", "channel_id", "person", "day"]
-    history = _authored(messages)
-    asked = (history.select(*K, M.user_str().alias("author"), "event_time",
-                            F.explode(F.array_distinct(all_mentions_col(blocked))).alias("person"))
-             .filter("person != author"))
-    wrote = [rows.filter(eligible(blocked)).select("workspace", "channel_id", M.user_str().alias("person"), "event_time",
-                                                   F.col("event_time").alias("wrote_at"))
-             for rows in (history, _authored(thread_replies(reply_pages)))]
-    rows = asked
-    for answers in wrote:
-        rows = rows.unionByName(answers, allowMissingColumns=True)
-    rows = rows.withColumn("at", F.unix_micros("event_time")).withColumn(
-        "day", F.floor(F.col("at") / 86_400_000_000)).repartition(*place)
+    author = M.user_str()
+
+    def entry(person: Column, asked: bool) -> Column:
+        return F.struct(person.alias("person"), F.lit(asked).alias("asked"))
+
+    def entries(rows: DataFrame, asked: Column) -> DataFrame:
+        wrote = F.filter(F.array(entry(author, False)), lambda _: eligible(blocked))
+        return rows.select(*K, author.alias("author"), "event_time", F.explode(F.concat(asked, wrote)).alias("e"))
+
+    others = F.transform(F.array_except(all_mentions_col(blocked), F.array(author)), lambda p: entry(p, True))
+    nobody = F.filter(F.array(entry(author, True)), lambda _: F.lit(False))
+    checkpoint_root(messages.sparkSession)
+    # These narrow rows are used twice below, so they are stored rather than parsed again.
+    rows = (entries(_authored(messages), others).unionByName(entries(_authored(thread_replies(reply_pages)), nobody))
+            .select(*K, "author", "event_time", "e.*").withColumns({
+                "at": F.unix_micros("event_time"), "wrote_at": F.when(~F.col("asked"), F.col("event_time"))})
+            .withColumn("day", F.floor(F.col("at") / 86_400_000_000)).checkpoint())
 
     later = Window.partitionBy(*place).orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
     later_days = Window.partitionBy(*place[:3]).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     days = rows.groupBy(*place).agg(F.min("wrote_at").alias("first")).select(
         *place, F.last("first", ignorenulls=True).over(later_days).alias("next_day"))
-    return (rows.withColumn("same_day", F.min("wrote_at").over(later)).filter("author is not null")
+    return (rows.withColumn("same_day", F.min("wrote_at").over(later)).filter("asked")
             .join(days.filter("next_day is not null"), place, "left")
             .select(*K, F.col("person").alias("mentioned"), "author", "event_time",
                     F.coalesce("same_day", "next_day").alias("answer_time")))

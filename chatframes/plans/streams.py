@@ -52,6 +52,17 @@ def conversation_sieve_stream(spark, data_dir):
                       "mention_count")
 
 
+def file_shares_stream(spark, data_dir):
+    root = scratch_path(spark, "file-shares-stream")
+    J.start_file_shares(_stream(spark, data_dir), blocked(spark, data_dir), root).awaitTermination()
+    out = J.read_file_shares(spark, root)
+    if out is None:
+        return _empty_like(spark, "workspace string, channel_id string, page_no int, pos int, user string, bot_id string, "
+                                  "username string, ts string, text string, file_id string, comment_count int, comments "
+                                  "array<struct<id:string,timestamp:bigint,user:string>>, comment string, mentions array<string>")
+    return out
+
+
 def hourly_messages_stream(spark, data_dir):
     root = scratch_path(spark, "hourly-messages-stream")
     J.start_hourly_messages(_stream(spark, data_dir), root).awaitTermination()

@@ -114,6 +114,50 @@ def read_sieve_bucket(spark: SparkSession, root: str, bucket: str = "long") -> D
     return PageLedger(root).resolve(spark, rows).drop("page_id", "batch_id")
 
 
+# ---------------------------------------------------------------- file shares
+
+def start_file_shares(stream: DataFrame, blocked: list[str], root: str, **trigger) -> StreamingQuery:
+    """Keep every file share complete, with comments from any page of its channel.
+
+    Shares and comments are stored as narrow rows. Each batch rebuilds the shares of those
+    buckets of channels that got new pages, so late comments take their place in the list,
+    and what came from pages that are no longer accepted disappears.
+    """
+    ledger = PageLedger(root)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = ledger.admit(batch, batch_id)
+        try:
+            bucket = ledger.bucket().alias("bucket")
+            # At most one row for each bucket of the ledger.
+            changed = [r.bucket for r in rows.select(bucket).distinct().collect()]
+            parts = S.share_parts(M.explode_messages(rows), blocked, None, "page_id")
+            parts.select("*", F.lit("history_pages").alias("source")).select(*parts.columns, bucket) \
+                .write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/parts/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
+        stored = read_batches(spark, f"{root}/parts")
+        if stored is not None and changed:
+            accepted = ledger.resolve(spark, stored.filter(F.col("bucket").isin(changed)), changed)
+            shares = S.complete_shares(accepted.drop("page_id", "batch_id", "bucket"))
+            shares.select("*", F.lit("history_pages").alias("source")).select(*shares.columns, bucket) \
+                .write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/shares/batch_id={batch_id}")
+            # Readers turn to the new shares only now that they are complete.
+            write_batch(spark.createDataFrame([(b,) for b in changed], "bucket int"), f"{root}/current", batch_id)
+
+    return _start(stream, root, process, **trigger)
+
+
+def read_file_shares(spark: SparkSession, root: str) -> DataFrame | None:
+    """The file shares as of the last complete batch of each bucket."""
+    shares, current = read_batches(spark, f"{root}/shares"), read_batches(spark, f"{root}/current")
+    if shares is None or current is None:
+        return None
+    newest = current.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+    return shares.join(F.broadcast(newest), ["bucket", "batch_id"]).drop("bucket", "batch_id")
+
+
 # ---------------------------------------------------------------- running counts
 
 def _start_counts(stream: DataFrame, root: str, contributions: Callable[[DataFrame], DataFrame],

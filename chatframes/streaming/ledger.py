@@ -50,7 +50,7 @@ class PageLedger:
         self.path = f"{self.root}/pages"
         self.buckets = buckets
 
-    def _bucket(self):
+    def bucket(self):
         """Hash bucket of a fetch target; the ledger is partitioned by it so a
         batch reads back only the buckets of the targets it touches."""
         return F.pmod(F.xxhash64("source", "workspace", "channel_id"),
@@ -68,7 +68,7 @@ class PageLedger:
         best = (ok.groupBy(*REQUEST)
                 .agg(F.min(F.struct("fetched_at", "page_id")).alias("b"))
                 .select(*REQUEST, F.col("b.page_id").alias("page_id")))
-        rows = ok.join(best, REQUEST + ["page_id"], "left_semi").withColumn("bucket", self._bucket())
+        rows = ok.join(best, REQUEST + ["page_id"], "left_semi").withColumn("bucket", self.bucket())
         prior = read_batches(spark, self.path, before=batch_id)
         if prior is not None:
             # The bucket list is bounded by the bucket count, so it is safe
@@ -83,23 +83,25 @@ class PageLedger:
                     .drop("p"))
         rows = rows.drop("bucket").persist()
         record = with_doc(rows).select(*REQUEST, "page_id", "fetched_at", "cursor", "parsed",
-                                       self._bucket().alias("bucket"))
+                                       self.bucket().alias("bucket"))
         record.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/batch_id={batch_id}")
         return rows
 
-    def chosen(self, spark: SparkSession) -> DataFrame | None:
-        """The accepted page set over everything processed so far."""
+    def chosen(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame | None:
+        """The accepted page set over everything processed so far, or that of some buckets."""
         recorded = read_batches(spark, self.path)
         if recorded is None:
             return None
+        if buckets is not None:
+            recorded = recorded.filter(F.col("bucket").isin(buckets))
         recorded = recorded.drop("bucket")
         pages = recorded.withColumn("status", F.lit(200))
         chosen = chosen_pages(pages).select("source", "page_id")
         return recorded.join(chosen, ["source", "page_id"], "left_semi").drop("batch_id")
 
-    def resolve(self, spark: SparkSession, results: DataFrame) -> DataFrame:
+    def resolve(self, spark: SparkSession, results: DataFrame, buckets: list[int] | None = None) -> DataFrame:
         """Keep only results (tagged with ``page_id``) of accepted responses."""
-        chosen = self.chosen(spark)
+        chosen = self.chosen(spark, buckets)
         if chosen is None:
             return results.limit(0)
         return results.join(chosen.select("page_id").distinct(), "page_id", "left_semi")

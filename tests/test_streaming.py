@@ -72,6 +72,15 @@ def test_conversation_sieve_stream(spark, odd_dir, scratch_dir):
     assert_same_rows(spark_rows(shares, cols), spark_rows(want_shares, cols), "file_share bucket")
 
 
+def test_file_shares_stream(spark, odd_dir, scratch_dir):
+    """Comments that land after their shares, on other pages, join them all the same."""
+    blocked = Q.blocked(spark, odd_dir)
+    root = run_in_two_halves(spark, odd_dir, scratch_dir, lambda s, r: J.start_file_shares(s, blocked, r))
+    got, want = J.read_file_shares(spark, root), Q.file_share_messages(spark, odd_dir)
+    assert got.columns == want.columns
+    assert_same_rows(spark_rows(got, want.columns), spark_rows(want, want.columns), "file_shares_stream")
+
+
 def test_hourly_messages_stream(spark, odd_dir, scratch_dir):
     root = run_in_two_halves(spark, odd_dir, scratch_dir, J.start_hourly_messages)
     got = J.read_counts(spark, root, J.HOURLY_KEY)
