@@ -69,7 +69,7 @@ def in_other() -> Column:
 
 # ---------------------------------------------------------------- buckets
 
-def bot_messages(messages: DataFrame, blocked: list[str]) -> DataFrame:
+def bot_messages(messages: DataFrame, blocked: list[str], tags: Iterable[str] = ()) -> DataFrame:
     return messages.filter(in_bot()).select(
         *K,
         F.coalesce(M.ts_str(), F.lit(M.MISSING_TS)).alias("ts"),
@@ -79,10 +79,10 @@ def bot_messages(messages: DataFrame, blocked: list[str]) -> DataFrame:
         _array_len("$.attachments").alias("attachment_count"),
         _len_or_zero(J.array_at(F.col("msg"), "$.reactions")).alias("reaction_count"),
         _len_or_zero(J.array_at(F.col("msg"), "$.replies")).alias("reply_count"),
-        all_mentions_col(blocked).alias("mentions"))
+        all_mentions_col(blocked).alias("mentions"), *tags)
 
 
-def user_attachment_messages(messages: DataFrame, blocked: list[str]) -> DataFrame:
+def user_attachment_messages(messages: DataFrame, blocked: list[str], tags: Iterable[str] = ()) -> DataFrame:
     return messages.filter(in_user_attachment()).select(
         *K,
         M.user_str().alias("user"),
@@ -91,14 +91,14 @@ def user_attachment_messages(messages: DataFrame, blocked: list[str]) -> DataFra
         _array_len("$.attachments").alias("attachment_count"),
         _len_or_zero(J.array_at(F.col("msg"), "$.reactions")).alias("reaction_count"),
         _len_or_zero(J.array_at(F.col("msg"), "$.replies")).alias("reply_count"),
-        all_mentions_col(blocked).alias("mentions"))
+        all_mentions_col(blocked).alias("mentions"), *tags)
 
 
 def comment_user() -> Column:
     return J.string_or(F.col("msg"), "$.comment.user", M.MISSING_COMMENT_USER)
 
 
-def file_comment_messages(messages: DataFrame, blocked: list[str]) -> DataFrame:
+def file_comment_messages(messages: DataFrame, blocked: list[str], tags: Iterable[str] = ()) -> DataFrame:
     reactions = _len_or_zero(J.array_at(F.col("msg"), "$.comment.reactions"))
     return messages.filter(in_file_comment()).select(
         *K,
@@ -108,7 +108,7 @@ def file_comment_messages(messages: DataFrame, blocked: list[str]) -> DataFrame:
         comment_user().alias("user"),
         reactions.alias("reaction_count"),
         comment_mentions_col(blocked).alias("mentions"),
-        notable_comment(blocked).alias("comment"))
+        notable_comment(blocked).alias("comment"), *tags)
 
 
 def with_mentions(blocked: list[str]) -> Column:
@@ -125,7 +125,7 @@ def notable_comment(blocked: list[str]) -> Column:
     return F.when(notable, J.string_at(F.col("msg"), "$.comment.comment"))
 
 
-def other_messages(messages: DataFrame, blocked: list[str]) -> DataFrame:
+def other_messages(messages: DataFrame, blocked: list[str], tags: Iterable[str] = ()) -> DataFrame:
     mentions = all_mentions_col(blocked)
     return messages.filter(in_other()).select(
         *K,
@@ -133,7 +133,7 @@ def other_messages(messages: DataFrame, blocked: list[str]) -> DataFrame:
         M.user_str().alias("user"),
         F.coalesce(M.ts_str(), F.lit(M.MISSING_TS)).alias("ts"),
         F.size(mentions).cast("int").alias("mention_count"),
-        J.json_text(with_mentions(blocked)).alias("msg"))
+        J.json_text(with_mentions(blocked)).alias("msg"), *tags)
 
 
 # ---------------------------------------------------------------- joins
@@ -267,7 +267,7 @@ def bucket_entries(blocked: list[str]) -> Column:
     return F.filter(F.array(*entries), lambda e: e.isNotNull())
 
 
-def sieve_long(messages: DataFrame, blocked: list[str]) -> DataFrame:
+def sieve_long(messages: DataFrame, blocked: list[str], tags: Iterable[str] = ()) -> DataFrame:
     """Long form of the sieve: one row per (message, bucket) membership.
 
     The comment scope changes only the comment lists, not bucket membership,
@@ -278,21 +278,25 @@ def sieve_long(messages: DataFrame, blocked: list[str]) -> DataFrame:
     rows = messages.select(
         *K, F.coalesce(M.ts_str(), F.lit(M.MISSING_TS)).alias("ts"),
         mention_count.cast("int").alias("mention_count"),
-        bucket_entries(blocked).alias("entries"))
-    return (rows.select(*K, "ts", "mention_count", F.explode("entries").alias("e"))
+        bucket_entries(blocked).alias("entries"), *tags)
+    return (rows.select(*K, "ts", "mention_count", F.explode("entries").alias("e"), *tags)
             .select(*K, F.col("e.bucket").alias("bucket"), "ts",
-                    F.col("e.user").alias("user"), "mention_count"))
+                    F.col("e.user").alias("user"), "mention_count", *tags))
 
 
-def sieve(messages: DataFrame, blocked: list[str], scope: str = "channel") -> dict[str, DataFrame]:
-    """The five bucket tables plus the long form, keyed by bucket name."""
+def sieve(messages: DataFrame, blocked: list[str], scope: str = "channel",
+          tags: Iterable[str] = ()) -> dict[str, DataFrame]:
+    """The five bucket tables plus the long form, keyed by bucket name.
+
+    ``tags`` names columns of the messages to pass on to every table.
+    """
     return {
-        "bot": bot_messages(messages, blocked),
-        "user_attachment": user_attachment_messages(messages, blocked),
-        "file_share": file_share_messages(messages, blocked, scope),
-        "file_comment": file_comment_messages(messages, blocked),
-        "other": other_messages(messages, blocked),
-        "long": sieve_long(messages, blocked),
+        "bot": bot_messages(messages, blocked, tags),
+        "user_attachment": user_attachment_messages(messages, blocked, tags),
+        "file_share": file_share_messages(messages, blocked, scope, {t: F.col(t) for t in tags}),
+        "file_comment": file_comment_messages(messages, blocked, tags),
+        "other": other_messages(messages, blocked, tags),
+        "long": sieve_long(messages, blocked, tags),
     }
 
 

@@ -68,10 +68,11 @@ def read_page_table(spark: SparkSession, path: str, source: str) -> DataFrame:
     fetch target. ``place`` says where each row lies, so that jobs can choose
     rows by narrow columns and find their bodies again without shuffling them.
     """
-    return to_unified(_with_places(spark.read.schema(page_schema(source)).parquet(path)), source)
+    return to_unified(with_places(spark.read.schema(page_schema(source)).parquet(path)), source)
 
 
-def _with_places(files: DataFrame) -> DataFrame:
+def with_places(files: DataFrame) -> DataFrame:
+    """Add ``place``, where each row of a table or stream of files lies."""
     return files.select("*", F.struct(F.xxhash64("_metadata.file_path").alias("file"),
                                       F.col("_metadata.row_index").alias("row")).alias("place"))
 
@@ -82,7 +83,7 @@ def read_reply_pages(spark: SparkSession, path: str) -> DataFrame:
     A pull's target is a thread, so ``channel_id`` holds the channel and the
     thread's time; ``thread_of_target`` takes them apart.
     """
-    df = _with_places(spark.read.schema(REPLY_PAGE_SCHEMA).parquet(path))
+    df = with_places(spark.read.schema(REPLY_PAGE_SCHEMA).parquet(path))
     return to_unified(df.withColumn("channel_id", F.concat("channel_id", F.lit("/"), "thread_ts")), "reply_pages")
 
 

@@ -24,7 +24,7 @@ from chatframes.operators import messages as M
 from chatframes.operators import sieve as S
 from chatframes.operators.activity import mention_rows
 from chatframes.operators.records import latest_per_key
-from chatframes.sources.landed import CHANNEL_PAGE_SCHEMA, to_unified
+from chatframes.sources.landed import CHANNEL_PAGE_SCHEMA, to_unified, with_places
 from chatframes.streaming.ledger import PageLedger, read_batches, write_batch
 
 # Files that a micro-batch takes at most, so that a backlog isn't one batch.
@@ -39,7 +39,7 @@ def history_page_stream(spark: SparkSession, folder: str, glob: str | None = Non
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return to_unified(reader.parquet(folder), "history_pages")
+    return to_unified(with_places(reader.parquet(folder)), "history_pages")
 
 
 def _start(stream: DataFrame, root: str, process: Callable[[DataFrame, int], None],
@@ -60,7 +60,7 @@ def start_accepted_pages(stream: DataFrame, root: str, **trigger) -> StreamingQu
     ledger = PageLedger(root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ledger.admit(batch, batch_id).unpersist()
+        ledger.admit(batch, batch_id)
 
     return _start(stream, root, process, **trigger)
 
@@ -88,20 +88,13 @@ def start_conversation_sieve(stream: DataFrame, blocked: list[str], root: str,
     ledger = PageLedger(root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = ledger.admit(batch, batch_id)
-        try:
-            # Parse the batch's bodies once: store its messages, then build
-            # every bucket table from the stored rows.
-            stored = f"{root}/messages/batch_id={batch_id}"
-            M.explode_messages(rows).drop(*M.BASE_FIELDS).write.mode("overwrite").parquet(stored)
-        finally:
-            rows.unpersist()
-        spark = batch.sparkSession
-        msgs = M.with_message_fields(spark.read.parquet(stored))
-        tags = msgs.select("workspace", "channel_id", "page_no", "page_id").distinct()
-        for name, df in S.sieve(msgs, blocked, scope="page").items():
-            tagged = df.join(tags, ["workspace", "channel_id", "page_no"])
-            write_batch(tagged, f"{root}/buckets/{name}", batch_id)
+        # Parse the batch's bodies once: store its messages, then build
+        # every bucket table from the stored rows.
+        stored = f"{root}/messages/batch_id={batch_id}"
+        M.explode_messages(ledger.admit(batch, batch_id)).write.mode("overwrite").parquet(stored)
+        msgs = batch.sparkSession.read.parquet(stored)
+        for name, df in S.sieve(msgs, blocked, scope="page", tags=["page_id"]).items():
+            write_batch(df, f"{root}/buckets/{name}", batch_id)
 
     return _start(stream, root, process, **trigger)
 
@@ -171,11 +164,7 @@ def _start_counts(stream: DataFrame, root: str, contributions: Callable[[DataFra
     ledger = PageLedger(root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = ledger.admit(batch, batch_id)
-        try:
-            write_batch(contributions(rows), f"{root}/contrib", batch_id)
-        finally:
-            rows.unpersist()
+        write_batch(contributions(ledger.admit(batch, batch_id)), f"{root}/contrib", batch_id)
 
     return _start(stream, root, process, **trigger)
 

@@ -18,12 +18,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from chatframes.functions.json_fields import with_doc
-from chatframes.operators.pages import REQUEST, chosen_pages
-
-LEDGER_COLUMNS = REQUEST + ["page_id", "fetched_at", "cursor", "parsed"]
+from chatframes.operators.pages import REQUEST, chosen_pages, first_responses, rows_of
 
 
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
@@ -42,6 +41,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def write_buckets(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's rows like :func:`write_batch`, in a folder for each ``bucket``.
+
+    The rows of a bucket are brought together first. Otherwise every task would write a
+    file for every bucket. A bucket that is very large is still split among tasks.
+    """
+    (df.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
+     .parquet(f"{path}/batch_id={batch_id}"))
+
+
 class PageLedger:
     """The record of processed page responses under ``root/pages``."""
 
@@ -60,32 +69,39 @@ class PageLedger:
         """Responses of this batch that need processing; records them.
 
         ``batch`` is a micro-batch of landed rows in the unified page layout.
-        Returns the admitted rows with their body, one per page request,
-        persisted; the caller unpersists them when done.
+        Returns the admitted rows with their body, one per page request. They are
+        chosen by narrow columns, and their bodies are read again where they lie
+        (see :func:`rows_of`), neither shuffled nor kept.
         """
         spark = batch.sparkSession
-        ok = batch.filter(F.col("status") == 200).dropDuplicates(["source", "page_id"])
-        best = (ok.groupBy(*REQUEST)
-                .agg(F.min(F.struct("fetched_at", "page_id")).alias("b"))
-                .select(*REQUEST, F.col("b.page_id").alias("page_id")))
-        rows = ok.join(best, REQUEST + ["page_id"], "left_semi").withColumn("bucket", self.bucket())
+        ok = batch.filter(F.col("status") == 200)
+        first = (first_responses(ok).dropna(subset=[*REQUEST, "page_id"])
+                 .withColumn("bucket", self.bucket()))
         prior = read_batches(spark, self.path, before=batch_id)
         if prior is not None:
             # The bucket list is bounded by the bucket count, so it is safe
             # to bring to the driver and prune the ledger scan with it.
-            touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+            touched = [r["bucket"] for r in first.select("bucket").distinct().collect()]
             seen = (prior.filter(F.col("bucket").isin(touched))
                     .groupBy(*REQUEST, "bucket")
                     .agg(F.min(F.struct("fetched_at", "page_id")).alias("p")))
-            rows = (rows.join(seen, REQUEST + ["bucket"], "left")
-                    .filter(F.col("p").isNull()
-                            | (F.struct("fetched_at", "page_id") < F.col("p")))
-                    .drop("p"))
-        rows = rows.drop("bucket").persist()
-        record = with_doc(rows).select(*REQUEST, "page_id", "fetched_at", "cursor", "parsed",
-                                       self.bucket().alias("bucket"))
-        record.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/batch_id={batch_id}")
-        return rows
+            first = (first.join(seen, REQUEST + ["bucket"], "left")
+                     .filter(F.col("p").isNull()
+                             | (F.struct("fetched_at", "page_id") < F.col("p")))
+                     .drop("p"))
+        place = [c for c in ("place",) if c in batch.columns]
+        record = with_doc(rows_of(ok, first)).select(
+            *REQUEST, "page_id", "fetched_at", "cursor", "parsed", *place, self.bucket().alias("bucket"))
+        write_buckets(record, self.path, batch_id)
+        return rows_of(ok, self._admitted(spark, batch_id, record.schema))
+
+    def _admitted(self, spark: SparkSession, batch_id: int, schema: StructType | None = None) -> DataFrame:
+        """What the ledger has of one batch, which may be nothing."""
+        return spark.read.schema(schema or "bucket int").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def touched(self, spark: SparkSession, batch_id: int) -> list[int]:
+        """The buckets that got new pages in a batch, at most one for each bucket of the ledger."""
+        return [r.bucket for r in self._admitted(spark, batch_id).select("bucket").distinct().collect()]
 
     def chosen(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame | None:
         """The accepted page set over everything processed so far, or that of some buckets."""
@@ -94,7 +110,7 @@ class PageLedger:
             return None
         if buckets is not None:
             recorded = recorded.filter(F.col("bucket").isin(buckets))
-        recorded = recorded.drop("bucket")
+        recorded = recorded.drop("bucket", "place")
         pages = recorded.withColumn("status", F.lit(200))
         chosen = chosen_pages(pages).select("source", "page_id")
         return recorded.join(chosen, ["source", "page_id"], "left_semi").drop("batch_id")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chatframes.operators import activity as A
 from chatframes.operators import pages as P
+from chatframes.operators import sieve as S
 from chatframes.plans import queries as Q
 from chatframes.streaming import jobs as J
 
@@ -112,3 +113,29 @@ def test_registered_stream_jobs_run(spark, sf0001, name):
     from chatframes.plans import streams
     df = getattr(streams, name)(spark, sf0001)
     assert df.count() > 0
+
+
+def test_messages_keep_their_page_without_a_join(spark, odd_dir):
+    """Every bucket table gets the page id from the messages; joining it would send messages through the driver."""
+    tables = S.sieve(Q.history(spark, odd_dir), Q.blocked(spark, odd_dir), "page", ["page_id"])
+    pages = {r.page_id for r in Q.history(spark, odd_dir).select("page_id").distinct().collect()}
+    found = set()
+    for name, table in S.sieve(spark.createDataFrame([], Q.history(spark, odd_dir).schema), [], "page", ["page_id"]).items():
+        assert "Join" not in table._jdf.queryExecution().optimizedPlan().toString(), name
+        found |= {r.page_id for r in tables[name].select("page_id").distinct().collect()}
+    assert found and found <= pages
+
+
+def test_ledger_writes_one_file_a_bucket(spark, scratch_dir):
+    """Pages of two channels, made up for the test and landed in many files."""
+    landing = os.path.join(scratch_dir, "landing")
+    (spark.range(64).select(
+        F.col("id").alias("page_id"), F.lit("w").alias("workspace"), F.concat(F.lit("C"), F.col("id") % 2).alias("channel_id"),
+        F.col("id").cast("int").alias("page_no"), F.lit("").alias("cursor"), F.lit(200).alias("status"),
+        F.timestamp_seconds("id").alias("fetched_at"), F.lit('{"messages": []}').alias("body"))
+     .repartition(16).write.parquet(landing))
+    root = os.path.join(scratch_dir, "job")
+    J.start_accepted_pages(J.history_page_stream(spark, landing), root).awaitTermination()
+    assert J.read_accepted_pages(spark, root).count() == 64
+    buckets = [[f for f in files if f.endswith(".parquet")] for at, _, files in os.walk(f"{root}/pages") if "bucket=" in at]
+    assert [len(files) for files in buckets] == [1, 1]
