@@ -25,7 +25,7 @@ from chatframes.operators import sieve as S
 from chatframes.operators.activity import mention_rows
 from chatframes.operators.records import latest_per_key
 from chatframes.sources.landed import CHANNEL_PAGE_SCHEMA, to_unified, with_places
-from chatframes.streaming.ledger import PageLedger, read_batches, write_batch
+from chatframes.streaming.ledger import PageLedger, read_batches, write_batch, write_buckets
 
 # Files that a micro-batch takes at most, so that a backlog isn't one batch.
 FILES_A_BATCH = 1000
@@ -118,24 +118,21 @@ def start_file_shares(stream: DataFrame, blocked: list[str], root: str, **trigge
     """
     ledger = PageLedger(root)
 
+    def in_buckets(rows: DataFrame) -> DataFrame:
+        source = rows.withColumn("source", F.lit("history_pages"))
+        return source.select(*rows.columns, ledger.bucket().alias("bucket"))
+
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = ledger.admit(batch, batch_id)
-        try:
-            bucket = ledger.bucket().alias("bucket")
-            # At most one row for each bucket of the ledger.
-            changed = [r.bucket for r in rows.select(bucket).distinct().collect()]
-            parts = S.share_parts(M.explode_messages(rows), blocked, None, "page_id")
-            parts.select("*", F.lit("history_pages").alias("source")).select(*parts.columns, bucket) \
-                .write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/parts/batch_id={batch_id}")
-        finally:
-            rows.unpersist()
+        parts = S.share_parts(M.explode_messages(rows), blocked, None, "page_id")
+        write_buckets(in_buckets(parts), f"{root}/parts", batch_id)
+        changed = ledger.touched(spark, batch_id)
         stored = read_batches(spark, f"{root}/parts")
         if stored is not None and changed:
             accepted = ledger.resolve(spark, stored.filter(F.col("bucket").isin(changed)), changed)
             shares = S.complete_shares(accepted.drop("page_id", "batch_id", "bucket"))
-            shares.select("*", F.lit("history_pages").alias("source")).select(*shares.columns, bucket) \
-                .write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/shares/batch_id={batch_id}")
+            write_buckets(in_buckets(shares), f"{root}/shares", batch_id)
             # Readers turn to the new shares only now that they are complete.
             write_batch(spark.createDataFrame([(b,) for b in changed], "bucket int"), f"{root}/current", batch_id)
 
