@@ -3,7 +3,7 @@
 A text is split into the pieces whose log scores add up to the most. Pieces sit in
 a double-array trie over UTF-8 bytes, and the best split is found by the
 Viterbi algorithm, for many words at once: numpy arrays hold the trie states and
-best scores of a whole batch. A character that no piece covers falls back to
+best scores of many bytes. A character that no piece covers falls back to
 its bytes. The whitespace marker stands for a space, so decoding joins the
 pieces, turns markers into spaces and drops the one put before the text.
 """
@@ -11,12 +11,12 @@ pieces, turns markers into spaces and drops the one put before the text.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +26,8 @@ MARKER = "▁"
 # How much worse than the worst piece a byte fallback scores.
 FALLBACK_PENALTY = 10.0
 _KEPT_CHUNKS = 300_000
-_CELLS = 1_000_000
-# No piece has a marker after another character.
-_BEFORE_SPACE = re.compile(rb"(?<=[^ ])(?= )")
+_CELLS = 100_000
+_GAP = 256  # stands between chunks, where no byte can
 
 
 class PieceModel:
@@ -43,7 +42,8 @@ class PieceModel:
             raise ValueError(f"pieces with a marker inside: {bad[:5]}")
         self.bytes = {i: p.replace(MARKER, " ").encode() for i, (p, _) in pieces.items()}
         self.bytes |= {i: bytes([b]) for b, i in enumerate(byte_ids)}
-        self.byte_ids = np.array(byte_ids)
+        self.table = pa.array([self.bytes.get(i) for i in range(max(self.bytes) + 1)], pa.binary())
+        self.byte_ids = np.array(byte_ids, np.int32)
         self.scores = np.full(max(self.bytes) + 1, -np.inf)
         for i, (_, score) in pieces.items():
             self.scores[i] = score
@@ -104,70 +104,121 @@ class PieceModel:
             owner[spots[0] + after] = state
             place |= {node + bytes([b]): int(spots[0]) + b for b in after.tolist()}
             tried[len(after)] = at
-        self.base, self.owner, self.found = base, owner, found
+        self.base, self.owner, self.found = (a.astype(np.int32) for a in (base, owner, found))
 
     def encode_chunks(self, chunks: list[bytes]) -> list[np.ndarray]:
-        """The best split of each chunk, with similar lengths handled together."""
-        out: list = [None] * len(chunks)
-        order = sorted(range(len(chunks)), key=lambda k: len(chunks[k]))
-        while order:
-            width = len(chunks[order[0]]) + 4
-            size = next((k for k, c in enumerate(order) if len(chunks[c]) > width or k * width > _CELLS), len(order))
-            size = max(1, size)
-            for k, ids in zip(order[:size], self._viterbi([chunks[k] for k in order[:size]])):
-                out[k] = ids
-            order = order[size:]
-        return out
-
-    def _viterbi(self, chunks: list[bytes]) -> list[np.ndarray]:
-        lengths = np.array([len(c) for c in chunks])
-        rows, width = len(chunks), int(lengths.max())
-        text = np.zeros((width + 4, rows), np.int64)
-        for k, chunk in enumerate(chunks):
-            text[:len(chunk), k] = np.frombuffer(chunk, np.uint8)
-        character = 1 + (text >= 0xC0) + (text >= 0xE0) + (text >= 0xF0)  # bytes of the one that starts here
-        best = np.full((width + 5, rows), -np.inf)
-        best[0] = 0
-        piece, before = np.full((width + 5, rows), -1), np.zeros((width + 5, rows), np.int64)
-
-        def reach(end, who, score, start, ids) -> None:
-            better = score > best[end, who]
-            end, who = (end[better] if isinstance(end, np.ndarray) else end), who[better]
-            best[end, who], before[end, who] = score[better], start
-            piece[end, who] = ids[better] if isinstance(ids, np.ndarray) else ids
-
-        for start in range(width):
-            who = np.flatnonzero((lengths > start) & (best[start] > -np.inf))
-            reach(start + character[start, who], who, best[start, who] + self.fallback, start, -1)
-            state, left = np.zeros(len(who), np.int64), who
-            for end in range(start + 1, min(start + self.longest, width) + 1):
-                after = self.base[state] + text[end - 1, left]
-                alive = (self.owner[after] == state) & (lengths[left] >= end)
-                state, left = after[alive], left[alive]
-                if not len(left):
-                    break
-                ids = self.found[state]
-                whole = ids >= 0
-                reach(end, left[whole], best[start, left[whole]] + self.scores[ids[whole]], start, ids[whole])
-
-        # Walk back from every end at once.
-        steps, at, every = [], lengths.copy(), np.arange(rows)
-        while at.any():
-            start = np.where(at > 0, before[at, every], 0)
-            steps.append((np.where(at > 0, piece[at, every], -2), start, at))
-            at = start
-        out: list[list[int]] = [[] for _ in chunks]
-        for ids, starts, ends in reversed(steps):
-            for k in np.flatnonzero(ids > -2).tolist():
-                if ids[k] >= 0:
-                    out[k].append(int(ids[k]))
-                else:
-                    out[k] += self.byte_ids[list(chunks[k][starts[k]:ends[k]])].tolist()
-        return [np.array(ids, "<i4") for ids in out]
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of the ids, without the space put before it."""
-        return b"".join(map(self.bytes.__getitem__, ids))[1:].decode()
+        """The best split of each chunk."""
+        split = self.split(pa.array(chunks, pa.binary()))
+        return np.split(split.values.to_numpy(), split.offsets.to_numpy()[1:-1])
+
+    def split(self, chunks: pa.BinaryArray) -> pa.ListArray:
+        """The ids of the best split of each chunk, found for about a hundred thousand bytes at a time."""
+        data, offsets = _flat(chunks)
+        ids, counts, at = [np.empty(0, np.int32)], [np.zeros(1, np.int64)], 0
+        while at < len(chunks):
+            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + _CELLS, "right")) - 1)
+            found, count = self._viterbi(data[offsets[at]:offsets[end]], np.diff(offsets[at:end + 1]))
+            ids.append(found)
+            counts.append(count)
+            at = end
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), pa.array(np.concatenate(ids)))
+
+    def _matches(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and id of every piece in ``text``, walking the trie from all places at once."""
+        start = np.flatnonzero(text < _GAP).astype(np.int32)
+        state, found = np.zeros(len(start), np.int32), []
+        for length in range(1, self.longest + 1):
+            after = self.base[state] + text[start + (length - 1)]
+            alive = np.flatnonzero(self.owner[after] == state)
+            if not len(alive):
+                break
+            state, start = after[alive], start[alive]
+            ids = self.found[state]
+            whole = np.flatnonzero(ids >= 0)
+            found.append((start[whole], start[whole] + np.int32(length), ids[whole]))
+        return tuple(map(np.concatenate, zip(*found))) if found else (np.empty(0, np.int32),) * 3
+
+    def _viterbi(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks of ``data``, and how many each chunk has."""
+        # A gap follows each chunk. No piece reaches over it, and a chunk's end is not the next one's start.
+        ends = np.cumsum(lengths + 1) - 1
+        text = np.full(len(data) + len(lengths), _GAP, np.int32)
+        inside = np.ones(len(text), bool)
+        inside[ends] = False
+        text[inside] = data
+        first = np.repeat((ends - lengths).astype(np.int32), lengths + 1)
+
+        start, end, ids = self._matches(text)
+        # Characters that are no piece fall back to their bytes, if they end in the chunk.
+        every = np.flatnonzero(inside).astype(np.int32)
+        after = every + (1 + (data >= 0xC0) + (data >= 0xE0) + (data >= 0xF0)).astype(np.int32)
+        known = np.zeros(len(text), np.int32)
+        single = end == start + 1 + (text[start] >= 0xC0) + (text[start] >= 0xE0) + (text[start] >= 0xF0)
+        known[start[single]] = 1
+        rest = (known[every] == 0) & (after <= first[every] + np.repeat(lengths, lengths))
+        start, end = np.concatenate([start, every[rest]]), np.concatenate([end, after[rest]])
+        ids = np.concatenate([ids, np.full(len(start) - len(ids), -1, np.int32)])
+        gain = np.where(ids >= 0, self.scores[ids], self.fallback)
+
+        # Pieces that start equally far into their chunks have different ends, so they are tried together.
+        depth = start - first[start]
+        order = np.argsort(depth.astype(np.int16) if depth.max(initial=0) < 1 << 15 else depth, kind="stable")
+        start, end, ids, gain = start[order], end[order], ids[order], gain[order]
+        best, piece, before = np.full(len(text), -np.inf), np.full(len(text), -1, np.int32), first.copy()
+        best[ends - lengths] = 0
+        edges = np.concatenate([[0], np.cumsum(np.bincount(depth))]).tolist()
+        for low, high in zip(edges, edges[1:]):
+            where, score = end[low:high], best[start[low:high]] + gain[low:high]
+            better = np.flatnonzero(score > best[where])
+            where = where[better]
+            best[where], piece[where], before[where] = score[better], ids[low:high][better], start[low:high][better]
+
+        # Walk back from every end at once, and mark where the chosen pieces end.
+        chosen, at = np.zeros(len(text), bool), ends[lengths > 0]
+        while len(at):
+            chosen[at] = True
+            at = before[at]
+            at = at[at > first[at]]
+        at = np.flatnonzero(chosen)
+        sizes = np.where(piece[at] >= 0, 1, at - before[at])
+        out, last = np.repeat(piece[at], sizes), np.cumsum(sizes)
+        byte = np.flatnonzero(out < 0)
+        place = np.repeat(before[at] - last + sizes, sizes)[byte] + byte
+        out[byte] = self.byte_ids[text[place]]
+        total = np.concatenate([[0], last])[np.searchsorted(at, ends, "right")]
+        return out, np.diff(total, prepend=0)
+
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids, without the space put before it; null for null."""
+        pieces = self.table.take(ids.flatten())
+        if pieces.null_count:
+            raise ValueError("ids without a piece")
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        data, offsets = _flat(pieces)
+        ends = offsets[np.concatenate([[0], np.cumsum(sizes)])]
+        kept = np.ones(len(data), bool)
+        kept[ends[:-1][sizes > 0]] = False
+        ends = (ends - np.concatenate([[0], np.cumsum(sizes > 0)])).astype(np.int32)
+        texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(data[kept])])
+        return pc.if_else(ids.is_valid(), texts, None).cast(pa.string())
+
+
+def _flat(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values, and where each one starts and the last one ends."""
+    offsets = np.frombuffer(values.buffers()[1] or bytes(4), np.int32)[values.offset:][:len(values) + 1]
+    data = np.frombuffer(values.buffers()[2] or b"", np.uint8)
+    return data[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def _chunks(texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The texts, each after a space, cut before every run of spaces, and where each text's chunks start."""
+    data, offsets = _flat(pc.binary_join_element_wise(b"", texts, b" "))
+    starts = data == 32
+    starts[1:] &= data[:-1] != 32
+    starts[offsets[:-1]] = True
+    cuts = np.append(np.flatnonzero(starts), len(data)).astype(np.int32)
+    chunks = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return chunks, np.searchsorted(cuts, offsets)
 
 
 def _model(path: str | None) -> PieceModel:
@@ -185,18 +236,20 @@ def encode(docs: DataFrame, model: PieceModel | None = None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model or _model(None))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, known = shared.value, {}
+        pieces = shared.value
+        known, known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
         for whole in batches:
             for at in range(0, whole.num_rows, 2000):
                 batch = whole.slice(at, 2000)
-                split = [_BEFORE_SPACE.split(b" " + t.as_py()) for t in batch.column(1)]
+                chunks, firsts = _chunks(batch.column(1))
+                chunks = chunks.dictionary_encode()
                 if len(known) > _KEPT_CHUNKS:
-                    known.clear()
-                new = list(set().union(*split).difference(known))
-                known.update(zip(new, (ids.tobytes() for ids in pieces.encode_chunks(new))))
-                ids = [b"".join(map(known.__getitem__, chunks)) for chunks in split]
-                offsets = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                    known, known_ids = known[:0], known_ids[:0]
+                new = chunks.dictionary.filter(pc.invert(pc.is_in(chunks.dictionary, known)))
+                known = pa.concat_arrays([known, new])
+                known_ids = pa.concat_arrays([known_ids, pieces.split(new)])
+                ids = known_ids.take(pc.index_in(chunks.dictionary, known).take(chunks.indices))
+                lists = pa.ListArray.from_arrays(ids.offsets.take(pa.array(firsts)), ids.values)
                 yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -211,9 +264,7 @@ def decode(encoded: DataFrame, model: PieceModel | None = None) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                texts = [None if i.as_py() is None else shared.value.decode(i.values.to_numpy().tolist())
-                         for i in batch.column(1)]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
+                yield pa.RecordBatch.from_arrays([*batch.columns, shared.value.decode(batch.column(1))],
                                                  names=["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()

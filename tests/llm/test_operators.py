@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -342,6 +343,14 @@ def test_best_pieces_and_round_trip(docs, texts):
         assert {r.doc_id: r.text for r in back.collect()} == {d: t or "" for d, t in texts.items()}
 
 
+def test_long_text_without_spaces_is_split_quickly():
+    """All places of a text are matched with pieces at once, so few steps are left for each character."""
+    model, start = pieces._model(None), time.process_time()
+    ids = model.encode_chunks([b" " + b"international" * 12_000])[0]
+    assert time.process_time() - start < 10
+    assert b"".join(model.bytes[i] for i in ids.tolist()) == b" " + b"international" * 12_000
+
+
 OPERATORS = {
     "quality": compression_quality.compression_verdicts, "good": compression_quality.keep_good_documents,
     "passages": substring_dedup.remove_repeated_passages, "similar": jaccard_join.similar_groups,
