@@ -27,10 +27,14 @@ def message_facts(messages: DataFrame, blocked: list[str] | None = None) -> Data
 
 
 def mention_rows(messages: DataFrame, blocked: list[str]) -> DataFrame:
-    """One row per mention occurrence of is_message messages."""
-    facts = message_facts(messages, blocked)
-    return facts.select(*K, "page_id", "user", "event_time",
-                        F.explode("mentions").alias("mentioned"))
+    """One row per mention occurrence of is_message messages.
+
+    The mentions are mined where they are exploded. Exploding a column of them would
+    make Spark first filter messages by its size, and mine each message twice.
+    """
+    return messages.filter(M.is_message()).select(
+        *K, "page_id", M.user_str().alias("user"), M.event_time().alias("event_time"),
+        F.explode(all_mentions_col(blocked)).alias("mentioned"))
 
 
 def _directory_flags(users: DataFrame, id_col: str) -> DataFrame:

@@ -60,7 +60,7 @@ def start_accepted_pages(stream: DataFrame, root: str, **trigger) -> StreamingQu
     ledger = PageLedger(root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ledger.admit(batch, batch_id)
+        ledger.admit(batch, batch_id, parsed=True)
 
     return _start(stream, root, process, **trigger)
 

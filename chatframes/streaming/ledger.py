@@ -65,13 +65,14 @@ class PageLedger:
         return F.pmod(F.xxhash64("source", "workspace", "channel_id"),
                       F.lit(self.buckets)).cast("int")
 
-    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def admit(self, batch: DataFrame, batch_id: int, parsed: bool = False) -> DataFrame:
         """Responses of this batch that need processing; records them.
 
         ``batch`` is a micro-batch of landed rows in the unified page layout.
         Returns the admitted rows with their body, one per page request. They are
         chosen by narrow columns, and their bodies are read again where they lie
-        (see :func:`rows_of`), neither shuffled nor kept.
+        (see :func:`rows_of`), neither shuffled nor kept. With ``parsed``, the record also
+        says which bodies are JSON objects, for which each body is parsed.
         """
         spark = batch.sparkSession
         ok = batch.filter(F.col("status") == 200)
@@ -89,9 +90,10 @@ class PageLedger:
                      .filter(F.col("p").isNull()
                              | (F.struct("fetched_at", "page_id") < F.col("p")))
                      .drop("p"))
-        place = [c for c in ("place",) if c in batch.columns]
-        record = with_doc(rows_of(ok, first)).select(
-            *REQUEST, "page_id", "fetched_at", "cursor", "parsed", *place, self.bucket().alias("bucket"))
+        record = first
+        if parsed:
+            record = with_doc(rows_of(ok, first)).select(
+                *[c for c in first.columns if c != "bucket"], "parsed", self.bucket().alias("bucket"))
         write_buckets(record, self.path, batch_id)
         return rows_of(ok, self._admitted(spark, batch_id, record.schema))
 

@@ -100,6 +100,21 @@ def test_mention_totals_stream(spark, odd_dir, scratch_dir):
     assert_same_rows(spark_rows(got, cols), spark_rows(want, cols), "mention_totals_stream")
 
 
+def test_mentions_are_mined_once(spark, odd_dir):
+    """Each message has three texts that may name users, and each of them is searched once."""
+    mentions = A.mention_rows(Q.history(spark, odd_dir), Q.blocked(spark, odd_dir))
+    plan = mentions.groupBy("mentioned").count()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 3
+
+
+def test_only_accepted_pages_parse_bodies_for_the_ledger(spark, odd_dir, scratch_dir):
+    """Other streams parse each body once, for its messages."""
+    for name, start in (("pages", J.start_accepted_pages), ("hours", J.start_hourly_messages)):
+        root = os.path.join(scratch_dir, name)
+        start(J.history_page_stream(spark, odd_dir, glob="history_pages.parquet"), root).awaitTermination()
+        assert ("parsed" in spark.read.parquet(f"{root}/pages").columns) == (name == "pages")
+
+
 def test_fetch_health_stream(spark, odd_dir, scratch_dir):
     root = run_in_two_halves(spark, odd_dir, scratch_dir, J.start_fetch_health)
     got = J.read_fetch_health(spark, root)
