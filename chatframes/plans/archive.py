Count each stored table of workspace_archive once

Symptom: workspace_archive read every table that it had written twice more, once to check that it was complete and once to count its rows for each workspace.
Evidence: over 82,690 messages (0.01 GB of pages) a run read 764,456 rows.
Fix: The counts for each workspace are taken once. Their sums are compared with the rows written, before the manifest is published.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1476 -> 1382 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 8.30 -> 8.30 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 406 -> 406 MB; at 6 GB of input CPU 6643 -> 5056 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 49.75 -> 49.73 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 406 -> 406 MB; with hot keys, at 1 GB of input CPU 1234 -> 1174 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 6.82 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 406 -> 406 MB.

@@ -34,14 +34,19 @@ class IncompleteTable(Exception):
     """A table doesn't hold as many rows as were written to it."""
 
 
-def _write(table: DataFrame, folder: str) -> DataFrame:
-    """Write a table and read it back, after checking that it is complete."""
+def _write(table: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """Write a table. Returns it as stored, and the number of rows that were written."""
     written = Observation()
     table.observe(written, F.count("*").alias("rows")).write.parquet(folder)
-    stored = table.sparkSession.read.schema(table.schema).parquet(folder)
-    if stored.count() != written.get["rows"]:
-        raise IncompleteTable(folder)
-    return stored
+    return table.sparkSession.read.schema(table.schema).parquet(folder), written.get["rows"]
+
+
+def _check_complete(counts: DataFrame, written: dict[str, int]) -> None:
+    """Raise if a table's ``counts`` don't add up to the rows written to it."""
+    stored = {r.table_name: r.rows for r in counts.groupBy("table_name").agg(F.sum("rows").alias("rows")).collect()}
+    incomplete = [name for name, rows in written.items() if stored.get(name, 0) != rows]
+    if incomplete:
+        raise IncompleteTable(", ".join(incomplete))
 
 
 def write_archive(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
@@ -53,9 +58,11 @@ def write_archive(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     run = uuid.uuid4().hex
     landed = pages(spark, data_dir)
     chosen_subtypes = blocked(spark, data_dir)
+    written = {}
 
     def store(name: str, table: DataFrame) -> DataFrame:
-        return _write(table, f"{path}/{name}/run={run}")
+        stored_table, written[name] = _write(table, f"{path}/{name}/run={run}")
+        return stored_table
 
     accepted = P.accepted_pages(landed)
     tables = {
@@ -69,16 +76,26 @@ def write_archive(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     messages = M.with_message_fields(stored["messages"])
     stored |= {name: store(name, bucket(messages, chosen_subtypes)) for name, bucket in BUCKETS.items()}
 
+    # Each stored table is read once for both its manifest rows and the check. Only the counts are kept meanwhile.
     counts = reduce(DataFrame.unionByName, [
         table.groupBy("workspace").agg(F.count("*").alias("rows")).withColumn("table_name", F.lit(name))
-        for name, table in stored.items()])
+        for name, table in stored.items()]).persist()
+    try:
+        _check_complete(counts, written)
+        _publish(spark, path, run, landed, counts)
+    finally:
+        counts.unpersist()
+    return archive_manifest(spark, path)
+
+
+def _publish(spark: SparkSession, path: str, run: str, landed: DataFrame, counts: DataFrame) -> None:
+    """Write the manifest of a run, with a row for every workspace and table."""
     every = landed.select("workspace").distinct().select("workspace", F.explode(F.array(*map(F.lit, TABLES))).alias("table_name"))
     version = _manifests(spark, path).agg(F.max("version")).first()[0] or 0
     manifest = every.join(counts, ["workspace", "table_name"], "left").select(
         "workspace", "table_name", F.coalesce("rows", F.lit(0)).alias("rows"), F.lit(run).alias("run"),
         F.lit(version + 1).alias("version"))
     manifest.coalesce(1).write.mode("append").parquet(f"{path}/manifest")
-    return archive_manifest(spark, path)
 
 
 def _manifests(spark: SparkSession, path: str) -> DataFrame:

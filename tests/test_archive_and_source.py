@@ -37,6 +37,19 @@ def test_archive_holds_what_the_jobs_return(spark, sf0001, scratch_dir, monkeypa
     assert_same_rows(spark_rows(users, users.columns), spark_rows(before, users.columns), "users")
 
 
+def test_incomplete_archive_is_not_published(spark, sf0001, scratch_dir, monkeypatch):
+    write = archive._write
+
+    def lossy(table, folder):
+        stored, written = write(table, folder)
+        return (stored.filter("pos > 0") if "/messages/" in folder else stored), written
+
+    monkeypatch.setattr(archive, "_write", lossy)
+    with pytest.raises(archive.IncompleteTable, match="^messages$"):
+        archive.write_archive(spark, sf0001, scratch_dir)
+    assert archive.archive_manifest(spark, scratch_dir).isEmpty()
+
+
 def test_pages_are_read_as_a_format(spark):
     api_source.register(spark, FakeApi(SCRIPT))
     read = spark.read.format("api_pages").option("workspace", "w1").option("maxRetries", 2)
