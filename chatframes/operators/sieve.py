@@ -16,7 +16,8 @@ from bucket predicates in one pass.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -267,12 +268,23 @@ def bucket_entries(blocked: list[str]) -> Column:
     return F.filter(F.array(*entries), lambda e: e.isNotNull())
 
 
-def sieve_long(messages: DataFrame, blocked: list[str], tags: Iterable[str] = ()) -> DataFrame:
+def _bucket_in_long_form(name: str, table: DataFrame, tags: Iterable[str]) -> DataFrame:
+    user = F.col("user") if name != "bot" else F.lit(None).cast("string")
+    mention_count = F.col("mention_count") if "mention_count" in table.columns else F.size("mentions").cast("int")
+    return table.select(*K, F.lit(name).alias("bucket"), "ts", user.alias("user"), mention_count.alias("mention_count"), *tags)
+
+
+def sieve_long(messages: DataFrame, blocked: list[str], tags: Iterable[str] = (),
+               stored: dict[str, DataFrame] | None = None) -> DataFrame:
     """Long form of the sieve: one row per (message, bucket) membership.
 
     The comment scope changes only the comment lists, not bucket membership,
-    user or mention counts, so the long form needs no join.
+    user or mention counts, so the long form needs no join. Where the bucket tables
+    are ``stored`` already, it is put together from a few of their columns, and the
+    messages aren't searched for mentions again.
     """
+    if stored is not None:
+        return reduce(DataFrame.unionByName, [_bucket_in_long_form(name, table, tags) for name, table in stored.items()])
     mention_count = F.when(in_file_comment(), F.size(comment_mentions_col(blocked))) \
         .otherwise(F.size(all_mentions_col(blocked)))
     rows = messages.select(
@@ -285,19 +297,23 @@ def sieve_long(messages: DataFrame, blocked: list[str], tags: Iterable[str] = ()
 
 
 def sieve(messages: DataFrame, blocked: list[str], scope: str = "channel",
-          tags: Iterable[str] = ()) -> dict[str, DataFrame]:
+          tags: Iterable[str] = (), store: Callable[[str, DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
     """The five bucket tables plus the long form, keyed by bucket name.
 
-    ``tags`` names columns of the messages to pass on to every table.
+    ``tags`` names columns of the messages to pass on to every table. ``store`` writes the
+    table of a name and returns it as stored, so that the long form can be made from it.
     """
-    return {
+    tables = {
         "bot": bot_messages(messages, blocked, tags),
         "user_attachment": user_attachment_messages(messages, blocked, tags),
         "file_share": file_share_messages(messages, blocked, scope, {t: F.col(t) for t in tags}),
         "file_comment": file_comment_messages(messages, blocked, tags),
         "other": other_messages(messages, blocked, tags),
-        "long": sieve_long(messages, blocked, tags),
     }
+    if store is None:
+        return tables | {"long": sieve_long(messages, blocked, tags)}
+    stored = {name: store(name, table) for name, table in tables.items()}
+    return stored | {"long": store("long", sieve_long(messages, blocked, tags, stored))}
 
 
 def sieve_bucket_counts(messages: DataFrame, blocked: list[str]) -> DataFrame:

@@ -82,8 +82,8 @@ def start_conversation_sieve(stream: DataFrame, blocked: list[str], root: str,
     """Sieve each newly admitted page (page-scope comment matching).
 
     Each batch stores its messages under ``messages/`` and writes the five
-    bucket tables and the long form from them, tagged with the page id they
-    came from.
+    bucket tables from them, tagged with the page id they came from. The long
+    form is written from the bucket tables.
     """
     ledger = PageLedger(root)
 
@@ -93,8 +93,12 @@ def start_conversation_sieve(stream: DataFrame, blocked: list[str], root: str,
         stored = f"{root}/messages/batch_id={batch_id}"
         M.explode_messages(ledger.admit(batch, batch_id)).write.mode("overwrite").parquet(stored)
         msgs = batch.sparkSession.read.parquet(stored)
-        for name, df in S.sieve(msgs, blocked, scope="page", tags=["page_id"]).items():
-            write_batch(df, f"{root}/buckets/{name}", batch_id)
+
+        def store(name: str, table: DataFrame) -> DataFrame:
+            write_batch(table, f"{root}/buckets/{name}", batch_id)
+            return batch.sparkSession.read.schema(table.schema).parquet(f"{root}/buckets/{name}/batch_id={batch_id}")
+
+        S.sieve(msgs, blocked, scope="page", tags=["page_id"], store=store)
 
     return _start(stream, root, process, **trigger)
 

@@ -104,3 +104,20 @@ def test_channel_scope_is_independent_of_page_size(spark):
     msgs = M.history_messages(rows_of(spark, bodies))
     share = S.file_share_messages(msgs, BLOCKED, "page").first()
     assert share.comment_count == 0
+
+
+def test_long_form_is_made_of_the_stored_buckets(spark, scratch_dir):
+    # Besides the eleven messages: one comes twice, one is empty, one has no user and names someone.
+    more = [ELEVEN[1], {}, {"type": "message", "text": "thanks <@U00A> <@U00A>"}]
+    msgs = messages_of(spark, ELEVEN + more)
+
+    def store(name, table):
+        table.write.parquet(f"{scratch_dir}/{name}")
+        return spark.read.parquet(f"{scratch_dir}/{name}")
+
+    stored = S.sieve(msgs, BLOCKED, "page", store=store)
+    direct = S.sieve_long(msgs, BLOCKED)
+    assert_same_rows(spark_rows(stored["long"], direct.columns), spark_rows(direct, direct.columns), "long form")
+    buckets = {name: table for name, table in stored.items() if name != "long"}
+    read = S.sieve_long(msgs, BLOCKED, (), buckets).inputFiles()
+    assert sorted(read) == sorted(f for table in buckets.values() for f in table.inputFiles())
