Find rejected pages of workspace_archive with one parse

Symptom: workspace_archive parsed the bodies of landed pages more than once to find the accepted pages that aren't JSON objects.
Evidence: Spark moved the filter for these pages below the choice of pages, so the plan had 19 parse calls. Finding them among 9,818 pages took 28.6 and 29.2 CPU seconds (warm runs on 6 local cores).
Fix: An explode keeps the rejected pages instead, so bodies are parsed once, after the choice of pages.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1476 -> 1382 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 8.30 -> 8.30 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 406 -> 406 MB; at 6 GB of input CPU 6643 -> 5056 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 49.75 -> 49.73 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 406 -> 406 MB; with hot keys, at 1 GB of input CPU 1234 -> 1174 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 6.82 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 406 -> 406 MB.

@@ -124,8 +124,13 @@ def accepted_pages(pages: DataFrame) -> DataFrame:
 
 
 def unparsable_accepted(pages: DataFrame) -> DataFrame:
-    """Quarantine: accepted status-200 pages whose body is not a JSON object."""
-    return accepted_pages(pages).filter(~F.col("parsed"))
+    """Quarantine: accepted status-200 pages whose body is not a JSON object.
+
+    Spark would move a filter on ``parsed`` below the choice of pages, and parse all landed
+    bodies for it. An explode that gives rows for these pages only stays where it is.
+    """
+    rejected = F.explode(F.when(~F.col("parsed"), F.array(F.lit(True))))
+    return accepted_pages(pages).select("*", rejected.alias("_rejected")).drop("_rejected")
 
 
 def pull_outcomes(pages: DataFrame) -> DataFrame:

@@ -64,11 +64,10 @@ def write_archive(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
         stored_table, written[name] = _write(table, f"{path}/{name}/run={run}")
         return stored_table
 
-    accepted = P.accepted_pages(landed)
     tables = {
         "users": D.user_directory_upsert(landed), "channels": D.channel_directory_upsert(landed),
         "teams": T.team_details_load(landed), "emoji": T.workspace_emoji(landed),
-        "legacy_messages": L.legacy_history_load(landed), "rejected_pages": accepted.filter(~F.col("parsed"))}
+        "legacy_messages": L.legacy_history_load(landed), "rejected_pages": P.unparsable_accepted(landed)}
     stored = {name: store(name, table) for name, table in tables.items()}
     # Messages are parsed once; their buckets are built from the stored table.
     history = M.history_messages(landed.filter(F.col("source") == "history_pages"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chatframes.functions.json_fields import with_doc
 from chatframes.functions.times import ts_to_timestamp
 from chatframes.operators import activity as A
+from chatframes.operators import pages as P
 from chatframes.plans import queries as Q
 from chatframes.plans import streams
 from chatframes.sources.landed import CHANNEL_PAGE_SCHEMA, blocked_set
@@ -27,6 +28,16 @@ def test_only_whole_json_objects_are_parsed(spark, body, parsed):
     assert row.parsed is parsed
 
 
+def test_rejected_pages_are_found_with_one_parse(spark, odd_dir):
+    landed = Q.pages(spark, odd_dir)
+    rejected = P.unparsable_accepted(landed)
+    accepted = P.accepted_pages(landed)
+    want = [r for r in spark_rows(accepted, accepted.columns) if not r[accepted.columns.index("parsed")]]
+    assert want
+    assert_same_rows(spark_rows(rejected, accepted.columns), want, "rejected pages")
+    assert rejected._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 1
+
+
 def test_message_times(spark):
     texts = ["1546300800.000001", "1234567890123", "123.45\n", "1.1234567", "-1.5", "x", None]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, ts string")
